@@ -11,8 +11,9 @@ from keyedflow.functions.deposits import decode_deposit_json, deposit_json
 from keyedflow.operators.records import distinct_records
 from keyedflow.plans.balances import CARRIED
 from keyedflow.operators.tables import sum_with_latest
-from keyedflow.session import new_path
+from keyedflow.session import new_path, path_exists
 from keyedflow.sources.logs import read_table
+from keyedflow.sources.schemas import ACCEPTED_DEPOSITS, REJECTED_RECORDS
 from keyedflow.sources.tables import write_table
 
 DECODED_FIELDS = ["id", "customer_name", "deposited_at", "amount_deposited"]
@@ -54,12 +55,21 @@ def write_decoded(decoded: DataFrame, path: str) -> str:
     return path
 
 
+def _part(spark: SparkSession, path: str, accepted: bool, columns: list[str]) -> DataFrame:
+    folder = f"{path.rstrip('/')}/accepted={'true' if accepted else 'false'}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], ACCEPTED_DEPOSITS if accepted else REJECTED_RECORDS)
+    return spark.read.parquet(folder).select(*columns)
+
+
 def accepted_part(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("accepted")).select(*ACCEPTED_COLUMNS)
+    """The typed deposits of a folder written by :func:`write_decoded`."""
+    return _part(spark, path, True, ACCEPTED_COLUMNS)
 
 
 def rejected_part(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(~F.col("accepted")).select(*REJECTED_COLUMNS)
+    """The quarantine (raw text of rejected records) of a folder written by :func:`write_decoded`."""
+    return _part(spark, path, False, REJECTED_COLUMNS)
 
 
 def json_balances(accepted: DataFrame) -> DataFrame:

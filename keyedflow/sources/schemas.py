@@ -42,6 +42,20 @@ COLOR_UPSERTS = _log_schema(StringType())
 DEPOSIT_JSON = _log_schema(StringType())
 DEPOSIT_RECORDS = _log_schema(DEPOSIT_VALUE)
 
+ACCEPTED_DEPOSITS = StructType(
+    [
+        StructField("log_offset", LongType()),
+        StructField("key", StringType()),
+        StructField("id", IntegerType()),
+        StructField("customer_name", StringType()),
+        StructField("deposited_at", StringType()),
+        StructField("amount_deposited", IntegerType()),
+    ]
+)
+REJECTED_RECORDS = StructType(
+    [StructField("log_offset", LongType()), StructField("key", StringType()), StructField("value", StringType())]
+)
+
 SCHEMAS = {
     "text_lines": TEXT_LINES,
     "color_votes": COLOR_VOTES,

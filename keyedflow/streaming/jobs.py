@@ -16,7 +16,15 @@ from keyedflow.operators.records import observe_records, record_metrics
 from keyedflow.plans.balances import CARRIED, VALUE_FIELDS
 from keyedflow.plans.deposit_json import ACCEPTED_COLUMNS, DECODED_FIELDS, REJECTED_COLUMNS
 from keyedflow.sources.logs import read_log_stream
-from keyedflow.sources.schemas import COLOR_UPSERTS, COLOR_VOTES, DEPOSIT_JSON, DEPOSIT_RECORDS, TEXT_LINES
+from keyedflow.sources.schemas import (
+    ACCEPTED_DEPOSITS,
+    COLOR_UPSERTS,
+    COLOR_VOTES,
+    DEPOSIT_JSON,
+    DEPOSIT_RECORDS,
+    REJECTED_RECORDS,
+    TEXT_LINES,
+)
 from keyedflow.sources.update_log import BATCH_COL, committed_batches, publish_batch
 from keyedflow.streaming.state import DELTA_SCHEMA, STATE_SCHEMA, value_deltas
 
@@ -35,19 +43,8 @@ VALID_VOTE_SCHEMA = StructType(
     [StructField("log_offset", LongType()), StructField("user", StringType()), StructField("color", StringType())]
 )
 
-ACCEPTED_SCHEMA = StructType(
-    [
-        StructField("log_offset", LongType()),
-        StructField("key", StringType()),
-        StructField("id", IntegerType()),
-        StructField("customer_name", StringType()),
-        StructField("deposited_at", StringType()),
-        StructField("amount_deposited", IntegerType()),
-    ]
-)
-REJECTED_SCHEMA = StructType(
-    [StructField("log_offset", LongType()), StructField("key", StringType()), StructField("value", StringType())]
-)
+ACCEPTED_SCHEMA = ACCEPTED_DEPOSITS
+REJECTED_SCHEMA = REJECTED_RECORDS
 
 DEPOSIT_METRICS = "deposit_batch_metrics"
 
