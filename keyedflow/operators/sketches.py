@@ -81,10 +81,12 @@ def frequent_items(
     )
 
 
-def approx_distinct(df: DataFrame, item_col: str, rsd: float = 0.005, out_col: str = "n") -> DataFrame:
-    """One row with a HyperLogLog++ estimate of the number of distinct values of ``item_col``.
+def approx_distinct(df: DataFrame, item_col: str, lg_k: int = 16, out_col: str = "n") -> DataFrame:
+    """One row with an HLL sketch estimate of the number of distinct values of ``item_col``.
 
-    Copies of a value never raise the estimate. ``rsd`` is the relative standard deviation;
-    0.005 keeps the estimate well within 2% while the sketch stays a few tens of kilobytes.
+    Uses Spark's DataSketches HLL aggregate: each partition builds a sketch of ``2**lg_k``
+    buckets, sketches merge without a shuffle of the values, and copies of a value never raise
+    the estimate. With ``lg_k = 16`` the relative standard error is about 1.04 / 2**8 = 0.4%,
+    so an estimate within 2% of the true count is a five-sigma event away from failing.
     """
-    return df.agg(F.approx_count_distinct(item_col, rsd).cast("double").alias(out_col))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(item_col, lg_k)).cast("double").alias(out_col))

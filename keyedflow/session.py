@@ -12,6 +12,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings recommended for the streaming jobs on a cluster: state lives in RocksDB (off the JVM
+# heap, spilling to local disk) and is checkpointed as a changelog instead of full snapshots.
+# They must be set before a query first starts, since a checkpoint records its state store.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, shared by the driver and all executors.
 
