@@ -9,6 +9,10 @@ third of the data. These operators cut the log into offset buckets and work in t
 
 The bucket width comes from the offset range and row count of the input log, so a bucket holds
 about ``rows_per_bucket`` rows whatever the density of offsets.
+
+Both levels read the input, and they prune it differently, so Spark cannot share one shuffle
+between them: pass a written table (see :func:`keyedflow.sources.tables.write_table`) rather
+than an expensive plan, or the plan runs twice.
 """
 
 from __future__ import annotations

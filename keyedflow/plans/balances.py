@@ -150,9 +150,12 @@ def bank_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_history_job(spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Balance history; the counted deposits are written once so that both levels of the
+    running sum read them without repeating the de-duplication shuffle."""
     log = read_table(spark, data_dir, "deposit_records")
     width = bucket_width(log.select("log_offset"), "log_offset", rows_per_bucket)
-    return balance_history(counted_deposits(log), width)
+    deposits = write_table(counted_deposits(log), new_path(spark, "counted_deposits"))
+    return balance_history(deposits, width)
 
 
 def deposit_log_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,16 +54,13 @@ def favourite_color_counts(color_votes: DataFrame) -> DataFrame:
     return count_current_values(current, votes, "color", "color")
 
 
-def color_count_history(color_votes: DataFrame, width: int) -> DataFrame:
-    """``log_offset, color, n``: after each vote that changes its user's colour, the new counts
-    of the colour gained and, when the user had one, the colour left.
-
-    The previous colour per user and the running count per colour both use the two-level
-    operators, so neither a heavy voter nor a popular colour ends up in a single task.
-    """
-    votes = previous_value(valid_votes(color_votes), ["user"], "log_offset", "color", "prev", width)
-    changes = votes.where(F.col("prev").isNull() | (F.col("prev") != F.col("color")))
-    deltas = changes.select(
+def color_changes(votes: DataFrame, width: int) -> DataFrame:
+    """``log_offset, color, delta`` from valid votes: +1 for the colour a changing vote sets and
+    -1 for the colour its user left. The previous colour per user comes from the two-level
+    operator, so a heavy voter does not end up in a single task."""
+    with_prev = previous_value(votes, ["user"], "log_offset", "color", "prev", width)
+    changes = with_prev.where(F.col("prev").isNull() | (F.col("prev") != F.col("color")))
+    return changes.select(
         "log_offset",
         F.explode(
             F.array(
@@ -72,6 +69,12 @@ def color_count_history(color_votes: DataFrame, width: int) -> DataFrame:
             )
         ).alias("d"),
     ).select("log_offset", "d.color", "d.delta").where(F.col("color").isNotNull())
+
+
+def color_count_history(deltas: DataFrame, width: int) -> DataFrame:
+    """``log_offset, color, n``: after each vote that changes its user's colour, the new counts
+    of the colour gained and, when the user had one, the colour left. Runs the two-level
+    running sum over :func:`color_changes`, so a popular colour is not one task either."""
     return running_sum(deltas, ["color"], "log_offset", "delta", "n", width).select("log_offset", "color", "n")
 
 
@@ -100,9 +103,13 @@ def favourite_color_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def color_count_history_job(spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Colour count history. The valid votes and then the colour changes are written once each,
+    so that both levels of each two-level operator read a table instead of repeating the plan."""
     log = read_table(spark, data_dir, "color_votes")
     width = bucket_width(log.select("log_offset"), "log_offset", rows_per_bucket)
-    return color_count_history(log, width)
+    votes = write_table(valid_votes(log), new_path(spark, "valid_vote_rows"))
+    deltas = write_table(color_changes(votes, width), new_path(spark, "color_changes"))
+    return color_count_history(deltas, width)
 
 
 # ---- reference SQL (DuckDB, over a view named color_votes) ---------------------------------

@@ -45,19 +45,21 @@ def word_counts(text_lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def word_count_history(text_lines: DataFrame, width: int) -> DataFrame:
-    """``word, log_offset, n``: a word's running count after each line that holds it.
-
-    Words are first counted per line (the lines are already spread by offset, so that needs no
-    shuffle), then summed in log order per word with the two-level running sum, which keeps a
-    frequent word from landing in one task.
-    """
-    per_line = (
+def words_per_line(text_lines: DataFrame) -> DataFrame:
+    """``log_offset, word, c``: occurrences of each word in each line record. The lines are
+    already spread by offset after the de-duplication, so this needs no further shuffle."""
+    return (
         line_records(text_lines)
         .select("log_offset", F.explode(line_words(F.col("value"))).alias("word"))
         .groupBy("log_offset", "word")
         .agg(F.count(F.lit(1)).alias("c"))
     )
+
+
+def word_count_history(per_line: DataFrame, width: int) -> DataFrame:
+    """``word, log_offset, n``: a word's running count after each line that holds it, from
+    :func:`words_per_line`. The two-level running sum keeps a frequent word from landing in one
+    task."""
     return running_sum(per_line, ["word"], "log_offset", "c", "n", width).select("word", "log_offset", "n")
 
 
@@ -92,9 +94,12 @@ def line_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_history_job(
     spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
+    """Word count history; the per-line counts are written once and read by both levels of the
+    running sum."""
     log = read_table(spark, data_dir, "text_lines")
     width = bucket_width(log.select("log_offset"), "log_offset", rows_per_bucket)
-    return word_count_history(log, width)
+    per_line = write_table(words_per_line(log), new_path(spark, "words_per_line"))
+    return word_count_history(per_line, width)
 
 
 def frequent_words_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def test_word_occurrences_fixture(spark):
 
 
 def test_history_fixture(spark):
-    hist = spark_rows(words.word_count_history(make_log(spark, F1), width=2), ["word", "log_offset", "n"])
+    hist = spark_rows(words.word_count_history(words.words_per_line(make_log(spark, F1)), width=2), ["word", "log_offset", "n"])
     assert ("hello", 0, 2) in hist and ("hello", 1, 3) in hist and ("world", 5, 3) in hist
     assert ("", 3, 2) in hist
 
@@ -76,7 +76,7 @@ def test_line_tokens_match_oracle(spark, duck, folder):
 def test_history_matches_oracle_across_buckets(spark, duck, folder):
     log = read_table(spark, data_dir(folder), "text_lines")
     width = bucket_width(log, "log_offset", rows_per_bucket=97)
-    assert_same(words.word_count_history(log, width), duck(folder), words.WORD_COUNT_HISTORY_SQL)
+    assert_same(words.word_count_history(words.words_per_line(log), width), duck(folder), words.WORD_COUNT_HISTORY_SQL)
 
 
 def test_word_count_job_writes_table(spark, duck):
