@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from keyedflow.session import shared_dir
+
 # Python workers receive the functions of this module by value, so they need not import the
 # package themselves.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,8 +77,13 @@ def frequent_items(
     )
     summaries = df.select(item_col).mapInPandas(_partition_summary(k, item_col), schema)
     merged = summaries.groupBy("item").agg(F.sum("n").alias("n"), F.sum("part_total").alias("part_total"))
-    total = merged.agg(F.sum("part_total")).scalar()
-    return merged.where(F.col("item").isNotNull() & (F.col("n") >= F.lit(support - error) * total)).select(
+    # The merged summaries hold at most k rows per input partition. They are checkpointed to the
+    # shared folder so that the total below and the filter read them instead of running the
+    # scan and the summaries twice.
+    shared_dir(df.sparkSession)
+    merged = merged.checkpoint()
+    total = merged.agg(F.sum("part_total")).first()[0] or 0
+    return merged.where(F.col("item").isNotNull() & (F.col("n") >= F.lit((support - error) * total))).select(
         F.col("item").alias(out_item), F.col("n").alias(out_count)
     )
 
