@@ -3,6 +3,8 @@ ingest jobs."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,7 @@ from keyedflow.sources.schemas import (
     TEXT_LINES,
 )
 from keyedflow.sources.update_log import BATCH_COL, committed_batches, publish_batch
+from keyedflow.streaming.metrics import MetricsRecorder
 from keyedflow.streaming.state import DELTA_SCHEMA, STATE_SCHEMA, value_deltas
 
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
@@ -49,8 +52,17 @@ REJECTED_SCHEMA = REJECTED_RECORDS
 DEPOSIT_METRICS = "deposit_batch_metrics"
 
 
-def _start(df: DataFrame, sink, checkpoint_dir: str, available_now: bool, output_mode: str = "update") -> StreamingQuery:
+def _start(
+    df: DataFrame,
+    sink,
+    checkpoint_dir: str,
+    available_now: bool,
+    output_mode: str = "update",
+    query_name: str | None = None,
+) -> StreamingQuery:
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
+    if query_name:
+        writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.foreachBatch(sink).start()
 
@@ -92,11 +104,13 @@ def start_bank_balance(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    metrics_dir: str | None = None,
 ) -> StreamingQuery:
     """Keeps balances current; publishes changed balance rows (totals) per micro-batch.
 
     Per micro-batch the query observes the number of records, of null keys and the amount sum
-    under the name ``deposit_batch_metrics`` (see ``StreamingQueryProgress.observedMetrics``).
+    under the name ``deposit_batch_metrics`` (see ``StreamingQueryProgress.observedMetrics``);
+    with ``metrics_dir`` they are also written there, one JSON file per batch id.
     """
     deposits = read_log_stream(spark, source_dir, DEPOSIT_RECORDS, max_files_per_trigger)
     records = deposits.dropDuplicates(["log_offset"])
@@ -112,7 +126,12 @@ def start_bank_balance(
         .agg(F.sum(F.col("amount_deposited").cast("long")).alias("balance"), last.alias("_last"))
         .select("key", *[F.col(f"_last.{c}").alias(c) for c in CARRIED], "balance")
     )
-    return _start(balances, _publisher(sink_dir), checkpoint_dir, available_now)
+    if metrics_dir is None:
+        return _start(balances, _publisher(sink_dir), checkpoint_dir, available_now)
+    query_name = f"bank_balance_{uuid.uuid4().hex[:8]}"
+    recorder = MetricsRecorder(spark, query_name, DEPOSIT_METRICS, metrics_dir)
+    spark.streams.addListener(recorder)
+    return _start(balances, _publisher(sink_dir), checkpoint_dir, available_now, query_name=query_name)
 
 
 def _count_from_deltas(keyed: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 
@@ -21,6 +22,8 @@ from keyedflow.streaming import (
     start_word_count,
 )
 
+from keyedflow.streaming.metrics import read_metrics
+
 from .conftest import make_log, spark_rows
 from .test_balances import DEPOSIT, F4
 from .test_deposit_json import F5
@@ -108,9 +111,18 @@ def test_balance_stream_survives_crash_and_replay(spark):
     source, sink, ckpt = new_path(spark, "src"), new_path(spark, "sink"), new_path(spark, "ckpt")
     land(spark, F4[:3], source, "deposit_records", DEPOSIT)
     land(spark, F4[3:5], source, "deposit_records", DEPOSIT)
-    q = run(start_bank_balance(spark, source, sink, ckpt, max_files_per_trigger=1))
+    metrics_dir = new_path(spark, "metrics")
+    q = run(start_bank_balance(spark, source, sink, ckpt, max_files_per_trigger=1, metrics_dir=metrics_dir))
     metrics = [p["observedMetrics"]["deposit_batch_metrics"] for p in q.recentProgress if p["observedMetrics"]]
     assert sum(m["n_rows"] for m in metrics) == 4
+    recorded = []
+    for _ in range(40):  # listener events are delivered asynchronously
+        recorded = read_metrics(spark, metrics_dir).collect() if os.path.exists(metrics_dir.replace("file:", "")) else []
+        if len(recorded) == 2:
+            break
+        time.sleep(0.25)
+    assert sorted(r["batch_id"] for r in recorded) == [0, 1]
+    assert sum(r["n_null_key"] for r in recorded) == 0 and sum(r["amount_total"] for r in recorded) == 100 + 2147483647 + 100 - 30
     drop_last_commit(ckpt)
     land(spark, F4[5:], source, "deposit_records", DEPOSIT)
     run(start_bank_balance(spark, source, sink, ckpt, max_files_per_trigger=1))
