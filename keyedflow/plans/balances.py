@@ -180,7 +180,7 @@ def bank_balance_incremental_job(spark: SparkSession, data_dir: str) -> DataFram
     return merge_deposits(spark, log, table_dir)
 
 
-# ---- reference SQL (DuckDB, over a view named deposit_records) -----------------------------
+# ---- the same results in DuckDB SQL ( over a view named deposit_records) -----------------------------
 
 _COUNTED_SQL = """
 counted AS (

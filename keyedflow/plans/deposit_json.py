@@ -108,7 +108,7 @@ def bank_balance_from_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_balances(accepted_part(spark, _decoded_path(spark, data_dir)))
 
 
-# ---- reference SQL (DuckDB, over a view named deposit_records) -----------------------------
+# ---- the same results in DuckDB SQL ( over a view named deposit_records) -----------------------------
 
 DEPOSIT_JSON_EXPORT_SQL = """
 SELECT DISTINCT ON (log_offset) log_offset, key,

@@ -35,7 +35,7 @@ def color_counts_from_upserts_job(spark: SparkSession, data_dir: str) -> DataFra
     return color_counts(read_table(spark, data_dir, "color_upserts"))
 
 
-# ---- reference SQL (DuckDB, over a view named color_upserts) -------------------------------
+# ---- the same results in DuckDB SQL ( over a view named color_upserts) -------------------------------
 
 LATEST_USER_COLORS_SQL = """
 WITH latest AS (

@@ -112,7 +112,7 @@ def color_count_history_job(spark: SparkSession, data_dir: str, rows_per_bucket:
     return color_count_history(deltas, width)
 
 
-# ---- reference SQL (DuckDB, over a view named color_votes) ---------------------------------
+# ---- the same results in DuckDB SQL ( over a view named color_votes) ---------------------------------
 
 # DuckDB's lower() maps capital dotted I to a plain i; the full mapping gives i + U+0307.
 _VALID_SQL = """

@@ -110,7 +110,7 @@ def distinct_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_word_estimate(read_table(spark, data_dir, "text_lines"))
 
 
-# ---- reference SQL (DuckDB, over a view named text_lines) ----------------------------------
+# ---- the same results in DuckDB SQL ( over a view named text_lines) ----------------------------------
 
 # DuckDB's lower() uses the simple case mapping; the two rules of the full mapping that matter
 # here are applied first: capital dotted I becomes i + U+0307, and a capital sigma that ends a

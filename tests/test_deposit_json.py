@@ -14,7 +14,7 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 MEMBERS = ("id", "customerName", "depositedAtTime", "amountDeposited")
 
 
-def reference_decode(text):
+def plain_decode(text):
     """Plain-Python statement of the acceptance rules, used to check the Spark decoder."""
     if text is None:
         return None
@@ -81,11 +81,11 @@ def test_decode_fixture(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decoder_matches_reference(spark, folder):
+def test_decoder_matches_plain_python_rules(spark, folder):
     log = read_table(spark, data_dir(folder), "deposit_json")
     rows = log.select("log_offset", "value", decode_deposit_json(F.col("value")).alias("d")).collect()
     for r in rows:
-        want = reference_decode(r["value"])
+        want = plain_decode(r["value"])
         d = r["d"]
         got = (d["id"], d["customer_name"], d["deposited_at"], d["amount_deposited"]) if d["accepted"] else None
         assert got == want, (r["log_offset"], r["value"])
@@ -109,7 +109,7 @@ def test_balance_from_json_equals_balance_over_decoded(spark, duck):
     rows = con.execute("SELECT DISTINCT log_offset, key, value FROM deposit_json").fetchall()
     totals = {}
     for off, key, value in sorted(rows, key=lambda r: r[0]):
-        dec = reference_decode(value)
+        dec = plain_decode(value)
         if dec is None or key is None:
             continue
         bal = totals.get(key, (None, None, None, 0))[3]
