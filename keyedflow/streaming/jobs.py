@@ -29,7 +29,7 @@ from keyedflow.sources.schemas import (
 )
 from keyedflow.sources.update_log import BATCH_COL, committed_batches, publish_batch
 from keyedflow.streaming.metrics import MetricsRecorder
-from keyedflow.streaming.state import DELTA_SCHEMA, STATE_SCHEMA, value_deltas
+from keyedflow.streaming.state import DELTA_SCHEMA, KEYED_SCHEMA, STATE_SCHEMA, newest_per_key_value, value_deltas
 
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
 COLOR_COUNT_SCHEMA = StructType([StructField("color", StringType()), StructField("n", LongType())])
@@ -136,7 +136,8 @@ def start_bank_balance(
 
 def _count_from_deltas(keyed: DataFrame) -> DataFrame:
     """``key, seq, value`` rows -> streaming counts ``color, n`` of keys per current value."""
-    deltas = keyed.groupBy("key").applyInPandasWithState(
+    reduced = keyed.mapInPandas(newest_per_key_value, KEYED_SCHEMA)
+    deltas = reduced.groupBy("key").applyInPandasWithState(
         value_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return deltas.groupBy(F.col("value").alias("color")).agg(F.sum("delta").cast("long").alias("n"))

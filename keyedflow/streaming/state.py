@@ -6,6 +6,11 @@ and the order position of the record that set it. A micro-batch turns each key's
 into ``-1`` for the old value and ``+1`` for the new one; a downstream streaming ``sum`` per
 value then keeps the counts. Every distinct value in the batch also gets a ``0`` delta, so that a
 value chosen and abandoned inside one micro-batch still publishes its count of 0.
+
+Before the shuffle to the stateful step, :func:`newest_per_key_value` reduces each input
+partition to the newest ``seq`` per (key, value). That keeps exactly what the state function
+needs (the newest record per key, and every value seen), so a key that sends a third of a
+micro-batch reaches its task as a few rows per input partition.
 """
 
 from __future__ import annotations
@@ -20,10 +25,36 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 # package themselves.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+KEYED_SCHEMA = StructType(
+    [
+        StructField("key", StringType(), True),
+        StructField("seq", LongType(), False),
+        StructField("value", StringType(), True),
+    ]
+)
 DELTA_SCHEMA = StructType([StructField("value", StringType(), True), StructField("delta", LongType(), False)])
 STATE_SCHEMA = StructType([StructField("value", StringType(), True), StructField("seq", LongType(), False)])
 
 
+def newest_per_key_value(batches):
+    """``mapInPandas`` function: the greatest ``seq`` per (key, value) of one input partition."""
+    newest = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        part = pdf.groupby(["key", "value"], dropna=False, sort=False)["seq"].max().reset_index()
+        newest = part if newest is None else pd.concat([newest, part], ignore_index=True)
+        if len(newest) > 4 * len(part):
+            newest = newest.groupby(["key", "value"], dropna=False, sort=False)["seq"].max().reset_index()
+    if newest is not None:
+        newest = newest.groupby(["key", "value"], dropna=False, sort=False)["seq"].max().reset_index()
+        out = pd.DataFrame({"seq": newest["seq"].astype("int64")})
+        for c in ("key", "value"):
+            col = newest[c].astype(object)
+            out[c] = col.where(col.notna(), None)
+        yield out[["key", "seq", "value"]]
+
+
 def value_deltas(key, batches, state):
     """``applyInPandasWithState`` function over rows ``(seq, value)`` of one key.
 

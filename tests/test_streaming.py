@@ -176,3 +176,17 @@ def test_stream_results_match_batch_on_votes_and_upserts(spark):
     run(start_color_counts_from_upserts(spark, src2, sink2, c3, max_files_per_trigger=1))
     got2 = spark_rows(read_update_log(spark, sink2, ["color"], COLOR_COUNT_SCHEMA))
     assert got2 == spark_rows(upserts.color_counts(up_log))
+
+
+def test_partition_pre_reduction_keeps_newest_per_key_and_value():
+    import pandas as pd
+
+    from keyedflow.streaming.state import newest_per_key_value
+
+    hot = pd.DataFrame({"key": ["hot"] * 5000, "seq": range(5000), "value": ["RED", "BLUE"] * 2500})
+    other = pd.DataFrame({"key": ["a", "a", None], "seq": [3, 9, 4], "value": [None, "GREEN", "RED"]})
+    (out,) = list(newest_per_key_value(iter([hot, other, hot.assign(seq=hot.seq + 10000)])))
+    got = sorted(map(tuple, out.astype(object).where(out.notna(), None).values.tolist()), key=repr)
+    assert got == sorted(
+        [("hot", 14999, "BLUE"), ("hot", 14998, "RED"), ("a", 3, None), ("a", 9, "GREEN"), (None, 4, "RED")], key=repr
+    )
