@@ -16,7 +16,8 @@ JSON_MEMBERS = ("id", "customerName", "depositedAtTime", "amountDeposited")
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 # Every member is parsed as a VARIANT so that its JSON type stays visible: an integer must not
-# be confused with a string of digits, and an object given as a name must be told from a string.
+# be confused with a string of digits, an object given as a name must be told from a string, and
+# a member given as null must be told from a missing one.
 _VARIANT_SCHEMA = ", ".join(f"{m} VARIANT" for m in JSON_MEMBERS)
 
 
@@ -61,11 +62,12 @@ def decode_deposit_json(value: Column) -> Column:
     ``depositedAtTime`` may be a string, null, a number or a boolean. Anything else, including a
     null or malformed text, is refused. Fields of a refused text are null.
     """
-    keys = F.json_object_keys(value)
     parsed = F.from_json(value, _VARIANT_SCHEMA)
+    # A member that is absent, or a text that is not a JSON object, parses to SQL NULL; a member
+    # given as JSON null parses to a variant null. One parse therefore tells them apart.
     has_all = F.lit(True)
     for m in JSON_MEMBERS:
-        has_all = has_all & F.coalesce(F.array_contains(keys, m), F.lit(False))
+        has_all = has_all & parsed[m].isNotNull()
     id_ok, id_v = _int32(parsed["id"])
     amount_ok, amount_v = _int32(parsed["amountDeposited"])
     name_ok, name_v = _text(parsed["customerName"])
