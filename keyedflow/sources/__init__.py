@@ -1,5 +1,6 @@
 """Reading keyed logs and writing tables, append logs and update logs."""
 
+from keyedflow.sources.generate import generate_deposits
 from keyedflow.sources.logs import (
     decode_kafka_records,
     kafka_source_options,
@@ -25,6 +26,7 @@ __all__ = [
     "TEXT_LINES",
     "append_new_records",
     "decode_kafka_records",
+    "generate_deposits",
     "kafka_source_options",
     "publish_batch",
     "read_log",

@@ -1,0 +1,52 @@
+"""Synthetic deposit records of any size, for load tests of the balance jobs.
+
+Records are built with ``spark.range`` across the cluster, never in a driver-side loop. Customer
+names come in a fixed rotation and are also the record key; ``id`` is always 0 (producers rarely
+set it); the amount is 0 to 499 from a seeded hash of the record's position, so the same seed
+always gives the same table; the deposit time advances by a fixed step and is written as ISO-8601
+UTC text.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyedflow.sources.schemas import DEPOSIT_VALUE
+
+# Customer names the generator rotates through, in this order.
+CUSTOMER_NAMES = ("Bob", "Marley", "Jenna")
+
+# 2026-02-02T00:00:00Z in milliseconds since the epoch.
+DEFAULT_START_MS = 1769990400000
+
+
+def deposit_amount(seq, seed: int = 42):
+    """0 to 499: the first 8 hex digits of md5("<seed>:<seq>") as a number, modulo 500."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), seq.cast("string")))
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 500).cast("int")
+
+
+def generate_deposits(
+    spark: SparkSession,
+    n: int,
+    seed: int = 42,
+    start_ms: int = DEFAULT_START_MS,
+    step_ms: int = 100,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``n`` deposit records as a log: ``log_offset, ts, key, value``."""
+    names = F.array(*[F.lit(x) for x in CUSTOMER_NAMES])
+    seq = F.col("id")
+    name = F.element_at(names, (seq % len(CUSTOMER_NAMES) + 1).cast("int"))
+    millis = F.lit(start_ms) + seq * F.lit(step_ms)
+    ts = F.timestamp_millis(millis)
+    deposited_at = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    value = F.struct(
+        F.lit(0).alias("id"),
+        name.alias("customer_name"),
+        deposited_at.alias("deposited_at"),
+        deposit_amount(seq, seed).alias("amount_deposited"),
+    ).cast(DEPOSIT_VALUE)
+    rows = spark.range(0, n, numPartitions=partitions)
+    return rows.select(seq.alias("log_offset"), ts.alias("ts"), name.alias("key"), value.alias("value"))

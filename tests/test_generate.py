@@ -1,0 +1,22 @@
+from pyspark.sql import functions as F
+
+from keyedflow.plans import balances
+from keyedflow.sources.generate import generate_deposits
+
+
+def test_generated_deposits_follow_the_rotation_and_hash(spark):
+    df = generate_deposits(spark, 30000, seed=42, partitions=4)
+    first = df.orderBy("log_offset").limit(6).collect()
+    assert [r["value"]["amount_deposited"] for r in first] == [435, 368, 195, 326, 447, 448]
+    assert [r["key"] for r in first] == ["Bob", "Marley", "Jenna", "Bob", "Marley", "Jenna"]
+    assert all(r["value"]["id"] == 0 and r["value"]["customer_name"] == r["key"] for r in first)
+    assert first[0]["value"]["deposited_at"] == "2026-02-02T00:00:00.000Z"
+    assert first[1]["value"]["deposited_at"] == "2026-02-02T00:00:00.100Z"
+    assert df.agg(F.sum("value.amount_deposited")).first()[0] == 7478413
+
+
+def test_generated_deposits_feed_the_balance_job(spark):
+    df = generate_deposits(spark, 3000, partitions=3)
+    got = {r["key"]: r["balance"] for r in balances.balances(balances.counted_deposits(df)).collect()}
+    want = {r["key"]: r["s"] for r in df.groupBy("key").agg(F.sum("value.amount_deposited").alias("s")).collect()}
+    assert got == want and set(got) == {"Bob", "Marley", "Jenna"}
