@@ -16,7 +16,7 @@ from keyedflow.sources.schemas import (
     TEXT_LINES,
 )
 from keyedflow.sources.tables import append_new_records, write_table
-from keyedflow.sources.update_log import publish_batch, read_update_log
+from keyedflow.sources.update_log import compact_update_log, publish_batch, read_update_log
 
 __all__ = [
     "COLOR_UPSERTS",
@@ -25,6 +25,7 @@ __all__ = [
     "DEPOSIT_RECORDS",
     "TEXT_LINES",
     "append_new_records",
+    "compact_update_log",
     "decode_kafka_records",
     "generate_deposits",
     "kafka_source_options",

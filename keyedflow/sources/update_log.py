@@ -6,6 +6,12 @@ after a crash (same id, same content) replaces its earlier copy instead of addin
 carry totals, never increments, so reading a row twice changes nothing. A reader takes, per key,
 the row of the greatest batch id, and skips folders without a ``_SUCCESS`` marker, which are
 still being written.
+
+A long-running stream leaves one folder per micro-batch. :func:`compact_update_log` writes a
+snapshot of the last row per key through some batch ``N`` to ``<log>/_snapshots/through=<N>``;
+readers then read the newest complete snapshot plus the batches after ``N``. Compaction deletes
+nothing: once a snapshot exists, the batch folders up to ``N`` may be removed by whoever runs the
+log.
 """
 
 from __future__ import annotations
@@ -33,6 +39,43 @@ def committed_batches(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getParent().toString()) for s in found]
 
 
+def _batch_id(folder: str) -> int:
+    return int(folder.rstrip("/").rsplit(f"{BATCH_COL}=", 1)[1])
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> tuple[str | None, int]:
+    """(folder, N) of the newest complete snapshot, or (None, -1)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_snapshots/through=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    best, best_n = None, -1
+    for status in found:
+        folder = str(status.getPath().getParent().toString())
+        n = int(folder.rsplit("through=", 1)[1])
+        if n > best_n:
+            best, best_n = folder, n
+    return best, best_n
+
+
+def _log_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """Rows of the newest snapshot and of the committed batches after it, with their batch id."""
+    snapshot, through = latest_snapshot(spark, path)
+    folders = [f for f in committed_batches(spark, path) if _batch_id(f) > through]
+    full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType(), False)])
+    parts = []
+    if folders:
+        parts.append(spark.read.schema(full).option("basePath", path).parquet(*folders))
+    if snapshot is not None:
+        parts.append(spark.read.schema(full).parquet(snapshot))
+    if not parts:
+        return None
+    rows = parts[0]
+    for other in parts[1:]:
+        rows = rows.unionByName(other)
+    return rows
+
+
 def read_update_log(
     spark: SparkSession,
     path: str,
@@ -44,13 +87,29 @@ def read_update_log(
     ``schema`` is the row schema without the batch id; it is used as is when nothing has been
     published yet.
     """
-    folders = committed_batches(spark, path)
-    full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType(), False)])
-    if not folders:
+    rows = _log_rows(spark, path, schema)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(full).option("basePath", path).parquet(*folders)
     value_cols = [c for c in schema.fieldNames() if c not in key_cols]
     latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(BATCH_COL)).alias("_last")
     return rows.groupBy(*key_cols).agg(latest).select(
         *key_cols, *[F.col(f"_last.{c}").alias(c) for c in value_cols]
     ).select(*schema.fieldNames())
+
+
+def compact_update_log(spark: SparkSession, path: str, key_cols: list[str], schema: StructType) -> int | None:
+    """Writes the last row per key through the newest committed batch as a snapshot.
+
+    Each row keeps the id of the batch that published it, so a later batch still wins. Returns
+    the batch id the snapshot runs through, or None when nothing has been published.
+    """
+    folders = committed_batches(spark, path)
+    if not folders:
+        return None
+    through = max(_batch_id(f) for f in folders)
+    rows = _log_rows(spark, path, schema).where(F.col(BATCH_COL) <= through)
+    others = [c for c in schema.fieldNames() if c not in key_cols] + [BATCH_COL]
+    last = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(BATCH_COL)).alias("_last")
+    snapshot = rows.groupBy(*key_cols).agg(last).select(*key_cols, *[F.col(f"_last.{c}").alias(c) for c in others])
+    snapshot.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_snapshots/through={through}")
+    return through

@@ -56,3 +56,17 @@ def test_command_line_writes_result(spark):
     out = new_path(spark, "cli_out")
     cli_main(["latest_user_colors", data_dir("sf0.001"), out])
     assert spark.read.parquet(out).columns == ["user", "color", "log_offset"]
+
+
+def test_compaction_keeps_the_last_value_per_key(spark):
+    from keyedflow.sources.update_log import compact_update_log
+
+    path = new_path(spark, "updates")
+    publish_batch(spark.createDataFrame([("a", 1), ("b", 1)], WORD_COUNT_SCHEMA), 0, path)
+    publish_batch(spark.createDataFrame([("a", 2)], WORD_COUNT_SCHEMA), 1, path)
+    assert compact_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA) == 1
+    publish_batch(spark.createDataFrame([("b", 5), ("c", 1)], WORD_COUNT_SCHEMA), 2, path)
+    assert spark_rows(read_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA)) == [("a", 2), ("b", 5), ("c", 1)]
+    assert compact_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA) == 2
+    publish_batch(spark.createDataFrame([("a", 7)], WORD_COUNT_SCHEMA), 3, path)
+    assert spark_rows(read_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA)) == [("a", 7), ("b", 5), ("c", 1)]
