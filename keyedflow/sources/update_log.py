@@ -98,15 +98,19 @@ def read_update_log(
 
 
 def compact_update_log(spark: SparkSession, path: str, key_cols: list[str], schema: StructType) -> int | None:
-    """Writes the last row per key through the newest committed batch as a snapshot.
+    """Writes the last row per key through the second newest committed batch as a snapshot.
 
-    Each row keeps the id of the batch that published it, so a later batch still wins. Returns
-    the batch id the snapshot runs through, or None when nothing has been published.
+    The newest batch is left out because a restarted stream may be replaying, and so rewriting,
+    exactly that batch; batches before it are never written again. Each row keeps the id of the
+    batch that published it, so a later batch still wins. Returns the batch id the snapshot runs
+    through, or None when there is nothing to compact.
     """
     folders = committed_batches(spark, path)
     if not folders:
         return None
-    through = max(_batch_id(f) for f in folders)
+    through = max(_batch_id(f) for f in folders) - 1
+    if through <= latest_snapshot(spark, path)[1]:
+        return None
     rows = _log_rows(spark, path, schema).where(F.col(BATCH_COL) <= through)
     others = [c for c in schema.fieldNames() if c not in key_cols] + [BATCH_COL]
     last = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(BATCH_COL)).alias("_last")

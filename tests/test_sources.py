@@ -63,10 +63,13 @@ def test_compaction_keeps_the_last_value_per_key(spark):
 
     path = new_path(spark, "updates")
     publish_batch(spark.createDataFrame([("a", 1), ("b", 1)], WORD_COUNT_SCHEMA), 0, path)
+    assert compact_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA) is None
     publish_batch(spark.createDataFrame([("a", 2)], WORD_COUNT_SCHEMA), 1, path)
+    publish_batch(spark.createDataFrame([("c", 4)], WORD_COUNT_SCHEMA), 2, path)
     assert compact_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA) == 1
-    publish_batch(spark.createDataFrame([("b", 5), ("c", 1)], WORD_COUNT_SCHEMA), 2, path)
-    assert spark_rows(read_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA)) == [("a", 2), ("b", 5), ("c", 1)]
+    publish_batch(spark.createDataFrame([("c", 3)], WORD_COUNT_SCHEMA), 2, path)  # replay of the newest batch
+    publish_batch(spark.createDataFrame([("b", 5)], WORD_COUNT_SCHEMA), 3, path)
+    assert spark_rows(read_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA)) == [("a", 2), ("b", 5), ("c", 3)]
     assert compact_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA) == 2
-    publish_batch(spark.createDataFrame([("a", 7)], WORD_COUNT_SCHEMA), 3, path)
-    assert spark_rows(read_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA)) == [("a", 7), ("b", 5), ("c", 1)]
+    publish_batch(spark.createDataFrame([("a", 7)], WORD_COUNT_SCHEMA), 4, path)
+    assert spark_rows(read_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA)) == [("a", 7), ("b", 5), ("c", 3)]
