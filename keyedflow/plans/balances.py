@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from keyedflow.operators.records import distinct_records
 from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, bucket_width, running_sum
 from keyedflow.operators.tables import sum_with_latest
-from keyedflow.session import new_path, path_exists, read_text_file, write_text_file
+from keyedflow.session import new_path, read_text_file, write_text_file
 from keyedflow.sources.logs import read_table
+from keyedflow.sources.schemas import BALANCES
 from keyedflow.sources.tables import append_new_records, write_table
 
 VALUE_FIELDS = ["id", "customer_name", "deposited_at", "amount_deposited"]
@@ -109,7 +110,7 @@ def merge_deposits(spark: SparkSession, deposit_records: DataFrame, table_dir: s
     delta = write_table(delta, new_path(spark, "balance_delta"))
     newest = delta.agg(F.max("log_offset")).first()[0]
     if newest is None:
-        return current if current is not None else spark.createDataFrame([], balances_schema())
+        return current if current is not None else spark.createDataFrame([], BALANCES)
     if current is None:
         merged = delta.select(*BALANCE_COLUMNS)
     else:
@@ -126,20 +127,6 @@ def merge_deposits(spark: SparkSession, deposit_records: DataFrame, table_dir: s
     return spark.read.parquet(target)
 
 
-def balances_schema():
-    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
-    return StructType(
-        [
-            StructField("key", StringType()),
-            StructField("id", IntegerType()),
-            StructField("customer_name", StringType()),
-            StructField("deposited_at", StringType()),
-            StructField("balance", LongType()),
-        ]
-    )
-
-
 # ---- jobs ---------------------------------------------------------------------------------
 
 

@@ -56,6 +56,16 @@ REJECTED_RECORDS = StructType(
     [StructField("log_offset", LongType()), StructField("key", StringType()), StructField("value", StringType())]
 )
 
+BALANCES = StructType(
+    [
+        StructField("key", StringType()),
+        StructField("id", IntegerType()),
+        StructField("customer_name", StringType()),
+        StructField("deposited_at", StringType()),
+        StructField("balance", LongType()),
+    ]
+)
+
 SCHEMAS = {
     "text_lines": TEXT_LINES,
     "color_votes": COLOR_VOTES,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keyedflow.functions.deposits import decode_deposit_json
 from keyedflow.functions.text import line_words
@@ -20,6 +20,7 @@ from keyedflow.plans.deposit_json import ACCEPTED_COLUMNS, DECODED_FIELDS, REJEC
 from keyedflow.sources.logs import read_log_stream
 from keyedflow.sources.schemas import (
     ACCEPTED_DEPOSITS,
+    BALANCES,
     COLOR_UPSERTS,
     COLOR_VOTES,
     DEPOSIT_JSON,
@@ -33,15 +34,7 @@ from keyedflow.streaming.state import DELTA_SCHEMA, KEYED_SCHEMA, STATE_SCHEMA,
 
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
 COLOR_COUNT_SCHEMA = StructType([StructField("color", StringType()), StructField("n", LongType())])
-BALANCE_SCHEMA = StructType(
-    [
-        StructField("key", StringType()),
-        StructField("id", IntegerType()),
-        StructField("customer_name", StringType()),
-        StructField("deposited_at", StringType()),
-        StructField("balance", LongType()),
-    ]
-)
+BALANCE_SCHEMA = BALANCES
 VALID_VOTE_SCHEMA = StructType(
     [StructField("log_offset", LongType()), StructField("user", StringType()), StructField("color", StringType())]
 )

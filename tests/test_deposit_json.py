@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.deposits import decode_deposit_json, deposit_json
 from keyedflow.plans import deposit_json as dj
-from keyedflow.plans.balances import BANK_BALANCE_SQL
 from keyedflow.sources.logs import read_table
 
 from .conftest import assert_same, data_dir, make_log, spark_rows
