@@ -19,6 +19,7 @@ JOBS = {
     "word_count": words.word_count_job,
     "line_tokens": words.line_tokens_job,
     "word_count_history": words.word_count_history_job,
+    "word_count_incremental": words.word_count_incremental_job,
     "frequent_words": words.frequent_words_job,
     "distinct_words": words.distinct_words_job,
     "valid_votes": votes.valid_votes_log_job,

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from keyedflow.operators.records import distinct_records
 from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, bucket_width, running_sum
 from keyedflow.operators.tables import sum_with_latest
-from keyedflow.session import new_path, read_text_file, write_text_file
+from keyedflow.session import new_path
 from keyedflow.sources.logs import read_table
 from keyedflow.sources.schemas import BALANCES
 from keyedflow.sources.tables import append_new_records, write_table
+from keyedflow.sources.versioned import commit_version, read_versioned
 
 VALUE_FIELDS = ["id", "customer_name", "deposited_at", "amount_deposited"]
 CARRIED = ["id", "customer_name", "deposited_at"]
@@ -79,28 +80,15 @@ def log_metrics(deposit_records: DataFrame) -> DataFrame:
 # ---- incremental balance table ----------------------------------------------------------------
 
 
-def _state_file(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/_merged_through"
-
-
-def read_balance_table(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int | None, int]:
-    """(table, greatest merged offset, version) of a stored balance table, or (None, None, 0)."""
-    state = read_text_file(spark, _state_file(table_dir))
-    if not state:
-        return None, None, 0
-    version, merged_through = (int(x) for x in state.strip().split(","))
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={version}"), merged_through, version
-
-
 def merge_deposits(spark: SparkSession, deposit_records: DataFrame, table_dir: str) -> DataFrame:
     """Upserts deposits newer than the stored table's greatest merged offset into it.
 
     A new key is inserted; an existing key gets the new amounts added and its id, name and time
     replaced by those of its newest record. The result is written as a new version folder and
-    only then recorded in ``_merged_through``, so a crash leaves the previous version in force
-    and a repeated run merges nothing twice. Returns the current table.
+    only then recorded (see :mod:`keyedflow.sources.versioned`), so a crash leaves the previous
+    version in force and a repeated run merges nothing twice. Returns the current table.
     """
-    current, merged_through, version = read_balance_table(spark, table_dir)
+    current, merged_through, version = read_versioned(spark, table_dir)
     deposits = counted_deposits(deposit_records)
     if merged_through is not None:
         deposits = deposits.where(F.col("log_offset") > merged_through)
@@ -121,10 +109,7 @@ def merge_deposits(spark: SparkSession, deposit_records: DataFrame, table_dir: s
             (F.coalesce(F.col("c.balance"), F.lit(0)) + F.coalesce(F.col("d.balance"), F.lit(0))).alias("balance"),
         )
     through = newest if merged_through is None else max(newest, merged_through)
-    target = f"{table_dir.rstrip('/')}/version={version + 1}"
-    merged.write.mode("overwrite").parquet(target)
-    write_text_file(spark, _state_file(table_dir), f"{version + 1},{through}")
-    return spark.read.parquet(target)
+    return commit_version(spark, table_dir, merged, version + 1, through)
 
 
 # ---- jobs ---------------------------------------------------------------------------------

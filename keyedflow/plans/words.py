@@ -17,7 +17,9 @@ from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, bucket_width, r
 from keyedflow.operators.sketches import approx_distinct, frequent_items
 from keyedflow.session import new_path
 from keyedflow.sources.logs import read_table
+from keyedflow.sources.schemas import WORD_COUNTS
 from keyedflow.sources.tables import write_table
+from keyedflow.sources.versioned import commit_version, read_versioned
 
 FREQUENT_SUPPORT = 0.001
 FREQUENT_ERROR = 0.0001
@@ -78,6 +80,29 @@ def distinct_word_estimate(text_lines: DataFrame) -> DataFrame:
     return approx_distinct(words, "word", out_col="n_words")
 
 
+def merge_lines(spark: SparkSession, text_lines: DataFrame, table_dir: str) -> DataFrame:
+    """Adds the words of line records newer than a stored word count table's merged offset.
+
+    The stored table is versioned (see :mod:`keyedflow.sources.versioned`): new words are
+    inserted, known words get their new occurrences added, and the greatest merged offset is
+    recorded with the new version, so repeating a merge adds nothing. Returns the current table.
+    """
+    current, merged_through, version = read_versioned(spark, table_dir)
+    newer = text_lines if merged_through is None else text_lines.where(F.col("log_offset") > merged_through)
+    newest = newer.agg(F.max("log_offset")).first()[0]
+    if newest is None:
+        return current if current is not None else spark.createDataFrame([], WORD_COUNTS)
+    delta = word_counts(newer)
+    if current is None:
+        merged = delta
+    else:
+        merged = delta.alias("d").join(current.alias("c"), "word", "full_outer").select(
+            "word", (F.coalesce(F.col("c.n"), F.lit(0)) + F.coalesce(F.col("d.n"), F.lit(0))).alias("n")
+        )
+    through = newest if merged_through is None else max(newest, merged_through)
+    return commit_version(spark, table_dir, merged, version + 1, through)
+
+
 # ---- jobs ---------------------------------------------------------------------------------
 
 
@@ -102,6 +127,18 @@ def word_count_history_job(
     return word_count_history(per_line, width)
 
 
+def word_count_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the stored word count from the first half of the offset range, merges the rest,
+    then merges again (which changes nothing). The result equals a full recount."""
+    log = read_table(spark, data_dir, "text_lines")
+    lo, hi = log.agg(F.min("log_offset"), F.max("log_offset")).first()
+    cutoff = (lo + hi) // 2 if lo is not None else 0
+    table_dir = new_path(spark, "word_count_table")
+    merge_lines(spark, log.where(F.col("log_offset") <= cutoff), table_dir)
+    merge_lines(spark, log, table_dir)
+    return merge_lines(spark, log, table_dir)
+
+
 def frequent_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_words(read_table(spark, data_dir, "text_lines"))
 

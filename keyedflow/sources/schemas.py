@@ -56,6 +56,9 @@ REJECTED_RECORDS = StructType(
     [StructField("log_offset", LongType()), StructField("key", StringType()), StructField("value", StringType())]
 )
 
+WORD_COUNTS = StructType([StructField("word", StringType()), StructField("n", LongType())])
+COLOR_COUNTS = StructType([StructField("color", StringType()), StructField("n", LongType())])
+
 BALANCES = StructType(
     [
         StructField("key", StringType()),

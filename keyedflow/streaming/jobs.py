@@ -21,19 +21,21 @@ from keyedflow.sources.logs import read_log_stream
 from keyedflow.sources.schemas import (
     ACCEPTED_DEPOSITS,
     BALANCES,
+    COLOR_COUNTS,
     COLOR_UPSERTS,
     COLOR_VOTES,
     DEPOSIT_JSON,
     DEPOSIT_RECORDS,
     REJECTED_RECORDS,
     TEXT_LINES,
+    WORD_COUNTS,
 )
 from keyedflow.sources.update_log import BATCH_COL, committed_batches, publish_batch
 from keyedflow.streaming.metrics import MetricsRecorder
 from keyedflow.streaming.state import DELTA_SCHEMA, KEYED_SCHEMA, STATE_SCHEMA, newest_per_key_value, value_deltas
 
-WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
-COLOR_COUNT_SCHEMA = StructType([StructField("color", StringType()), StructField("n", LongType())])
+WORD_COUNT_SCHEMA = WORD_COUNTS
+COLOR_COUNT_SCHEMA = COLOR_COUNTS
 BALANCE_SCHEMA = BALANCES
 VALID_VOTE_SCHEMA = StructType(
     [StructField("log_offset", LongType()), StructField("user", StringType()), StructField("color", StringType())]

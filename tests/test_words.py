@@ -118,3 +118,16 @@ def test_distinct_words_within_two_percent(spark, duck, folder):
     exact = duck(folder).execute(f"SELECT count(*) FROM ({words.WORD_COUNT_SQL})").fetchall()[0][0]
     est = words.distinct_word_estimate(read_table(spark, data_dir(folder), "text_lines")).first()[0]
     assert abs(est - exact) <= 0.02 * exact
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.5, 1.0])
+def test_incremental_word_count_equals_full_recount(spark, duck, fraction):
+    from keyedflow.session import new_path
+
+    log = read_table(spark, data_dir("odd"), "text_lines")
+    lo, hi = log.agg(F.min("log_offset"), F.max("log_offset")).first()
+    cutoff = lo - 1 + int((hi - lo + 1) * fraction)
+    table_dir = new_path(spark, "word_table_test")
+    words.merge_lines(spark, log.where(F.col("log_offset") <= cutoff), table_dir)
+    assert_same(words.merge_lines(spark, log, table_dir), duck("odd"), words.WORD_COUNT_SQL)
+    assert_same(words.merge_lines(spark, log, table_dir), duck("odd"), words.WORD_COUNT_SQL)
