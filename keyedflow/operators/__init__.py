@@ -10,7 +10,7 @@ from keyedflow.operators.records import (
     record_metrics,
     select_key,
 )
-from keyedflow.operators.running import bucket_width, previous_value, running_sum
+from keyedflow.operators.running import offset_splits, previous_value, running_sum
 from keyedflow.operators.sketches import approx_distinct, frequent_items
 from keyedflow.operators.tables import (
     count_by_key,
@@ -21,7 +21,7 @@ from keyedflow.operators.tables import (
 
 __all__ = [
     "approx_distinct",
-    "bucket_width",
+    "offset_splits",
     "count_by_key",
     "count_current_values",
     "distinct_records",

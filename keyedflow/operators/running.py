@@ -7,8 +7,9 @@ third of the data. These operators cut the log into offset buckets and work in t
 1. within each (key, bucket), an ordinary window over at most about one bucket of rows;
 2. across buckets, a window over one small row per (key, bucket) that carries what came before.
 
-The bucket width comes from the offset range and row count of the input log, so a bucket holds
-about ``rows_per_bucket`` rows whatever the density of offsets.
+Buckets hold equal numbers of rows: their split points are approximate quantiles of the log's
+offsets, so a dense stretch of offsets (a burst, or records after a gap) is cut as finely as a
+sparse one, and a (key, bucket) never holds much more than ``rows_per_bucket`` rows.
 
 Both levels read the input, and they prune it differently, so Spark cannot share one shuffle
 between them: pass a written table (see :func:`keyedflow.sources.tables.write_table`) rather
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,20 +29,29 @@ DEFAULT_ROWS_PER_BUCKET = 1 << 20
 _B = "_bucket"
 
 
-def bucket_width(log: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    """Width in offset units of buckets that hold about ``rows_per_bucket`` rows of ``log``.
+def offset_splits(log: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> list[float]:
+    """Split points that cut ``log`` into buckets of about ``rows_per_bucket`` rows by offset.
 
-    Runs one small aggregate over the offset column only.
+    Runs a count and an approximate-quantile pass over the offset column only; the driver
+    receives one number per bucket. An empty list means a single bucket.
     """
-    lo, hi, n = log.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-    if n is None or n == 0 or lo is None:
-        return 1
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
-    return max(1, math.ceil((hi - lo + 1) / n_buckets))
+    offsets = log.select(order_col).where(F.col(order_col).isNotNull())
+    n = offsets.count()
+    n_buckets = math.ceil(n / rows_per_bucket) if n else 0
+    if n_buckets <= 1:
+        return []
+    probabilities = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = offsets.approxQuantile(order_col, probabilities, 1.0 / (4 * n_buckets))
+    return sorted({float(c) for c in cuts})
 
 
-def _with_bucket(df: DataFrame, order_col: str, width: int) -> DataFrame:
-    return df.withColumn(_B, F.expr(f"`{order_col}` div {int(width)}"))
+def _with_bucket(df: DataFrame, order_col: str, splits: list[float]) -> DataFrame:
+    """Adds the bucket number, found by binary search over the split points inside the JVM."""
+    if not splits:
+        return df.withColumn(_B, F.lit(0))
+    bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_order_value", outputCol=_B)
+    with_value = df.withColumn("_order_value", F.col(order_col).cast("double"))
+    return bucketizer.transform(with_value).withColumn(_B, F.col(_B).cast("int")).drop("_order_value")
 
 
 def running_sum(
@@ -49,11 +60,12 @@ def running_sum(
     order_col: str,
     value_col: str,
     out_col: str,
-    width: int,
+    splits: list[float],
 ) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over rows of the same key whose order value is
-    less than or equal to this row's. Keys must not be null."""
-    rows = _with_bucket(df, order_col, width)
+    less than or equal to this row's. ``splits`` come from :func:`offset_splits`. Keys must not
+    be null."""
+    rows = _with_bucket(df, order_col, splits)
     per_bucket = rows.groupBy(*key_cols, _B).agg(F.sum(value_col).alias("_bucket_total"))
     earlier = Window.partitionBy(*key_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
@@ -76,11 +88,12 @@ def previous_value(
     order_col: str,
     value_col: str,
     out_col: str,
-    width: int,
+    splits: list[float],
 ) -> DataFrame:
     """Adds ``out_col``: ``value_col`` of the same key's previous row in order, or null for the
-    first. Rows that tie on the order column must be identical copies. Keys must not be null."""
-    rows = _with_bucket(df, order_col, width)
+    first. Rows that tie on the order column must be identical copies. ``splits`` come from
+    :func:`offset_splits`. Keys must not be null."""
+    rows = _with_bucket(df, order_col, splits)
     last_in_bucket = rows.groupBy(*key_cols, _B).agg(F.max_by(value_col, order_col).alias("_last"))
     earlier = Window.partitionBy(*key_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carried = last_in_bucket.select(

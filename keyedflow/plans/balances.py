@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators.records import distinct_records
-from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, bucket_width, running_sum
+from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, offset_splits, running_sum
 from keyedflow.operators.tables import sum_with_latest
 from keyedflow.session import new_path
 from keyedflow.sources.logs import read_table
@@ -49,9 +49,9 @@ def balances(deposits: DataFrame) -> DataFrame:
     return sum_with_latest(deposits, "key", "log_offset", F.col("amount_deposited"), CARRIED)
 
 
-def balance_history(deposits: DataFrame, width: int) -> DataFrame:
+def balance_history(deposits: DataFrame, splits: list[float]) -> DataFrame:
     """Each counted deposit with the key's balance right after it, in log order."""
-    return running_sum(deposits, ["key"], "log_offset", "amount_deposited", "balance", width).select(
+    return running_sum(deposits, ["key"], "log_offset", "amount_deposited", "balance", splits).select(
         "log_offset", "key", *CARRIED, "balance"
     )
 
@@ -125,9 +125,9 @@ def balance_history_job(spark: SparkSession, data_dir: str, rows_per_bucket: int
     """Balance history; the counted deposits are written once so that both levels of the
     running sum read them without repeating the de-duplication shuffle."""
     log = read_table(spark, data_dir, "deposit_records")
-    width = bucket_width(log.select("log_offset"), "log_offset", rows_per_bucket)
+    splits = offset_splits(log, "log_offset", rows_per_bucket)
     deposits = write_table(counted_deposits(log), new_path(spark, "counted_deposits"))
-    return balance_history(deposits, width)
+    return balance_history(deposits, splits)
 
 
 def deposit_log_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.votes import is_valid_vote, vote_color, vote_user
 from keyedflow.operators.records import distinct_records
-from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, bucket_width, previous_value, running_sum
+from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, offset_splits, previous_value, running_sum
 from keyedflow.operators.tables import count_current_values, latest_per_key
 from keyedflow.session import new_path
 from keyedflow.sources.logs import read_table
@@ -54,11 +54,11 @@ def favourite_color_counts(color_votes: DataFrame) -> DataFrame:
     return count_current_values(current, votes, "color", "color")
 
 
-def color_changes(votes: DataFrame, width: int) -> DataFrame:
+def color_changes(votes: DataFrame, splits: list[float]) -> DataFrame:
     """``log_offset, color, delta`` from valid votes: +1 for the colour a changing vote sets and
     -1 for the colour its user left. The previous colour per user comes from the two-level
     operator, so a heavy voter does not end up in a single task."""
-    with_prev = previous_value(votes, ["user"], "log_offset", "color", "prev", width)
+    with_prev = previous_value(votes, ["user"], "log_offset", "color", "prev", splits)
     changes = with_prev.where(F.col("prev").isNull() | (F.col("prev") != F.col("color")))
     return changes.select(
         "log_offset",
@@ -71,11 +71,11 @@ def color_changes(votes: DataFrame, width: int) -> DataFrame:
     ).select("log_offset", "d.color", "d.delta").where(F.col("color").isNotNull())
 
 
-def color_count_history(deltas: DataFrame, width: int) -> DataFrame:
+def color_count_history(deltas: DataFrame, splits: list[float]) -> DataFrame:
     """``log_offset, color, n``: after each vote that changes its user's colour, the new counts
     of the colour gained and, when the user had one, the colour left. Runs the two-level
     running sum over :func:`color_changes`, so a popular colour is not one task either."""
-    return running_sum(deltas, ["color"], "log_offset", "delta", "n", width).select("log_offset", "color", "n")
+    return running_sum(deltas, ["color"], "log_offset", "delta", "n", splits).select("log_offset", "color", "n")
 
 
 # ---- jobs ---------------------------------------------------------------------------------
@@ -106,10 +106,10 @@ def color_count_history_job(spark: SparkSession, data_dir: str, rows_per_bucket:
     """Colour count history. The valid votes and then the colour changes are written once each,
     so that both levels of each two-level operator read a table instead of repeating the plan."""
     log = read_table(spark, data_dir, "color_votes")
-    width = bucket_width(log.select("log_offset"), "log_offset", rows_per_bucket)
+    splits = offset_splits(log, "log_offset", rows_per_bucket)
     votes = write_table(valid_votes(log), new_path(spark, "valid_vote_rows"))
-    deltas = write_table(color_changes(votes, width), new_path(spark, "color_changes"))
-    return color_count_history(deltas, width)
+    deltas = write_table(color_changes(votes, splits), new_path(spark, "color_changes"))
+    return color_count_history(deltas, splits)
 
 
 # ---- the same results in DuckDB SQL ( over a view named color_votes) ---------------------------------

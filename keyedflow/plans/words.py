@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import line_words
 from keyedflow.operators.records import distinct_records
-from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, bucket_width, running_sum
+from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, offset_splits, running_sum
 from keyedflow.operators.sketches import approx_distinct, frequent_items
 from keyedflow.session import new_path
 from keyedflow.sources.logs import read_table
@@ -58,11 +58,11 @@ def words_per_line(text_lines: DataFrame) -> DataFrame:
     )
 
 
-def word_count_history(per_line: DataFrame, width: int) -> DataFrame:
+def word_count_history(per_line: DataFrame, splits: list[float]) -> DataFrame:
     """``word, log_offset, n``: a word's running count after each line that holds it, from
     :func:`words_per_line`. The two-level running sum keeps a frequent word from landing in one
     task."""
-    return running_sum(per_line, ["word"], "log_offset", "c", "n", width).select("word", "log_offset", "n")
+    return running_sum(per_line, ["word"], "log_offset", "c", "n", splits).select("word", "log_offset", "n")
 
 
 def frequent_words(text_lines: DataFrame, support: float = FREQUENT_SUPPORT, error: float = FREQUENT_ERROR) -> DataFrame:
@@ -122,9 +122,9 @@ def word_count_history_job(
     """Word count history; the per-line counts are written once and read by both levels of the
     running sum."""
     log = read_table(spark, data_dir, "text_lines")
-    width = bucket_width(log.select("log_offset"), "log_offset", rows_per_bucket)
+    splits = offset_splits(log, "log_offset", rows_per_bucket)
     per_line = write_table(words_per_line(log), new_path(spark, "words_per_line"))
-    return word_count_history(per_line, width)
+    return word_count_history(per_line, splits)
 
 
 def word_count_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keyedflow.operators.running import bucket_width
+from keyedflow.operators.running import offset_splits
 from keyedflow.plans import balances
 from keyedflow.session import new_path
 from keyedflow.sources.logs import read_table
@@ -44,7 +44,10 @@ def test_balances_fixture(spark):
 
 
 def test_history_fixture(spark):
-    hist = spark_rows(balances.balance_history(balances.counted_deposits(f4(spark)), width=2), ["log_offset", "balance"])
+    log = f4(spark)
+    splits = offset_splits(log, "log_offset", rows_per_bucket=2)
+    assert len(splits) >= 3
+    hist = spark_rows(balances.balance_history(balances.counted_deposits(log), splits), ["log_offset", "balance"])
     assert hist == [(0, 100), (1, 2147483647), (2, 200), (3, 170), (4, 2147483648), (7, 0)]
 
 
@@ -60,8 +63,8 @@ def test_balance_queries_match_oracles(spark, duck, folder):
     con = duck(folder)
     assert_same(balances.balances(balances.counted_deposits(log)), con, balances.BANK_BALANCE_SQL)
     assert_same(balances.log_metrics(log), con, balances.DEPOSIT_LOG_METRICS_SQL)
-    width = bucket_width(log, "log_offset", rows_per_bucket=333)
-    assert_same(balances.balance_history(balances.counted_deposits(log), width), con, balances.BALANCE_HISTORY_SQL)
+    splits = offset_splits(log, "log_offset", rows_per_bucket=333)
+    assert_same(balances.balance_history(balances.counted_deposits(log), splits), con, balances.BALANCE_HISTORY_SQL)
 
 
 @pytest.mark.parametrize("cut_fraction", [0.0, 0.37, 1.0])

@@ -3,6 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from keyedflow.operators.running import offset_splits
 from keyedflow.plans import balances, votes
 
 from .conftest import make_log, spark_rows
@@ -49,8 +50,9 @@ def test_colour_counts_equal_sequential_fold(spark, records, parts):
     got = dict(spark_rows(votes.favourite_color_counts(log)))
     assert got == want_counts
     assert all(n >= 0 for n in got.values())
-    deltas = votes.color_changes(votes.valid_votes(log), width=7)
-    history = spark_rows(votes.color_count_history(deltas, width=7), ["log_offset", "color", "n"])
+    splits = offset_splits(log, "log_offset", rows_per_bucket=7)
+    deltas = votes.color_changes(votes.valid_votes(log), splits)
+    history = spark_rows(votes.color_count_history(deltas, splits), ["log_offset", "color", "n"])
     assert history == sorted(want_history, key=repr)
 
 

@@ -1,10 +1,9 @@
 import random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyedflow.operators.running import bucket_width, previous_value, running_sum
+from keyedflow.operators.running import offset_splits, previous_value, running_sum
 
 from .conftest import spark_rows
 
@@ -32,11 +31,12 @@ def brute_previous(rows):
         max_size=60,
         unique_by=lambda r: (r[0], r[1]),
     ),
-    width=st.integers(1, 90),
+    rows_per_bucket=st.integers(1, 30),
 )
-def test_running_sum_equals_brute_force(spark, rows, width):
+def test_running_sum_equals_brute_force(spark, rows, rows_per_bucket):
     df = spark.createDataFrame(rows, "k string, o long, v long")
-    got = spark_rows(running_sum(df, ["k"], "o", "v", "s", width), ["k", "o", "s"])
+    splits = offset_splits(df, "o", rows_per_bucket)
+    got = spark_rows(running_sum(df, ["k"], "o", "v", "s", splits), ["k", "o", "s"])
     assert got == brute_running(rows)
 
 
@@ -48,28 +48,34 @@ def test_running_sum_equals_brute_force(spark, rows, width):
         max_size=50,
         unique_by=lambda r: (r[0], r[1]),
     ),
-    width=st.integers(1, 70),
+    rows_per_bucket=st.integers(1, 20),
 )
-def test_previous_value_equals_brute_force(spark, rows, width):
+def test_previous_value_equals_brute_force(spark, rows, rows_per_bucket):
     df = spark.createDataFrame(rows, "k string, o long, v string")
-    got = spark_rows(previous_value(df, ["k"], "o", "v", "p", width), ["k", "o", "p"])
+    splits = offset_splits(df, "o", rows_per_bucket)
+    got = spark_rows(previous_value(df, ["k"], "o", "v", "p", splits), ["k", "o", "p"])
     assert got == brute_previous(rows)
 
 
-def test_hot_key_is_spread_over_buckets(spark):
-    """A key holding most rows is summed bucket by bucket, never as one window partition."""
+def test_hot_key_and_dense_offsets_are_spread_over_buckets(spark):
+    """A key holding most rows, in a log whose offsets bunch up after a gap, is still summed in
+    buckets of about the same number of rows."""
     rnd = random.Random(7)
-    rows = [("hot" if rnd.random() < 0.7 else f"k{rnd.randrange(20)}", i, rnd.randrange(10)) for i in range(3000)]
+    offsets = list(range(1000)) + [10**9 + i for i in range(2000)]
+    rows = [("hot" if rnd.random() < 0.7 else f"k{rnd.randrange(20)}", o, rnd.randrange(10)) for o in offsets]
     df = spark.createDataFrame(rows, "k string, o long, v long")
-    width = bucket_width(df, "o", rows_per_bucket=250)
-    assert width == 250
-    out = running_sum(df, ["k"], "o", "v", "s", width)
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "_bucket" in plan
+    splits = offset_splits(df, "o", rows_per_bucket=250)
+    assert 10 <= len(splits) <= 11
+    from keyedflow.operators.running import _with_bucket
+
+    sizes = [r[1] for r in _with_bucket(df, "o", splits).groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 2 * 250
+    out = running_sum(df, ["k"], "o", "v", "s", splits)
     assert spark_rows(out, ["k", "o", "s"]) == brute_running(rows)
 
 
-@pytest.mark.parametrize("n,rows_per_bucket,expected", [(0, 10, 1), (100, 10, 10), (100, 1000, 100)])
-def test_bucket_width(spark, n, rows_per_bucket, expected):
-    df = spark.createDataFrame([(i,) for i in range(n)], "o long")
-    assert bucket_width(df, "o", rows_per_bucket) == expected
+def test_no_split_points_for_small_logs(spark):
+    df = spark.createDataFrame([(i,) for i in range(100)], "o long")
+    assert offset_splits(df, "o", 1000) == []
+    assert offset_splits(df.where("o < 0"), "o", 10) == []
+    assert len(offset_splits(df, "o", 10)) == 9

@@ -1,6 +1,6 @@
 import pytest
 
-from keyedflow.operators.running import bucket_width
+from keyedflow.operators.running import offset_splits
 from keyedflow.plans import upserts, votes
 from keyedflow.sources.logs import read_table
 
@@ -58,8 +58,10 @@ def test_current_votes_fixture(spark):
 
 
 def test_color_history_fixture(spark):
-    deltas = votes.color_changes(votes.valid_votes(make_log(spark, F2)), width=3)
-    got = spark_rows(votes.color_count_history(deltas, width=3), ["log_offset", "color", "n"])
+    log = make_log(spark, F2)
+    splits = offset_splits(log, "log_offset", rows_per_bucket=3)
+    deltas = votes.color_changes(votes.valid_votes(log), splits)
+    got = spark_rows(votes.color_count_history(deltas, splits), ["log_offset", "color", "n"])
     assert got == sorted(
         [(0, "RED", 1), (1, "BLUE", 1), (2, "GREEN", 1), (2, "RED", 0), (6, "BLUE", 2), (8, "GREEN", 2)], key=repr
     )
@@ -84,8 +86,8 @@ def test_vote_queries_match_oracles(spark, duck, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_color_history_matches_oracle_across_buckets(spark, duck, folder):
     log = read_table(spark, data_dir(folder), "color_votes")
-    width = bucket_width(log, "log_offset", rows_per_bucket=211)
-    hist = votes.color_count_history(votes.color_changes(votes.valid_votes(log), width), width)
+    splits = offset_splits(log, "log_offset", rows_per_bucket=211)
+    hist = votes.color_count_history(votes.color_changes(votes.valid_votes(log), splits), splits)
     assert_same(hist, duck(folder), votes.COLOR_COUNT_HISTORY_SQL)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import line_words
-from keyedflow.operators.running import bucket_width
+from keyedflow.operators.running import offset_splits
 from keyedflow.plans import words
 from keyedflow.sources.logs import read_table
 
@@ -55,7 +55,9 @@ def test_word_occurrences_fixture(spark):
 
 
 def test_history_fixture(spark):
-    hist = spark_rows(words.word_count_history(words.words_per_line(make_log(spark, F1)), width=2), ["word", "log_offset", "n"])
+    log = make_log(spark, F1)
+    splits = offset_splits(log, "log_offset", rows_per_bucket=2)
+    hist = spark_rows(words.word_count_history(words.words_per_line(log), splits), ["word", "log_offset", "n"])
     assert ("hello", 0, 2) in hist and ("hello", 1, 3) in hist and ("world", 5, 3) in hist
     assert ("", 3, 2) in hist
 
@@ -75,8 +77,8 @@ def test_line_tokens_match_oracle(spark, duck, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_history_matches_oracle_across_buckets(spark, duck, folder):
     log = read_table(spark, data_dir(folder), "text_lines")
-    width = bucket_width(log, "log_offset", rows_per_bucket=97)
-    assert_same(words.word_count_history(words.words_per_line(log), width), duck(folder), words.WORD_COUNT_HISTORY_SQL)
+    splits = offset_splits(log, "log_offset", rows_per_bucket=97)
+    assert_same(words.word_count_history(words.words_per_line(log), splits), duck(folder), words.WORD_COUNT_HISTORY_SQL)
 
 
 def test_word_count_job_writes_table(spark, duck):
