@@ -8,6 +8,7 @@ from keyedflow.operators.records import (
     map_values,
     observe_records,
     record_metrics,
+    records_by_offset,
     select_key,
 )
 from keyedflow.operators.running import offset_splits, previous_value, running_sum
@@ -34,6 +35,7 @@ __all__ = [
     "observe_records",
     "previous_value",
     "record_metrics",
+    "records_by_offset",
     "running_sum",
     "select_key",
     "sum_with_latest",

@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 def distinct_records(df: DataFrame, offset_col: str = "log_offset") -> DataFrame:
     """One row per log offset.
 
-    A redelivered record is an identical copy of its row at the same offset, so which copy is
-    kept does not matter. In batch this is one shuffle on the offset, which spreads evenly
-    whatever the key skew. On a stream it keeps the offsets seen so far as state.
+    A redelivered record is an identical copy of its row at the same offset. In batch the rows
+    are therefore de-duplicated whole, as a hash aggregate that drops copies inside each input
+    partition before one shuffle, which spreads evenly whatever the key skew. On a stream the
+    state is keyed by the offset alone, so it stays small however wide the rows are.
     """
+    if df.isStreaming:
+        return df.dropDuplicates([offset_col])
+    return df.distinct()
+
+
+def records_by_offset(df: DataFrame, offset_col: str = "log_offset") -> DataFrame:
+    """One row per log offset, leaving the rows hash-partitioned by the offset, so that a
+    following aggregation per record (offset plus anything else) needs no second shuffle."""
     return df.dropDuplicates([offset_col])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import line_words
-from keyedflow.operators.records import distinct_records
+from keyedflow.operators.records import distinct_records, records_by_offset
 from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, offset_splits, running_sum
 from keyedflow.operators.sketches import approx_distinct, frequent_items
 from keyedflow.session import new_path
@@ -50,9 +50,9 @@ def word_counts(text_lines: DataFrame) -> DataFrame:
 def words_per_line(text_lines: DataFrame) -> DataFrame:
     """``log_offset, word, c``: occurrences of each word in each line record. The lines are
     already spread by offset after the de-duplication, so this needs no further shuffle."""
+    lines = records_by_offset(text_lines.select("log_offset", "value").where(F.col("value").isNotNull()))
     return (
-        line_records(text_lines)
-        .select("log_offset", F.explode(line_words(F.col("value"))).alias("word"))
+        lines.select("log_offset", F.explode(line_words(F.col("value"))).alias("word"))
         .groupBy("log_offset", "word")
         .agg(F.count(F.lit(1)).alias("c"))
     )
