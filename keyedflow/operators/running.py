@@ -12,8 +12,10 @@ offsets, so a dense stretch of offsets (a burst, or records after a gap) is cut
 sparse one, and a (key, bucket) never holds much more than ``rows_per_bucket`` rows.
 
 Both levels read the input, and they prune it differently, so Spark cannot share one shuffle
-between them: pass a written table (see :func:`keyedflow.sources.tables.write_table`) rather
-than an expensive plan, or the plan runs twice.
+between them: with split points, pass a written table (see
+:func:`keyedflow.sources.tables.write_table`) rather than an expensive plan, or the plan runs
+twice. Without split points (a log of at most one bucket) a plain window is used and the input
+is read once.
 """
 
 from __future__ import annotations
@@ -64,7 +66,16 @@ def running_sum(
 ) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over rows of the same key whose order value is
     less than or equal to this row's. ``splits`` come from :func:`offset_splits`. Keys must not
-    be null."""
+    be null.
+
+    Without split points the whole log is one bucket, so no key has more than about
+    ``rows_per_bucket`` rows and a plain window over the key is used.
+    """
+    if not splits:
+        whole = Window.partitionBy(*key_cols).orderBy(order_col).rangeBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        return df.withColumn(out_col, F.sum(value_col).over(whole).cast("long"))
     rows = _with_bucket(df, order_col, splits)
     per_bucket = rows.groupBy(*key_cols, _B).agg(F.sum(value_col).alias("_bucket_total"))
     earlier = Window.partitionBy(*key_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -92,7 +103,10 @@ def previous_value(
 ) -> DataFrame:
     """Adds ``out_col``: ``value_col`` of the same key's previous row in order, or null for the
     first. Rows that tie on the order column must be identical copies. ``splits`` come from
-    :func:`offset_splits`. Keys must not be null."""
+    :func:`offset_splits`; without them a plain window over the key is used. Keys must not be
+    null."""
+    if not splits:
+        return df.withColumn(out_col, F.lag(value_col).over(Window.partitionBy(*key_cols).orderBy(order_col)))
     rows = _with_bucket(df, order_col, splits)
     last_in_bucket = rows.groupBy(*key_cols, _B).agg(F.max_by(value_col, order_col).alias("_last"))
     earlier = Window.partitionBy(*key_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)

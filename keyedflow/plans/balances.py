@@ -122,11 +122,13 @@ def bank_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_history_job(spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Balance history; the counted deposits are written once so that both levels of the
-    running sum read them without repeating the de-duplication shuffle."""
+    """Balance history. When the log spans several buckets the counted deposits are written once,
+    so that both levels of the running sum read them without repeating the de-duplication."""
     log = read_table(spark, data_dir, "deposit_records")
     splits = offset_splits(log, "log_offset", rows_per_bucket)
-    deposits = write_table(counted_deposits(log), new_path(spark, "counted_deposits"))
+    deposits = counted_deposits(log)
+    if splits:
+        deposits = write_table(deposits, new_path(spark, "counted_deposits"))
     return balance_history(deposits, splits)
 
 

@@ -103,12 +103,17 @@ def favourite_color_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def color_count_history_job(spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Colour count history. The valid votes and then the colour changes are written once each,
-    so that both levels of each two-level operator read a table instead of repeating the plan."""
+    """Colour count history. When the log spans several buckets, the valid votes and then the
+    colour changes are written once each, so that both levels of each two-level operator read a
+    table instead of repeating the plan."""
     log = read_table(spark, data_dir, "color_votes")
     splits = offset_splits(log, "log_offset", rows_per_bucket)
-    votes = write_table(valid_votes(log), new_path(spark, "valid_vote_rows"))
-    deltas = write_table(color_changes(votes, splits), new_path(spark, "color_changes"))
+    votes = valid_votes(log)
+    if splits:
+        votes = write_table(votes, new_path(spark, "valid_vote_rows"))
+    deltas = color_changes(votes, splits)
+    if splits:
+        deltas = write_table(deltas, new_path(spark, "color_changes"))
     return color_count_history(deltas, splits)
 
 

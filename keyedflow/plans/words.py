@@ -119,11 +119,13 @@ def line_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_history_job(
     spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
-    """Word count history; the per-line counts are written once and read by both levels of the
-    running sum."""
+    """Word count history. When the log spans several buckets the per-line counts are written
+    once and read by both levels of the running sum."""
     log = read_table(spark, data_dir, "text_lines")
     splits = offset_splits(log, "log_offset", rows_per_bucket)
-    per_line = write_table(words_per_line(log), new_path(spark, "words_per_line"))
+    per_line = words_per_line(log)
+    if splits:
+        per_line = write_table(per_line, new_path(spark, "words_per_line"))
     return word_count_history(per_line, splits)
 
 
