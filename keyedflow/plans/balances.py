@@ -89,18 +89,13 @@ def merge_deposits(spark: SparkSession, deposit_records: DataFrame, table_dir: s
     version in force and a repeated run merges nothing twice. Returns the current table.
     """
     current, merged_through, version = read_versioned(spark, table_dir)
-    deposits = counted_deposits(deposit_records)
-    if merged_through is not None:
-        deposits = deposits.where(F.col("log_offset") > merged_through)
-    delta = sum_with_latest(
-        deposits, "key", "log_offset", F.col("amount_deposited"), CARRIED + ["log_offset"]
-    )
-    delta = write_table(delta, new_path(spark, "balance_delta"))
-    newest = delta.agg(F.max("log_offset")).first()[0]
+    newer = deposit_records if merged_through is None else deposit_records.where(F.col("log_offset") > merged_through)
+    newest = newer.agg(F.max("log_offset")).first()[0]
     if newest is None:
         return current if current is not None else spark.createDataFrame([], BALANCES)
+    delta = balances(counted_deposits(newer))
     if current is None:
-        merged = delta.select(*BALANCE_COLUMNS)
+        merged = delta
     else:
         d, c = delta.alias("d"), current.alias("c")
         merged = d.join(c, "key", "full_outer").select(
