@@ -189,8 +189,9 @@ SELECT sum(copies)::BIGINT AS n_rows, count(*)::BIGINT AS n_records,
 FROM per_record
 """
 
+# ts is returned as UTC wall-clock time without a zone, as Spark returns its TIMESTAMP.
 LAND_DEPOSIT_LOG_SQL = """
-SELECT DISTINCT ON (log_offset) log_offset, ts, key,
+SELECT DISTINCT ON (log_offset) log_offset, timezone('UTC', ts) AS ts, key,
        struct_extract(value, 'id') AS id,
        struct_extract(value, 'customer_name') AS customer_name,
        struct_extract(value, 'deposited_at') AS deposited_at,
