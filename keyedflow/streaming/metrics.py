@@ -8,6 +8,7 @@ by batch id, so that a replayed batch replaces its own entry.
 from __future__ import annotations
 
 import json
+import threading
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
@@ -20,9 +21,11 @@ class MetricsRecorder(StreamingQueryListener):
 
     def __init__(self, spark: SparkSession, query_name: str, name: str, path: str):
         self._spark, self._query, self._name, self._path = spark, query_name, name, path.rstrip("/")
+        self._query_id: str | None = None
 
     def onQueryStarted(self, event) -> None:
-        pass
+        if event.name == self._query:
+            self._query_id = str(event.id)
 
     def onQueryProgress(self, event) -> None:
         progress = event.progress
@@ -36,7 +39,10 @@ class MetricsRecorder(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event) -> None:
-        pass
+        """Detaches the recorder once its query has ended; the bus delivers this event after
+        the query's last progress event. Removal runs on its own thread, outside the callback."""
+        if self._query_id is not None and str(event.id) == self._query_id:
+            threading.Thread(target=self._spark.streams.removeListener, args=(self,), daemon=True).start()
 
 
 def read_metrics(spark: SparkSession, path: str):

@@ -190,3 +190,15 @@ def test_partition_pre_reduction_keeps_newest_per_key_and_value():
     assert got == sorted(
         [("hot", 14999, "BLUE"), ("hot", 14998, "RED"), ("a", 3, None), ("a", 9, "GREEN"), (None, 4, "RED")], key=repr
     )
+
+
+def test_metrics_recorder_detaches_after_its_query(spark):
+    source, sink, ckpt = new_path(spark, "src"), new_path(spark, "sink"), new_path(spark, "ckpt")
+    land(spark, F4[:3], source, "deposit_records", DEPOSIT)
+    before = len(spark.streams._jsqm.listListeners())
+    run(start_bank_balance(spark, source, sink, ckpt, metrics_dir=new_path(spark, "metrics")))
+    for _ in range(40):
+        if len(spark.streams._jsqm.listListeners()) == before:
+            break
+        time.sleep(0.25)
+    assert len(spark.streams._jsqm.listListeners()) == before
