@@ -202,3 +202,27 @@ def test_metrics_recorder_detaches_after_its_query(spark):
             break
         time.sleep(0.25)
     assert len(spark.streams._jsqm.listListeners()) == before
+
+
+def test_colour_and_word_streams_survive_crash_before_commit(spark):
+    source, staging, sink = new_path(spark, "src"), new_path(spark, "stage"), new_path(spark, "sink")
+    c1, c2 = new_path(spark, "c1"), new_path(spark, "c2")
+    for i, b in enumerate(split(F2, 2, 7)):
+        land(spark, b, source, "color_votes")
+        run(start_valid_vote_staging(spark, source, staging, c1, max_files_per_trigger=1))
+        run(start_favourite_color_counts(spark, staging, sink, c2, max_files_per_trigger=1))
+        if i == 1:
+            drop_last_commit(c2)
+            drop_last_commit(c1)
+    run(start_valid_vote_staging(spark, source, staging, c1, max_files_per_trigger=1))
+    run(start_favourite_color_counts(spark, staging, sink, c2, max_files_per_trigger=1))
+    assert dict(spark_rows(read_update_log(spark, sink, ["color"], COLOR_COUNT_SCHEMA))) == {"RED": 0, "BLUE": 2, "GREEN": 2}
+
+    src, wsink, wckpt = new_path(spark, "src"), new_path(spark, "sink"), new_path(spark, "ckpt")
+    for b in [F1[:4], F1[4:]]:
+        land(spark, b, src, "text_lines")
+        run(start_word_count(spark, src, wsink, wckpt, max_files_per_trigger=1))
+        drop_last_commit(wckpt)
+    run(start_word_count(spark, src, wsink, wckpt, max_files_per_trigger=1))
+    got = dict(spark_rows(read_update_log(spark, wsink, ["word"], WORD_COUNT_SCHEMA)))
+    assert got == dict(spark_rows(words.word_counts(make_log(spark, F1))))
