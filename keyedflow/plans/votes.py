@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.functions.votes import is_valid_vote, vote_color, vote_user
-from keyedflow.operators.records import distinct_records
+from keyedflow.functions.votes import ALLOWED_COLORS, is_valid_vote, vote_color, vote_user
+from keyedflow.operators.records import (
+    distinct_records,
+    filter_allowed_values,
+    filter_contains,
+    map_values,
+    select_key,
+)
 from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, offset_splits, previous_value, running_sum
 from keyedflow.operators.tables import count_current_values, latest_per_key
 from keyedflow.session import new_path
@@ -23,12 +29,19 @@ from keyedflow.sources.tables import write_table
 def valid_votes(color_votes: DataFrame) -> DataFrame:
     """``log_offset, user, color`` of every valid vote row, copies of a redelivery included.
 
-    Copies do not change who holds which colour, so the table-like results below use this
-    directly and skip the de-duplication shuffle.
+    The steps are those of the vote pipeline: keep texts with a comma, re-key by the lower-case
+    user, map the value to the upper-case colour, keep allowed colours. Catalyst folds them into
+    one filter and one projection, and pushes the null check into the scan. Copies do not change
+    who holds which colour, so the table-like results below use this directly and skip the
+    de-duplication.
     """
-    v = F.col("value")
-    return color_votes.where(is_valid_vote(v)).select(
-        "log_offset", vote_user(v).alias("user"), vote_color(v).alias("color")
+    return (
+        color_votes.select("log_offset", "value")
+        .transform(filter_contains, ",")
+        .transform(select_key, vote_user(F.col("value")), "user")
+        .transform(map_values, vote_color)
+        .transform(filter_allowed_values, ALLOWED_COLORS)
+        .select("log_offset", "user", F.col("value").alias("color"))
     )
 
 

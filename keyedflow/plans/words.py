@@ -15,6 +15,7 @@ from keyedflow.functions.text import line_words
 from keyedflow.operators.records import distinct_records, records_by_offset
 from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, offset_splits, running_sum
 from keyedflow.operators.sketches import approx_distinct, frequent_items
+from keyedflow.operators.tables import count_by_key
 from keyedflow.session import new_path
 from keyedflow.sources.logs import read_table
 from keyedflow.sources.schemas import WORD_COUNTS
@@ -44,7 +45,7 @@ def word_occurrences(text_lines: DataFrame) -> DataFrame:
 def word_counts(text_lines: DataFrame) -> DataFrame:
     """``word, n``: occurrences of each word over all line records."""
     words = line_records(text_lines).select(F.explode(line_words(F.col("value"))).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return count_by_key(words, "word")
 
 
 def words_per_line(text_lines: DataFrame) -> DataFrame:

@@ -61,14 +61,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the direct sub-folders of ``path`` (empty when it does not exist)."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Writes a small marker file, replacing an earlier one."""
     p, fs = _fs(spark, path)

@@ -13,10 +13,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keyedflow.functions.deposits import decode_deposit_json
 from keyedflow.functions.text import line_words
-from keyedflow.functions.votes import is_valid_vote, vote_color, vote_user
 from keyedflow.operators.records import observe_records, record_metrics
 from keyedflow.plans.balances import CARRIED, VALUE_FIELDS
 from keyedflow.plans.deposit_json import ACCEPTED_COLUMNS, DECODED_FIELDS, REJECTED_COLUMNS
+from keyedflow.plans.votes import valid_votes
 from keyedflow.sources.logs import read_log_stream
 from keyedflow.sources.schemas import (
     ACCEPTED_DEPOSITS,
@@ -164,8 +164,7 @@ def start_valid_vote_staging(
     re-keyed by lower-case user, to a staging log (Parquet file sink, exactly once). Invalid
     votes are dropped here, before any state is touched."""
     votes = read_log_stream(spark, source_dir, COLOR_VOTES, max_files_per_trigger)
-    v = F.col("value")
-    valid = votes.where(is_valid_vote(v)).select("log_offset", vote_user(v).alias("user"), vote_color(v).alias("color"))
+    valid = valid_votes(votes)
     writer = (
         valid.writeStream.format("parquet")
         .outputMode("append")
