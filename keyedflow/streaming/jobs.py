@@ -11,12 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from keyedflow.functions.deposits import decode_deposit_json
-from keyedflow.functions.text import line_words
 from keyedflow.operators.records import observe_records, record_metrics
-from keyedflow.plans.balances import CARRIED, VALUE_FIELDS
-from keyedflow.plans.deposit_json import ACCEPTED_COLUMNS, DECODED_FIELDS, REJECTED_COLUMNS
+from keyedflow.plans.balances import VALUE_FIELDS, balances
+from keyedflow.plans.deposit_json import ACCEPTED_COLUMNS, REJECTED_COLUMNS, decode_json_log
 from keyedflow.plans.votes import valid_votes
+from keyedflow.plans.words import word_counts
 from keyedflow.sources.logs import read_log_stream
 from keyedflow.sources.schemas import (
     ACCEPTED_DEPOSITS,
@@ -79,17 +78,11 @@ def start_word_count(
 ) -> StreamingQuery:
     """Keeps word counts current; publishes changed ``word, n`` rows per micro-batch.
 
-    A redelivered line is dropped by streaming de-duplication on its offset, so it is counted
-    once even when its copy arrives in a later micro-batch.
+    The plan is the batch word count's: on a stream its de-duplication keeps the offsets seen as
+    state, so a redelivered line counts once even when its copy arrives in a later micro-batch.
     """
     lines = read_log_stream(spark, source_dir, TEXT_LINES, max_files_per_trigger)
-    records = lines.select("log_offset", "value").where(F.col("value").isNotNull()).dropDuplicates(["log_offset"])
-    counts = (
-        records.select(F.explode(line_words(F.col("value"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return _start(counts, _publisher(sink_dir), checkpoint_dir, available_now)
+    return _start(word_counts(lines), _publisher(sink_dir), checkpoint_dir, available_now)
 
 
 def start_bank_balance(
@@ -115,18 +108,13 @@ def start_bank_balance(
     counted = observed.where(
         F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("value.amount_deposited").isNotNull()
     ).select("log_offset", "key", *[F.col(f"value.{f}").alias(f) for f in VALUE_FIELDS])
-    last = F.max_by(F.struct(*[F.col(c) for c in CARRIED]), F.col("log_offset"))
-    balances = (
-        counted.groupBy("key")
-        .agg(F.sum(F.col("amount_deposited").cast("long")).alias("balance"), last.alias("_last"))
-        .select("key", *[F.col(f"_last.{c}").alias(c) for c in CARRIED], "balance")
-    )
+    totals = balances(counted)
     if metrics_dir is None:
-        return _start(balances, _publisher(sink_dir), checkpoint_dir, available_now)
+        return _start(totals, _publisher(sink_dir), checkpoint_dir, available_now)
     query_name = f"bank_balance_{uuid.uuid4().hex[:8]}"
     recorder = MetricsRecorder(spark, query_name, DEPOSIT_METRICS, metrics_dir)
     spark.streams.addListener(recorder)
-    return _start(balances, _publisher(sink_dir), checkpoint_dir, available_now, query_name=query_name)
+    return _start(totals, _publisher(sink_dir), checkpoint_dir, available_now, query_name=query_name)
 
 
 def _count_from_deltas(keyed: DataFrame) -> DataFrame:
@@ -206,12 +194,7 @@ def start_deposit_json_ingest(
     log of rejected records with their raw text. Each record is decoded once (streaming
     de-duplication on the offset); each micro-batch writes both logs under its batch id, so a
     replayed micro-batch replaces its own output."""
-    raw = read_log_stream(spark, source_dir, DEPOSIT_JSON, max_files_per_trigger)
-    records = raw.select("log_offset", "key", "value").dropDuplicates(["log_offset"])
-    d = decode_deposit_json(F.col("value")).alias("d")
-    decoded = records.select("log_offset", "key", "value", d).select(
-        "log_offset", "key", "value", *[F.col(f"d.{f}").alias(f) for f in DECODED_FIELDS], F.col("d.accepted").alias("accepted")
-    )
+    decoded = decode_json_log(read_log_stream(spark, source_dir, DEPOSIT_JSON, max_files_per_trigger))
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
