@@ -42,6 +42,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses ``job data_dir out`` and runs the job."""
     parser = argparse.ArgumentParser(prog="python -m keyedflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding the landed logs")

@@ -128,6 +128,7 @@ def balance_history_job(spark: SparkSession, data_dir: str, rows_per_bucket: int
 
 
 def deposit_log_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, records, records without key or value, and the amount total of ``deposit_records``."""
     return log_metrics(read_table(spark, data_dir, "deposit_records"))
 
 

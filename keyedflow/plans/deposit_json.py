@@ -100,6 +100,7 @@ def deposit_json_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deposit_json_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of ``deposit_json``: every record that cannot be accepted, with its raw text."""
     return rejected_part(spark, _decoded_path(spark, data_dir))
 
 

@@ -28,10 +28,12 @@ def color_counts(color_upserts: DataFrame) -> DataFrame:
 
 
 def latest_user_colors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``color_upserts`` changelog read as a table: latest value per user, deletes applied."""
     return latest_user_colors(read_table(spark, data_dir, "color_upserts"))
 
 
 def color_counts_from_upserts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per current value of the ``color_upserts`` table, values that fell to 0 included."""
     return color_counts(read_table(spark, data_dir, "color_upserts"))
 
 

@@ -106,6 +106,7 @@ def invalid_votes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_votes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each voter's current colour in ``color_votes`` and the offset of the vote that set it."""
     return current_votes(read_table(spark, data_dir, "color_votes"))
 
 

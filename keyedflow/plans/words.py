@@ -114,6 +114,7 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word occurrence of ``text_lines`` with its line offset and position."""
     return word_occurrences(read_table(spark, data_dir, "text_lines"))
 
 
@@ -143,10 +144,12 @@ def word_count_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words making up at least 0.1% of all words of ``text_lines``, counts within 0.01% of the total."""
     return frequent_words(read_table(spark, data_dir, "text_lines"))
 
 
 def distinct_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct words of ``text_lines``, for sizing word count state."""
     return distinct_word_estimate(read_table(spark, data_dir, "text_lines"))
 
 

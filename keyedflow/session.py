@@ -57,6 +57,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -72,6 +73,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small marker file, or None when it does not exist."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return None
