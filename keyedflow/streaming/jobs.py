@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from keyedflow.operators.records import observe_records, record_metrics
+from keyedflow.operators.records import distinct_records, observe_records, record_metrics
 from keyedflow.plans.balances import VALUE_FIELDS, balances
 from keyedflow.plans.deposit_json import ACCEPTED_COLUMNS, REJECTED_COLUMNS, decode_json_log
 from keyedflow.plans.votes import valid_votes
@@ -101,7 +101,7 @@ def start_bank_balance(
     with ``metrics_dir`` they are also written there, one JSON file per batch id.
     """
     deposits = read_log_stream(spark, source_dir, DEPOSIT_RECORDS, max_files_per_trigger)
-    records = deposits.dropDuplicates(["log_offset"])
+    records = distinct_records(deposits)
     observed, _ = observe_records(
         records, DEPOSIT_METRICS, record_metrics(amount=F.col("value.amount_deposited"))
     )
