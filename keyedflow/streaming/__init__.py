@@ -1,6 +1,8 @@
 """The jobs as Structured Streaming queries.
 
-Each ``start_*`` function reads a folder of log segments from its earliest file, keeps its
+Each ``start_*`` function reads a log from its earliest record (a folder of Parquet segments, or
+any streaming DataFrame with the columns ``log_offset, ts, key, value``, such as a Kafka topic
+mapped by :func:`keyedflow.sources.decode_kafka_records`), keeps its
 state and progress in a checkpoint folder, and publishes to an update log (changed rows per
 micro-batch, replay-safe) or an append log. Run them with ``available_now=True`` to process what
 has landed and stop, or without it to keep running. Restarting with the same checkpoint resumes

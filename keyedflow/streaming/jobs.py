@@ -46,6 +46,17 @@ REJECTED_SCHEMA = REJECTED_RECORDS
 DEPOSIT_METRICS = "deposit_batch_metrics"
 
 
+def _log_stream(spark: SparkSession, source: str | DataFrame, schema: StructType, max_files: int | None) -> DataFrame:
+    """The input log: a folder of Parquet segments read with its declared schema, or a streaming
+    DataFrame that already has the log columns (for example Kafka records mapped by
+    :func:`keyedflow.sources.decode_kafka_records`)."""
+    if isinstance(source, DataFrame):
+        if not source.isStreaming:
+            raise ValueError("source must be a streaming DataFrame or a folder path")
+        return source.select(*[source[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return read_log_stream(spark, source, schema, max_files)
+
+
 def _start(
     df: DataFrame,
     sink,
@@ -70,7 +81,7 @@ def _publisher(sink_dir: str):
 
 def start_word_count(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -81,13 +92,13 @@ def start_word_count(
     The plan is the batch word count's: on a stream its de-duplication keeps the offsets seen as
     state, so a redelivered line counts once even when its copy arrives in a later micro-batch.
     """
-    lines = read_log_stream(spark, source_dir, TEXT_LINES, max_files_per_trigger)
+    lines = _log_stream(spark, source, TEXT_LINES, max_files_per_trigger)
     return _start(word_counts(lines), _publisher(sink_dir), checkpoint_dir, available_now)
 
 
 def start_bank_balance(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -100,7 +111,7 @@ def start_bank_balance(
     under the name ``deposit_batch_metrics`` (see ``StreamingQueryProgress.observedMetrics``);
     with ``metrics_dir`` they are also written there, one JSON file per batch id.
     """
-    deposits = read_log_stream(spark, source_dir, DEPOSIT_RECORDS, max_files_per_trigger)
+    deposits = _log_stream(spark, source, DEPOSIT_RECORDS, max_files_per_trigger)
     records = distinct_records(deposits)
     observed, _ = observe_records(
         records, DEPOSIT_METRICS, record_metrics(amount=F.col("value.amount_deposited"))
@@ -128,21 +139,21 @@ def _count_from_deltas(keyed: DataFrame) -> DataFrame:
 
 def start_color_counts_from_upserts(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keeps counts of keys per current value of a changelog, applying deletes."""
-    upserts = read_log_stream(spark, source_dir, COLOR_UPSERTS, max_files_per_trigger)
+    upserts = _log_stream(spark, source, COLOR_UPSERTS, max_files_per_trigger)
     keyed = upserts.where(F.col("key").isNotNull()).select("key", F.col("log_offset").alias("seq"), "value")
     return _start(_count_from_deltas(keyed), _publisher(sink_dir), checkpoint_dir, available_now)
 
 
 def start_valid_vote_staging(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     staging_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -151,7 +162,7 @@ def start_valid_vote_staging(
     """First stage of the favourite colour job: validates raw votes and appends the valid ones,
     re-keyed by lower-case user, to a staging log (Parquet file sink, exactly once). Invalid
     votes are dropped here, before any state is touched."""
-    votes = read_log_stream(spark, source_dir, COLOR_VOTES, max_files_per_trigger)
+    votes = _log_stream(spark, source, COLOR_VOTES, max_files_per_trigger)
     valid = valid_votes(votes)
     writer = (
         valid.writeStream.format("parquet")
@@ -183,7 +194,7 @@ def start_favourite_color_counts(
 
 def start_deposit_json_ingest(
     spark: SparkSession,
-    source_dir: str,
+    source: str | DataFrame,
     accepted_dir: str,
     rejects_dir: str,
     checkpoint_dir: str,
@@ -194,7 +205,7 @@ def start_deposit_json_ingest(
     log of rejected records with their raw text. Each record is decoded once (streaming
     de-duplication on the offset); each micro-batch writes both logs under its batch id, so a
     replayed micro-batch replaces its own output."""
-    decoded = decode_json_log(read_log_stream(spark, source_dir, DEPOSIT_JSON, max_files_per_trigger))
+    decoded = decode_json_log(_log_stream(spark, source, DEPOSIT_JSON, max_files_per_trigger))
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

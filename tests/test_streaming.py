@@ -226,3 +226,14 @@ def test_colour_and_word_streams_survive_crash_before_commit(spark):
     run(start_word_count(spark, src, wsink, wckpt, max_files_per_trigger=1))
     got = dict(spark_rows(read_update_log(spark, wsink, ["word"], WORD_COUNT_SCHEMA)))
     assert got == dict(spark_rows(words.word_counts(make_log(spark, F1))))
+
+
+def test_stream_jobs_accept_a_streaming_dataframe(spark):
+    """Any streaming source with the log columns works, e.g. Kafka records once mapped."""
+    from keyedflow.sources.logs import read_log_stream
+
+    source, sink, ckpt = new_path(spark, "src"), new_path(spark, "sink"), new_path(spark, "ckpt")
+    land(spark, F3, source, "color_upserts")
+    stream = read_log_stream(spark, source, SCHEMAS["color_upserts"]).select("value", "key", "ts", "log_offset")
+    run(start_color_counts_from_upserts(spark, stream, sink, ckpt))
+    assert dict(spark_rows(read_update_log(spark, sink, ["color"], COLOR_COUNT_SCHEMA))) == {"RED": 0, "BLUE": 2}
