@@ -56,15 +56,22 @@ def kafka_source_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     }
 
 
+# Bits of log_offset that hold the Kafka offset; the partition number goes above them.
+KAFKA_OFFSET_BITS = 48
+
+
 def decode_kafka_records(df: DataFrame, value: Column | None = None) -> DataFrame:
     """Maps Kafka source rows to ``log_offset, ts, key, value``.
 
-    ``value`` decodes the raw bytes (default: UTF-8 text). A Kafka offset orders records only
-    within one partition, which holds every record of a key as long as producers key by it.
+    ``value`` decodes the raw bytes (default: UTF-8 text). A Kafka offset is unique and ordered
+    only within one partition, so ``log_offset`` puts the partition number above the offset's
+    48 bits: record identity holds across partitions, and log order holds within a partition,
+    which holds every record of a key as long as producers key by it.
     """
     decoded = value if value is not None else F.col("value").cast("string")
+    log_offset = F.shiftleft(F.col("partition").cast("long"), KAFKA_OFFSET_BITS).bitwiseOR(F.col("offset"))
     return df.select(
-        F.col("offset").alias("log_offset"),
+        log_offset.alias("log_offset"),
         F.col("timestamp").alias("ts"),
         F.col("key").cast("string").alias("key"),
         decoded.alias("value"),

@@ -16,11 +16,11 @@ from .conftest import data_dir, spark_rows
 def test_kafka_records_map_to_log_columns(spark):
     ts = dt.datetime(2026, 2, 2, 10, 0, 0)
     raw = spark.createDataFrame(
-        [(b"ana", b"ana,red", "votes", 0, 41, ts), (None, b"ben,blue", "votes", 1, 7, ts)],
+        [(b"ana", b"ana,red", "votes", 0, 41, ts), (None, b"ben,blue", "votes", 1, 41, ts)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
     )
     got = spark_rows(decode_kafka_records(raw), ["log_offset", "key", "value", "log_partition"])
-    assert got == sorted([(41, "ana", "ana,red", 0), (7, None, "ben,blue", 1)], key=repr)
+    assert got == sorted([(41, "ana", "ana,red", 0), ((1 << 48) + 41, None, "ben,blue", 1)], key=repr)
     opts = kafka_source_options("broker:9092", "votes")
     assert opts["startingOffsets"] == "earliest" and opts["kafka.isolation.level"] == "read_committed"
 
