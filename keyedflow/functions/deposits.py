@@ -80,3 +80,20 @@ def decode_deposit_json(value: Column) -> Column:
         F.when(accepted, time_v).alias("deposited_at"),
         F.when(accepted, amount_v).alias("amount_deposited"),
     )
+
+
+def deposit_value_from_json(text: Column) -> Column:
+    """The deposit value struct (``id, customer_name, deposited_at, amount_deposited``) of an
+    accepted JSON text, or null when the text is refused. Suited to mapping a topic of JSON
+    deposits with ``decode_kafka_records(df, value=deposit_value_from_json(...))``; refused
+    records then count as records without a value."""
+    d = decode_deposit_json(text)
+    return F.when(
+        d["accepted"],
+        F.struct(
+            d["id"].alias("id"),
+            d["customer_name"].alias("customer_name"),
+            d["deposited_at"].alias("deposited_at"),
+            d["amount_deposited"].alias("amount_deposited"),
+        ),
+    )

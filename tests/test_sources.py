@@ -73,3 +73,21 @@ def test_compaction_keeps_the_last_value_per_key(spark):
     assert compact_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA) == 2
     publish_batch(spark.createDataFrame([("a", 7)], WORD_COUNT_SCHEMA), 4, path)
     assert spark_rows(read_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA)) == [("a", 7), ("b", 5), ("c", 3)]
+
+
+def test_kafka_json_deposits_feed_the_balance_plan(spark):
+    from keyedflow.functions.deposits import deposit_value_from_json
+    from keyedflow.plans import balances
+
+    ts = dt.datetime(2026, 2, 2, 10, 0, 0)
+    # made-up deposit messages for this test, one of them malformed
+    raw = spark.createDataFrame(
+        [
+            (b"Ana", b'{"id":0,"customerName":"Ana","depositedAtTime":"t1","amountDeposited":5}', 0, 1, ts),
+            (b"Ana", b'{"id":0,"customerName":"Ana","depositedAtTime":"t2","amountDeposited":7}', 0, 2, ts),
+            (b"Ana", b'{"id":', 0, 3, ts),
+        ],
+        "key binary, value binary, partition int, offset long, timestamp timestamp",
+    )
+    deposits = decode_kafka_records(raw, value=deposit_value_from_json(F.col("value").cast("string")))
+    assert spark_rows(balances.balances(balances.counted_deposits(deposits))) == [("Ana", 0, "Ana", "t2", 12)]
