@@ -4,6 +4,7 @@ ingest jobs."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +73,15 @@ def _start(
     return writer.foreachBatch(sink).start()
 
 
-def _publisher(sink_dir: str):
+def _publisher(sink: str | Callable[[DataFrame, int], None]):
+    """A folder becomes a Parquet update log; a function of ``(batch, batch_id)`` is used as is,
+    for example to publish changed rows to a Kafka topic. Rows carry totals, so a publisher that
+    delivers a retried batch twice still leaves the last value per key right."""
+    if callable(sink):
+        return sink
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, batch_id, sink_dir)
+        publish_batch(batch, batch_id, sink)
 
     return publish
 
@@ -82,7 +89,7 @@ def _publisher(sink_dir: str):
 def start_word_count(
     spark: SparkSession,
     source: str | DataFrame,
-    sink_dir: str,
+    sink: str | Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -93,13 +100,13 @@ def start_word_count(
     state, so a redelivered line counts once even when its copy arrives in a later micro-batch.
     """
     lines = _log_stream(spark, source, TEXT_LINES, max_files_per_trigger)
-    return _start(word_counts(lines), _publisher(sink_dir), checkpoint_dir, available_now)
+    return _start(word_counts(lines), _publisher(sink), checkpoint_dir, available_now)
 
 
 def start_bank_balance(
     spark: SparkSession,
     source: str | DataFrame,
-    sink_dir: str,
+    sink: str | Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -121,11 +128,11 @@ def start_bank_balance(
     ).select("log_offset", "key", *[F.col(f"value.{f}").alias(f) for f in VALUE_FIELDS])
     totals = balances(counted)
     if metrics_dir is None:
-        return _start(totals, _publisher(sink_dir), checkpoint_dir, available_now)
+        return _start(totals, _publisher(sink), checkpoint_dir, available_now)
     query_name = f"bank_balance_{uuid.uuid4().hex[:8]}"
     recorder = MetricsRecorder(spark, query_name, DEPOSIT_METRICS, metrics_dir)
     spark.streams.addListener(recorder)
-    return _start(totals, _publisher(sink_dir), checkpoint_dir, available_now, query_name=query_name)
+    return _start(totals, _publisher(sink), checkpoint_dir, available_now, query_name=query_name)
 
 
 def _count_from_deltas(keyed: DataFrame) -> DataFrame:
@@ -140,7 +147,7 @@ def _count_from_deltas(keyed: DataFrame) -> DataFrame:
 def start_color_counts_from_upserts(
     spark: SparkSession,
     source: str | DataFrame,
-    sink_dir: str,
+    sink: str | Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -148,7 +155,7 @@ def start_color_counts_from_upserts(
     """Keeps counts of keys per current value of a changelog, applying deletes."""
     upserts = _log_stream(spark, source, COLOR_UPSERTS, max_files_per_trigger)
     keyed = upserts.where(F.col("key").isNotNull()).select("key", F.col("log_offset").alias("seq"), "value")
-    return _start(_count_from_deltas(keyed), _publisher(sink_dir), checkpoint_dir, available_now)
+    return _start(_count_from_deltas(keyed), _publisher(sink), checkpoint_dir, available_now)
 
 
 def start_valid_vote_staging(
@@ -177,7 +184,7 @@ def start_valid_vote_staging(
 def start_favourite_color_counts(
     spark: SparkSession,
     staging_dir: str,
-    sink_dir: str,
+    sink: str | Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -189,7 +196,7 @@ def start_favourite_color_counts(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     staged = reader.parquet(staging_dir)
     keyed = staged.select(F.col("user").alias("key"), F.col("log_offset").alias("seq"), F.col("color").alias("value"))
-    return _start(_count_from_deltas(keyed), _publisher(sink_dir), checkpoint_dir, available_now)
+    return _start(_count_from_deltas(keyed), _publisher(sink), checkpoint_dir, available_now)
 
 
 def start_deposit_json_ingest(

@@ -237,3 +237,25 @@ def test_stream_jobs_accept_a_streaming_dataframe(spark):
     stream = read_log_stream(spark, source, SCHEMAS["color_upserts"]).select("value", "key", "ts", "log_offset")
     run(start_color_counts_from_upserts(spark, stream, sink, ckpt))
     assert dict(spark_rows(read_update_log(spark, sink, ["color"], COLOR_COUNT_SCHEMA))) == {"RED": 0, "BLUE": 2}
+
+
+def test_stream_publishes_through_a_function(spark):
+    """A publisher function receives each micro-batch of changed rows with its id."""
+    from pyspark.sql import functions as F
+
+    from keyedflow.sources.logs import encode_kafka_count
+
+    source, out, ckpt = new_path(spark, "src"), new_path(spark, "out"), new_path(spark, "ckpt")
+    land(spark, F1[:4], source, "text_lines")
+    land(spark, F1[4:], source, "text_lines")
+
+    def publish(batch, batch_id):
+        records = batch.select(*encode_kafka_count(F.col("word"), F.col("n")), F.lit(batch_id).alias("batch"))
+        records.write.mode("append").parquet(out)
+
+    run(start_word_count(spark, source, publish, ckpt, max_files_per_trigger=1))
+    rows = spark.read.parquet(out).collect()
+    last = {}
+    for r in sorted(rows, key=lambda r: r["batch"]):
+        last[bytes(r["key"]).decode()] = int.from_bytes(bytes(r["value"]), "big", signed=True)
+    assert last == dict(spark_rows(words.word_counts(make_log(spark, F1))))
