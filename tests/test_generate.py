@@ -20,3 +20,13 @@ def test_generated_deposits_feed_the_balance_job(spark):
     got = {r["key"]: r["balance"] for r in balances.balances(balances.counted_deposits(df)).collect()}
     want = {r["key"]: r["s"] for r in df.groupBy("key").agg(F.sum("value.amount_deposited").alias("s")).collect()}
     assert got == want and set(got) == {"Bob", "Marley", "Jenna"}
+
+
+def test_generated_times_are_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        first = generate_deposits(spark, 2).orderBy("log_offset").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r["value"]["deposited_at"] for r in first] == ["2026-02-02T00:00:00.000Z", "2026-02-02T00:00:00.100Z"]
