@@ -34,14 +34,16 @@ def flatten_deposits(deposit_records: DataFrame) -> DataFrame:
     )
 
 
-def counted_deposits(deposit_records: DataFrame) -> DataFrame:
+def counted_deposits(deposit_records: DataFrame, landed: bool = False) -> DataFrame:
     """One row per deposit that counts: ``log_offset, key, id, customer_name, deposited_at,
     amount_deposited``. Skipped records are filtered before the de-duplication (copies are
-    identical), so the shuffle carries only counted deposits."""
+    identical), so the shuffle carries only counted deposits. ``landed=True`` means the log was
+    landed with :func:`keyedflow.sources.land_log` and already holds one row per offset, so the
+    de-duplication shuffle is skipped."""
     rows = deposit_records.where(
         F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("value.amount_deposited").isNotNull()
     ).select("log_offset", "key", *[F.col(f"value.{f}").alias(f) for f in VALUE_FIELDS])
-    return distinct_records(rows)
+    return rows if landed else distinct_records(rows)
 
 
 def balances(deposits: DataFrame) -> DataFrame:

@@ -21,9 +21,10 @@ ACCEPTED_COLUMNS = ["log_offset", "key", *DECODED_FIELDS]
 REJECTED_COLUMNS = ["log_offset", "key", "value"]
 
 
-def export_json(deposit_records: DataFrame) -> DataFrame:
+def export_json(deposit_records: DataFrame, landed: bool = False) -> DataFrame:
     """``log_offset, key, json`` for every record with a value, null keys included."""
-    recs = distinct_records(deposit_records.where(F.col("value").isNotNull()).select("log_offset", "key", "value"))
+    rows = deposit_records.where(F.col("value").isNotNull()).select("log_offset", "key", "value")
+    recs = rows if landed else distinct_records(rows)
     v = F.col("value")
     return recs.select(
         "log_offset",
@@ -32,12 +33,13 @@ def export_json(deposit_records: DataFrame) -> DataFrame:
     )
 
 
-def decode_json_log(deposit_json_log: DataFrame) -> DataFrame:
+def decode_json_log(deposit_json_log: DataFrame, landed: bool = False) -> DataFrame:
     """One row per record: ``log_offset, key, value, accepted`` and the decoded fields.
 
     ``value`` (the raw text) is kept only for rejected records, which is all the quarantine needs.
     """
-    recs = distinct_records(deposit_json_log.select("log_offset", "key", "value"))
+    rows = deposit_json_log.select("log_offset", "key", "value")
+    recs = rows if landed else distinct_records(rows)
     d = decode_deposit_json(F.col("value")).alias("d")
     return recs.select("log_offset", "key", "value", d).select(
         "log_offset",

@@ -45,14 +45,18 @@ def valid_votes(color_votes: DataFrame) -> DataFrame:
     )
 
 
-def valid_vote_log(color_votes: DataFrame) -> DataFrame:
-    """One row per valid vote record: ``log_offset, user, color``."""
-    return distinct_records(valid_votes(color_votes))
+def valid_vote_log(color_votes: DataFrame, landed: bool = False) -> DataFrame:
+    """One row per valid vote record: ``log_offset, user, color``. ``landed=True`` means the log
+    was landed with :func:`keyedflow.sources.land_log` and already holds one row per offset, so
+    the de-duplication shuffle is skipped."""
+    votes = valid_votes(color_votes)
+    return votes if landed else distinct_records(votes)
 
 
-def invalid_vote_log(color_votes: DataFrame) -> DataFrame:
+def invalid_vote_log(color_votes: DataFrame, landed: bool = False) -> DataFrame:
     """One row per invalid vote record, with its raw text: ``log_offset, value``."""
-    return distinct_records(color_votes.where(~is_valid_vote(F.col("value"))).select("log_offset", "value"))
+    rows = color_votes.where(~is_valid_vote(F.col("value"))).select("log_offset", "value")
+    return rows if landed else distinct_records(rows)
 
 
 def current_votes(color_votes: DataFrame) -> DataFrame:

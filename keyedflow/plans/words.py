@@ -26,32 +26,36 @@ FREQUENT_SUPPORT = 0.001
 FREQUENT_ERROR = 0.0001
 
 
-def line_records(text_lines: DataFrame) -> DataFrame:
+def line_records(text_lines: DataFrame, landed: bool = False) -> DataFrame:
     """One row per line record with a non-null text: ``log_offset, value``.
 
     The null filter runs before the de-duplication; copies are identical, so it drops all copies
-    of a null line together, and Parquet skips null values at the scan.
+    of a null line together, and Parquet skips null values at the scan. ``landed=True`` means the
+    log was landed with :func:`keyedflow.sources.land_log` and already holds one row per offset,
+    so the de-duplication shuffle is skipped.
     """
-    return distinct_records(text_lines.select("log_offset", "value").where(F.col("value").isNotNull()))
+    rows = text_lines.select("log_offset", "value").where(F.col("value").isNotNull())
+    return rows if landed else distinct_records(rows)
 
 
-def word_occurrences(text_lines: DataFrame) -> DataFrame:
+def word_occurrences(text_lines: DataFrame, landed: bool = False) -> DataFrame:
     """One row per word occurrence: ``log_offset, pos, word``."""
-    return line_records(text_lines).select(
+    return line_records(text_lines, landed).select(
         "log_offset", F.posexplode(line_words(F.col("value"))).alias("pos", "word")
     )
 
 
-def word_counts(text_lines: DataFrame) -> DataFrame:
+def word_counts(text_lines: DataFrame, landed: bool = False) -> DataFrame:
     """``word, n``: occurrences of each word over all line records."""
-    words = line_records(text_lines).select(F.explode(line_words(F.col("value"))).alias("word"))
+    words = line_records(text_lines, landed).select(F.explode(line_words(F.col("value"))).alias("word"))
     return count_by_key(words, "word")
 
 
-def words_per_line(text_lines: DataFrame) -> DataFrame:
+def words_per_line(text_lines: DataFrame, landed: bool = False) -> DataFrame:
     """``log_offset, word, c``: occurrences of each word in each line record. The lines are
     already spread by offset after the de-duplication, so this needs no further shuffle."""
-    lines = records_by_offset(text_lines.select("log_offset", "value").where(F.col("value").isNotNull()))
+    rows = text_lines.select("log_offset", "value").where(F.col("value").isNotNull())
+    lines = rows if landed else records_by_offset(rows)
     return (
         lines.select("log_offset", F.explode(line_words(F.col("value"))).alias("word"))
         .groupBy("log_offset", "word")
@@ -66,9 +70,11 @@ def word_count_history(per_line: DataFrame, splits: list[float]) -> DataFrame:
     return running_sum(per_line, ["word"], "log_offset", "c", "n", splits).select("word", "log_offset", "n")
 
 
-def frequent_words(text_lines: DataFrame, support: float = FREQUENT_SUPPORT, error: float = FREQUENT_ERROR) -> DataFrame:
+def frequent_words(
+    text_lines: DataFrame, support: float = FREQUENT_SUPPORT, error: float = FREQUENT_ERROR, landed: bool = False
+) -> DataFrame:
     """``word, n_est``: words making up at least ``support`` of all words, counts within ``error``."""
-    words = line_records(text_lines).select(F.explode(line_words(F.col("value"))).alias("word"))
+    words = line_records(text_lines, landed).select(F.explode(line_words(F.col("value"))).alias("word"))
     return frequent_items(words, "word", support, error, out_item="word", out_count="n_est")
 
 

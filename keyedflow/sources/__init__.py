@@ -15,7 +15,7 @@ from keyedflow.sources.schemas import (
     DEPOSIT_RECORDS,
     TEXT_LINES,
 )
-from keyedflow.sources.tables import append_new_records, write_table
+from keyedflow.sources.tables import append_new_records, land_log, write_table
 from keyedflow.sources.update_log import compact_update_log, publish_batch, read_update_log
 
 __all__ = [
@@ -29,6 +29,7 @@ __all__ = [
     "decode_kafka_records",
     "generate_deposits",
     "kafka_source_options",
+    "land_log",
     "publish_batch",
     "read_log",
     "read_log_stream",

@@ -18,6 +18,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def land_log(spark: SparkSession, raw_log: DataFrame, path: str) -> DataFrame:
+    """Lands a raw log dump at ``path`` as an append-only log with one row per offset.
+
+    Landing pays the de-duplication shuffle once; jobs reading the landed log pass
+    ``landed=True`` and skip it. Loading the same dump again, or retrying a failed load, adds
+    nothing twice. Returns the whole landed log.
+    """
+    return append_new_records(spark, raw_log, path)
+
+
 def append_new_records(
     spark: SparkSession,
     records: DataFrame,
