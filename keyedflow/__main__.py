@@ -20,6 +20,7 @@ JOBS = {
     "line_tokens": words.line_tokens_job,
     "word_count_history": words.word_count_history_job,
     "word_count_incremental": words.word_count_incremental_job,
+    "landed_word_count": words.landed_word_count_job,
     "frequent_words": words.frequent_words_job,
     "distinct_words": words.distinct_words_job,
     "valid_votes": votes.valid_votes_log_job,

@@ -19,7 +19,7 @@ from keyedflow.operators.tables import count_by_key
 from keyedflow.session import new_path
 from keyedflow.sources.logs import read_table
 from keyedflow.sources.schemas import WORD_COUNTS
-from keyedflow.sources.tables import write_table
+from keyedflow.sources.tables import land_log, write_table
 from keyedflow.sources.versioned import commit_version, read_versioned
 
 FREQUENT_SUPPORT = 0.001
@@ -119,6 +119,14 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(counts, new_path(spark, "word_count"))
 
 
+def landed_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands ``text_lines`` once as a log with one row per offset (one range shuffle that removes
+    redelivered copies), then counts words on the landed log without a de-duplication of its
+    own. Later jobs over the same landed log skip that shuffle too."""
+    log = land_log(spark, read_table(spark, data_dir, "text_lines"), new_path(spark, "text_lines_landed"))
+    return word_counts(log, landed=True)
+
+
 def line_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence of ``text_lines`` with its line offset and position."""
     return word_occurrences(read_table(spark, data_dir, "text_lines"))
