@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import line_words
-from keyedflow.operators.records import distinct_records, records_by_offset
+from keyedflow.operators.records import distinct_records, flat_map_words, records_by_offset
 from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, offset_splits, running_sum
 from keyedflow.operators.sketches import approx_distinct, frequent_items
 from keyedflow.operators.tables import count_by_key
@@ -40,9 +40,8 @@ def line_records(text_lines: DataFrame, landed: bool = False) -> DataFrame:
 
 def word_occurrences(text_lines: DataFrame, landed: bool = False) -> DataFrame:
     """One row per word occurrence: ``log_offset, pos, word``."""
-    return line_records(text_lines, landed).select(
-        "log_offset", F.posexplode(line_words(F.col("value"))).alias("pos", "word")
-    )
+    lines = line_records(text_lines, landed)
+    return flat_map_words(lines, line_words(F.col("value"))).select("log_offset", "pos", "word")
 
 
 def word_counts(text_lines: DataFrame, landed: bool = False) -> DataFrame:
