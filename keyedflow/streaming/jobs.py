@@ -93,14 +93,17 @@ def start_word_count(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    landed: bool = False,
 ) -> StreamingQuery:
     """Keeps word counts current; publishes changed ``word, n`` rows per micro-batch.
 
     The plan is the batch word count's: on a stream its de-duplication keeps the offsets seen as
     state, so a redelivered line counts once even when its copy arrives in a later micro-batch.
+    ``landed=True`` reads a folder written by :func:`keyedflow.sources.land_log`, which holds each
+    offset once across loads, and drops that state.
     """
     lines = _log_stream(spark, source, TEXT_LINES, max_files_per_trigger)
-    return _start(word_counts(lines), _publisher(sink), checkpoint_dir, available_now)
+    return _start(word_counts(lines, landed), _publisher(sink), checkpoint_dir, available_now)
 
 
 def start_bank_balance(
@@ -111,15 +114,17 @@ def start_bank_balance(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     metrics_dir: str | None = None,
+    landed: bool = False,
 ) -> StreamingQuery:
     """Keeps balances current; publishes changed balance rows (totals) per micro-batch.
 
     Per micro-batch the query observes the number of records, of null keys and the amount sum
     under the name ``deposit_batch_metrics`` (see ``StreamingQueryProgress.observedMetrics``);
-    with ``metrics_dir`` they are also written there, one JSON file per batch id.
+    with ``metrics_dir`` they are also written there, one JSON file per batch id. ``landed=True``
+    reads a landed log and keeps no de-duplication state.
     """
     deposits = _log_stream(spark, source, DEPOSIT_RECORDS, max_files_per_trigger)
-    records = distinct_records(deposits)
+    records = deposits if landed else distinct_records(deposits)
     observed, _ = observe_records(
         records, DEPOSIT_METRICS, record_metrics(amount=F.col("value.amount_deposited"))
     )
@@ -207,12 +212,14 @@ def start_deposit_json_ingest(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    landed: bool = False,
 ) -> StreamingQuery:
     """Decodes JSON deposits as they arrive into an append log of typed deposits and an append
     log of rejected records with their raw text. Each record is decoded once (streaming
-    de-duplication on the offset); each micro-batch writes both logs under its batch id, so a
-    replayed micro-batch replaces its own output."""
-    decoded = decode_json_log(_log_stream(spark, source, DEPOSIT_JSON, max_files_per_trigger))
+    de-duplication on the offset, or none for a landed log with ``landed=True``); each
+    micro-batch writes both logs under its batch id, so a replayed micro-batch replaces its own
+    output."""
+    decoded = decode_json_log(_log_stream(spark, source, DEPOSIT_JSON, max_files_per_trigger), landed)
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -259,3 +259,18 @@ def test_stream_publishes_through_a_function(spark):
     for r in sorted(rows, key=lambda r: r["batch"]):
         last[bytes(r["key"]).decode()] = int.from_bytes(bytes(r["value"]), "big", signed=True)
     assert last == dict(spark_rows(words.word_counts(make_log(spark, F1))))
+
+
+def test_streams_over_a_landed_log_keep_no_deduplication_state(spark):
+    from keyedflow.sources.tables import land_log
+
+    raw = make_log(spark, F4, DEPOSIT)
+    landed = new_path(spark, "landed")
+    land_log(spark, raw.where("log_offset <= 3"), landed)
+    land_log(spark, raw, landed)
+    land_log(spark, raw, landed)
+    sink, ckpt = new_path(spark, "sink"), new_path(spark, "ckpt")
+    q = run(start_bank_balance(spark, landed, sink, ckpt, max_files_per_trigger=1, landed=True))
+    assert max(len(p["stateOperators"]) for p in q.recentProgress) == 1
+    got = spark_rows(read_update_log(spark, sink, ["key"], BALANCE_SCHEMA))
+    assert got == spark_rows(balances.balances(balances.counted_deposits(raw)))
