@@ -70,8 +70,9 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, w
     entries = F.array(F.struct(F.lit(0).alias("size"), F.lit(0).alias("at"), F.lit(0).cast("long").alias("gram_hash")))
     entries = F.concat(entries, *(_windows(F.lit(size)) for size in sizes))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normalized_words(F.col("text")).alias("w"))
-    # the entries are a column first: a generator over a plain column hands on the words without copying them
-    looked_up = rows.withColumn("entries", entries).select("doc_id", "text_hash", "w", F.inline("entries")).join(
+    # The entries are a column first, so that the generator hands on the words without copying them. They are
+    # never empty; the outer form keeps Spark from filtering empty ones, for which it would build them again.
+    looked_up = rows.withColumn("entries", entries).select("doc_id", "text_hash", "w", F.inline_outer("entries")).join(
         known(grams.withColumn("gram_hash", F.xxhash64("gram")).unionByName(no_gram)), "gram_hash"
     )
     leads = F.col("size") == 0

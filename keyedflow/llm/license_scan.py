@@ -61,6 +61,10 @@ def notice_licences(notices: DataFrame, templates: DataFrame, least: float = LEA
     return best.select("notice", "best.licence", (-F.col("best.minus")).alias("likeness"))
 
 
+def _is_licence_file() -> Column:
+    return F.coalesce(F.regexp_extract("path", r"([^/]*)$", 1).rlike(_LICENCE_FILE), F.lit(False))
+
+
 def scan_licences(spark: SparkSession, files: DataFrame, templates: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
     """``path, licence, likeness, found_in`` for every row of ``files`` (path, text).
 
@@ -69,19 +73,19 @@ def scan_licences(spark: SparkSession, files: DataFrame, templates: DataFrame, l
     a licence file is one as a whole, and its lines as well. A null path is in no folder, so only its own
     notices count. Rows with the same path share what is found in any of them.
     """
-    name, folder = F.regexp_extract("path", r"([^/]*)$", 1), F.regexp_replace("path", r"/?[^/]*$", "")
-    placed = files.select("path", "text", folder.alias("folder"), F.coalesce(name.rlike(_LICENCE_FILE), F.lit(False)).alias("is_licence"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_NOTICE))
-    named = placed.filter(F.col("text").rlike(_NOTICE)).select(
-        "path", "folder", "is_licence", F.explode(F.when(F.col("is_licence"), F.array_append(lines, F.col("text"))).otherwise(lines)).alias("notice")
-    )
+    notices = F.explode(F.when(_is_licence_file(), F.array_append(lines, F.col("text"))).otherwise(lines))
     # notices and paths are used several times below; their tables are small next to the texts
-    path = new_path(spark, "licence-notices")
-    named.write.parquet(f"{path}/notices")
-    placed.select("path", "folder").write.parquet(f"{path}/paths")
-    notices, placed = spark.read.parquet(f"{path}/notices"), spark.read.parquet(f"{path}/paths")
-    notices.join(notice_licences(notices, templates, least), "notice").drop("notice").write.parquet(f"{path}/found")
-    found = spark.read.parquet(f"{path}/found")
+    stored = new_path(spark, "licence-notices")
+    files.select("path", notices.alias("notice")).write.parquet(f"{stored}/notices")
+    files.select("path").write.parquet(f"{stored}/paths")
+    folder = F.regexp_replace("path", r"/?[^/]*$", "").alias("folder")
+    named = spark.read.parquet(f"{stored}/notices")
+    named.join(notice_licences(named, templates, least), "notice").select(
+        "path", folder, _is_licence_file().alias("is_licence"), "licence", "likeness"
+    ).write.parquet(f"{stored}/found")
+    found = spark.read.parquet(f"{stored}/found")
+    placed = spark.read.parquet(f"{stored}/paths").select("path", folder)
     strongest = F.min(F.struct((-F.col("likeness")).alias("minus"), "licence")).alias("best")
     own = found.groupBy(F.col("path").alias("own_path")).agg(strongest).select("own_path", F.col("best").alias("own"))
     folders = found.filter("is_licence").groupBy(F.col("folder").alias("above")).agg(strongest)
@@ -95,7 +99,7 @@ def scan_licences(spark: SparkSession, files: DataFrame, templates: DataFrame, l
     nearest = ancestors.select("folder", "step.*").join(folders, "above").groupBy(F.col("folder").alias("below")).agg(
         F.max(F.struct("depth", "above", "best")).alias("nearest")
     )
-    joined = placed.select("path", "folder").join(own, F.col("path").eqNullSafe(F.col("own_path")), "left").join(nearest, F.col("folder") == F.col("below"), "left")
+    joined = placed.join(own, F.col("path").eqNullSafe(F.col("own_path")), "left").join(nearest, F.col("folder") == F.col("below"), "left")
     return joined.select(
         "path",
         F.coalesce("own.licence", "nearest.best.licence").alias("licence"),
