@@ -155,7 +155,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     """
     sample = labelled_sample(docs, labels, "quality", max_rows)
     rows = sample.select(statistics_column(F.col("text")).alias("x"), "label").toPandas()
-    x = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), -1)
+    x = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), len(document_statistics("")))
     return train_trees(x, rows["label"].to_numpy(dtype=float))
 
 
