@@ -21,6 +21,15 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _VARIANT_SCHEMA = ", ".join(f"{m} VARIANT" for m in JSON_MEMBERS)
 
 
+# Only JSON as the standard has it.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A number given as name or time. It is put in quotes before parsing, which keeps its text as written.
+_NUMBER_AS_TEXT = (
+    r'("(?:customerName|depositedAtTime)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+)
+
+
 def deposit_json(id_: Column, customer_name: Column, deposited_at: Column, amount: Column) -> Column:
     """One compact JSON object per row, nulls written as ``null``.
 
@@ -59,10 +68,11 @@ def decode_deposit_json(value: Column) -> Column:
     after the first complete object ignored) holding all four members, with case-sensitive names;
     a member given twice takes its last value and other members are ignored. ``id`` and
     ``amountDeposited`` must be integers in the 32-bit range; ``customerName`` and
-    ``depositedAtTime`` may be a string, null, a number or a boolean. Anything else, including a
+    ``depositedAtTime`` may be a string, null, a number (read as its text) or a boolean. Anything else, including a
     null or malformed text, is refused. Fields of a refused text are null.
     """
-    parsed = F.from_json(value, _VARIANT_SCHEMA)
+    quoted = F.regexp_replace(value, _NUMBER_AS_TEXT, r'$1"$2"')
+    parsed = F.from_json(quoted, _VARIANT_SCHEMA, _STRICT)
     # A member that is absent, or a text that is not a JSON object, parses to SQL NULL; a member
     # given as JSON null parses to a variant null. One parse therefore tells them apart.
     has_all = F.lit(True)

@@ -11,7 +11,7 @@ from keyedflow.operators.records import (
     records_by_offset,
     select_key,
 )
-from keyedflow.operators.running import offset_splits, previous_value, running_sum
+from keyedflow.operators.running import one_per_offset, previous_value, running_sum, store_buckets
 from keyedflow.operators.sketches import approx_distinct, frequent_items
 from keyedflow.operators.tables import (
     count_by_key,
@@ -22,7 +22,7 @@ from keyedflow.operators.tables import (
 
 __all__ = [
     "approx_distinct",
-    "offset_splits",
+    "one_per_offset",
     "count_by_key",
     "count_current_values",
     "distinct_records",
@@ -37,6 +37,7 @@ __all__ = [
     "record_metrics",
     "records_by_offset",
     "running_sum",
+    "store_buckets",
     "select_key",
     "sum_with_latest",
 ]

@@ -2,123 +2,75 @@
 
 A plain running window ``partitionBy(key).orderBy(offset)`` sends every row of a key to one
 task. With three colours, or a customer holding a third of all deposits, that is one task for a
-third of the data. These operators cut the log into offset buckets and work in two levels:
+third of the data. These operators work on a log cut into offset ranges, the buckets, in two levels:
 
-1. within each (key, bucket), an ordinary window over at most about one bucket of rows;
+1. within each (key, bucket), an ordinary window over at most one bucket of rows;
 2. across buckets, a window over one small row per (key, bucket) that carries what came before.
 
-Buckets hold equal numbers of rows: their split points are approximate quantiles of the log's
-offsets, so a dense stretch of offsets (a burst, or records after a gap) is cut as finely as a
-sparse one, and a (key, bucket) never holds much more than ``rows_per_bucket`` rows.
-
-Both levels read the input, and they prune it differently, so Spark cannot share one shuffle
-between them: with split points, pass a written table (see
-:func:`keyedflow.sources.tables.write_table`) rather than an expensive plan, or the plan runs
-twice. Without split points (a log of at most one bucket) a plain window is used and the input
-is read once.
+The range shuffle that removes redelivered copies also cuts the buckets: its partitions hold about
+the same number of rows each, in offset order, and :func:`store_buckets` keeps their numbers.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 1 << 20
+from keyedflow.sources.tables import write_table
+
+# Column with the number of a row's bucket.
+BUCKET = "_bucket"
+
 
-_B = "_bucket"
+def one_per_offset(log: DataFrame, order_col: str = "log_offset", buckets: int | None = None) -> DataFrame:
+    """One row per offset, in partitions that are ranges of the offset."""
+    ranged = log.repartitionByRange(order_col) if buckets is None else log.repartitionByRange(buckets, order_col)
+    return ranged.dropDuplicates([order_col])
 
 
-def offset_splits(log: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> list[float]:
-    """Split points that cut ``log`` into buckets of about ``rows_per_bucket`` rows by offset.
+def store_buckets(rows: DataFrame, path: str) -> DataFrame:
+    """Writes rows that are partitioned by offset range, and returns them with their ``BUCKET``.
 
-    Runs a count and an approximate-quantile pass over the offset column only; the driver
-    receives one number per bucket. An empty list means a single bucket.
+    Both levels of a history read the rows, which must not move between buckets meanwhile.
     """
-    offsets = log.select(order_col).where(F.col(order_col).isNotNull())
-    n = offsets.count()
-    n_buckets = math.ceil(n / rows_per_bucket) if n else 0
-    if n_buckets <= 1:
-        return []
-    probabilities = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = offsets.approxQuantile(order_col, probabilities, 1.0 / (4 * n_buckets))
-    return sorted({float(c) for c in cuts})
-
-
-def _with_bucket(df: DataFrame, order_col: str, splits: list[float]) -> DataFrame:
-    """Adds the bucket number, found by binary search over the split points inside the JVM."""
-    if not splits:
-        return df.withColumn(_B, F.lit(0))
-    bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_order_value", outputCol=_B)
-    with_value = df.withColumn("_order_value", F.col(order_col).cast("double"))
-    return bucketizer.transform(with_value).withColumn(_B, F.col(_B).cast("int")).drop("_order_value")
-
-
-def running_sum(
-    df: DataFrame,
-    key_cols: list[str],
-    order_col: str,
-    value_col: str,
-    out_col: str,
-    splits: list[float],
-) -> DataFrame:
-    """Adds ``out_col``: the sum of ``value_col`` over rows of the same key whose order value is
-    less than or equal to this row's. ``splits`` come from :func:`offset_splits`. Keys must not
-    be null.
+    return write_table(rows.withColumn(BUCKET, F.spark_partition_id()), path)
+
 
-    Without split points the whole log is one bucket, so no key has more than about
-    ``rows_per_bucket`` rows and a plain window over the key is used.
+def running_sum(df: DataFrame, key_cols: list[str], order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Adds ``out_col``: the sum of ``value_col`` over rows of the same key whose order value is
+    less than or equal to this row's. ``df`` comes from :func:`store_buckets`. Keys must not be null.
     """
-    if not splits:
-        whole = Window.partitionBy(*key_cols).orderBy(order_col).rangeBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return df.withColumn(out_col, F.sum(value_col).over(whole).cast("long"))
-    rows = _with_bucket(df, order_col, splits)
-    per_bucket = rows.groupBy(*key_cols, _B).agg(F.sum(value_col).alias("_bucket_total"))
-    earlier = Window.partitionBy(*key_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = df.groupBy(*key_cols, BUCKET).agg(F.sum(value_col).alias("_bucket_total"))
+    earlier = Window.partitionBy(*key_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
-        *key_cols, _B, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_carried")
+        *key_cols, BUCKET, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_carried")
     )
-    inside = Window.partitionBy(*key_cols, _B).orderBy(order_col).rangeBetween(
+    inside = Window.partitionBy(*key_cols, BUCKET).orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    within = rows.withColumn("_within", F.sum(value_col).over(inside))
+    within = df.withColumn("_within", F.sum(value_col).over(inside))
     return (
-        within.join(carried, [*key_cols, _B])
+        within.join(carried, [*key_cols, BUCKET])
         .withColumn(out_col, (F.col("_within") + F.col("_carried")).cast("long"))
-        .drop(_B, "_within", "_carried")
+        .drop(BUCKET, "_within", "_carried")
     )
 
 
-def previous_value(
-    df: DataFrame,
-    key_cols: list[str],
-    order_col: str,
-    value_col: str,
-    out_col: str,
-    splits: list[float],
-) -> DataFrame:
+def previous_value(df: DataFrame, key_cols: list[str], order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Adds ``out_col``: ``value_col`` of the same key's previous row in order, or null for the
-    first. Rows that tie on the order column must be identical copies. ``splits`` come from
-    :func:`offset_splits`; without them a plain window over the key is used. Keys must not be
-    null."""
-    if not splits:
-        return df.withColumn(out_col, F.lag(value_col).over(Window.partitionBy(*key_cols).orderBy(order_col)))
-    rows = _with_bucket(df, order_col, splits)
-    last_in_bucket = rows.groupBy(*key_cols, _B).agg(F.max_by(value_col, order_col).alias("_last"))
-    earlier = Window.partitionBy(*key_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    first. ``df`` comes from :func:`store_buckets`, and the result keeps its buckets. Rows that tie on
+    the order column must be identical copies. Keys must not be null."""
+    last_in_bucket = df.groupBy(*key_cols, BUCKET).agg(F.max_by(value_col, order_col).alias("_last"))
+    earlier = Window.partitionBy(*key_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = last_in_bucket.select(
-        *key_cols, _B, F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
+        *key_cols, BUCKET, F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
     )
-    inside = Window.partitionBy(*key_cols, _B).orderBy(order_col)
-    within = rows.withColumn("_lag", F.lag(value_col).over(inside))
+    inside = Window.partitionBy(*key_cols, BUCKET).orderBy(order_col)
+    within = df.withColumn("_lag", F.lag(value_col).over(inside))
     first_in_bucket = F.row_number().over(inside) == 1
     return (
         within.withColumn("_first", first_in_bucket)
-        .join(carried, [*key_cols, _B])
+        .join(carried, [*key_cols, BUCKET])
         .withColumn(out_col, F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_lag")))
-        .drop(_B, "_lag", "_carried", "_first")
+        .drop("_lag", "_carried", "_first")
     )

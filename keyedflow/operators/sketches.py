@@ -93,7 +93,7 @@ def approx_distinct(df: DataFrame, item_col: str, lg_k: int = 16, out_col: str =
 
     Uses Spark's DataSketches HLL aggregate: each partition builds a sketch of ``2**lg_k``
     buckets, sketches merge without a shuffle of the values, and copies of a value never raise
-    the estimate. With ``lg_k = 16`` the relative standard error is about 1.04 / 2**8 = 0.4%,
+    the estimate. Values are sketched by their hash, since the sketch itself skips empty text. With ``lg_k = 16`` the relative standard error is about 1.04 / 2**8 = 0.4%,
     so an estimate within 2% of the true count is a five-sigma event away from failing.
     """
-    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(item_col, lg_k)).cast("double").alias(out_col))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(item_col), lg_k)).cast("double").alias(out_col))

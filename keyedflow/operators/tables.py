@@ -6,7 +6,7 @@ that holds a third of all records costs one partial row per input partition, not
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,16 +40,19 @@ def count_by_key(df: DataFrame, key_col: str, count_col: str = "n") -> DataFrame
     return df.groupBy(key_col).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def count_current_values(current: DataFrame, seen: DataFrame, value_col: str, out_col: str, count_col: str = "n") -> DataFrame:
-    """Counts keys per current value, keeping every value ever seen with a count of 0.
+def count_current_values(
+    df: DataFrame, key_col: str, value_col: str, order_col: str, out_col: str, count_col: str = "n"
+) -> DataFrame:
+    """Counts keys per current value, keeping every value ever held with a count of 0.
 
-    ``current`` holds one row per key with its current value; ``seen`` holds any rows whose
-    ``value_col`` lists the values that must appear. Both are turned into (value, 0 or 1) and
-    summed, so no join is needed and the zeros are reduced before the shuffle.
+    A key's current value is that of its greatest ``order_col``; a null there means that the key holds
+    none. Rows are first reduced to one per key and value, so the input is read once and a key costs
+    as many rows as it has had values.
     """
-    ones = current.select(F.col(value_col).alias(out_col), F.lit(1).alias("_one"))
-    zeros = seen.where(F.col(value_col).isNotNull()).select(F.col(value_col).alias(out_col), F.lit(0).alias("_one"))
-    return ones.unionByName(zeros).groupBy(out_col).agg(F.sum("_one").cast("long").alias(count_col))
+    held = df.groupBy(key_col, F.col(value_col).alias(out_col)).agg(F.max(order_col).alias("_last"))
+    newest = F.max("_last").over(Window.partitionBy(key_col))
+    marked = held.withColumn("_current", F.col("_last") == newest).where(F.col(out_col).isNotNull())
+    return marked.groupBy(out_col).agg(F.count_if("_current").alias(count_col))
 
 
 def sum_with_latest(

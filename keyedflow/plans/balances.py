@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators.records import distinct_records
-from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, offset_splits, running_sum
+from keyedflow.operators.running import one_per_offset, running_sum, store_buckets
 from keyedflow.operators.tables import sum_with_latest
 from keyedflow.session import new_path
 from keyedflow.sources.logs import read_table
@@ -51,9 +51,9 @@ def balances(deposits: DataFrame) -> DataFrame:
     return sum_with_latest(deposits, "key", "log_offset", F.col("amount_deposited"), CARRIED)
 
 
-def balance_history(deposits: DataFrame, splits: list[float]) -> DataFrame:
+def balance_history(deposits: DataFrame) -> DataFrame:
     """Each counted deposit with the key's balance right after it, in log order."""
-    return running_sum(deposits, ["key"], "log_offset", "amount_deposited", "balance", splits).select(
+    return running_sum(deposits, ["key"], "log_offset", "amount_deposited", "balance").select(
         "log_offset", "key", *CARRIED, "balance"
     )
 
@@ -71,7 +71,7 @@ def log_metrics(deposit_records: DataFrame) -> DataFrame:
         F.first("value.amount_deposited").alias("amount"),
     )
     return per_record.agg(
-        F.sum("copies").cast("long").alias("n_rows"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("n_rows"),
         F.count(F.lit(1)).cast("long").alias("n_records"),
         F.count_if("no_key").cast("long").alias("n_null_key"),
         F.count_if("no_value").cast("long").alias("n_null_value"),
@@ -118,15 +118,12 @@ def bank_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(result, new_path(spark, "bank_balance"))
 
 
-def balance_history_job(spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Balance history. When the log spans several buckets the counted deposits are written once,
-    so that both levels of the running sum read them without repeating the de-duplication."""
-    log = read_table(spark, data_dir, "deposit_records")
-    splits = offset_splits(log, "log_offset", rows_per_bucket)
-    deposits = counted_deposits(log)
-    if splits:
-        deposits = write_table(deposits, new_path(spark, "counted_deposits"))
-    return balance_history(deposits, splits)
+def balance_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance history. The shuffle that removes copies cuts the buckets; the counted deposits are
+    written once and read by both levels of the running sum."""
+    log = one_per_offset(read_table(spark, data_dir, "deposit_records"))
+    deposits = store_buckets(counted_deposits(log, landed=True), new_path(spark, "counted_deposits"))
+    return balance_history(deposits)
 
 
 def deposit_log_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,8 @@ def latest_user_colors(color_upserts: DataFrame) -> DataFrame:
 
 def color_counts(color_upserts: DataFrame) -> DataFrame:
     """``color, n``: keys currently holding each value ever set by a keyed record, 0 included."""
-    current = latest_user_colors(color_upserts)
-    seen = color_upserts.where(F.col("key").isNotNull()).select(F.col("value").alias("color"))
-    return count_current_values(current, seen, "color", "color")
+    keyed = color_upserts.where(F.col("key").isNotNull())
+    return count_current_values(keyed, "key", "value", "log_offset", "color")
 
 
 def latest_user_colors_job(spark: SparkSession, data_dir: str) -> DataFrame:

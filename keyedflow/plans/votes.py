@@ -19,7 +19,7 @@ from keyedflow.operators.records import (
     map_values,
     select_key,
 )
-from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, offset_splits, previous_value, running_sum
+from keyedflow.operators.running import BUCKET, one_per_offset, previous_value, running_sum, store_buckets
 from keyedflow.operators.tables import count_current_values, latest_per_key
 from keyedflow.session import new_path
 from keyedflow.sources.logs import read_table
@@ -66,18 +66,17 @@ def current_votes(color_votes: DataFrame) -> DataFrame:
 
 def favourite_color_counts(color_votes: DataFrame) -> DataFrame:
     """``color, n``: users whose current colour it is, for every colour of some valid vote."""
-    votes = valid_votes(color_votes)
-    current = latest_per_key(votes, "user", "log_offset", ["color"])
-    return count_current_values(current, votes, "color", "color")
+    return count_current_values(valid_votes(color_votes), "user", "color", "log_offset", "color")
 
 
-def color_changes(votes: DataFrame, splits: list[float]) -> DataFrame:
+def color_changes(votes: DataFrame) -> DataFrame:
     """``log_offset, color, delta`` from valid votes: +1 for the colour a changing vote sets and
     -1 for the colour its user left. The previous colour per user comes from the two-level
     operator, so a heavy voter does not end up in a single task."""
-    with_prev = previous_value(votes, ["user"], "log_offset", "color", "prev", splits)
+    with_prev = previous_value(votes, ["user"], "log_offset", "color", "prev")
     changes = with_prev.where(F.col("prev").isNull() | (F.col("prev") != F.col("color")))
     return changes.select(
+        BUCKET,
         "log_offset",
         F.explode(
             F.array(
@@ -85,14 +84,14 @@ def color_changes(votes: DataFrame, splits: list[float]) -> DataFrame:
                 F.struct(F.col("prev").alias("color"), F.lit(-1).alias("delta")),
             )
         ).alias("d"),
-    ).select("log_offset", "d.color", "d.delta").where(F.col("color").isNotNull())
+    ).select(BUCKET, "log_offset", "d.color", "d.delta").where(F.col("color").isNotNull())
 
 
-def color_count_history(deltas: DataFrame, splits: list[float]) -> DataFrame:
+def color_count_history(deltas: DataFrame) -> DataFrame:
     """``log_offset, color, n``: after each vote that changes its user's colour, the new counts
     of the colour gained and, when the user had one, the colour left. Runs the two-level
     running sum over :func:`color_changes`, so a popular colour is not one task either."""
-    return running_sum(deltas, ["color"], "log_offset", "delta", "n", splits).select("log_offset", "color", "n")
+    return running_sum(deltas, ["color"], "log_offset", "delta", "n").select("log_offset", "color", "n")
 
 
 # ---- jobs ---------------------------------------------------------------------------------
@@ -120,19 +119,12 @@ def favourite_color_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(counts, new_path(spark, "favourite_color_count"))
 
 
-def color_count_history_job(spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Colour count history. When the log spans several buckets, the valid votes and then the
-    colour changes are written once each, so that both levels of each two-level operator read a
-    table instead of repeating the plan."""
-    log = read_table(spark, data_dir, "color_votes")
-    splits = offset_splits(log, "log_offset", rows_per_bucket)
-    votes = valid_votes(log)
-    if splits:
-        votes = write_table(votes, new_path(spark, "valid_vote_rows"))
-    deltas = color_changes(votes, splits)
-    if splits:
-        deltas = write_table(deltas, new_path(spark, "color_changes"))
-    return color_count_history(deltas, splits)
+def color_count_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colour count history. The valid votes and then the colour changes are written once each, so
+    that both levels of each two-level operator read a table instead of repeating the plan."""
+    votes = valid_votes(one_per_offset(read_table(spark, data_dir, "color_votes")))
+    votes = store_buckets(votes, new_path(spark, "valid_vote_rows"))
+    return color_count_history(write_table(color_changes(votes), new_path(spark, "color_changes")))
 
 
 # ---- the same results in DuckDB SQL ( over a view named color_votes) ---------------------------------

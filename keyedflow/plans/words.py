@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import line_words
 from keyedflow.operators.records import distinct_records, flat_map_words, records_by_offset
-from keyedflow.operators.running import DEFAULT_ROWS_PER_BUCKET, offset_splits, running_sum
+from keyedflow.operators.running import one_per_offset, running_sum, store_buckets
 from keyedflow.operators.sketches import approx_distinct, frequent_items
 from keyedflow.operators.tables import count_by_key
 from keyedflow.session import new_path
@@ -62,11 +62,11 @@ def words_per_line(text_lines: DataFrame, landed: bool = False) -> DataFrame:
     )
 
 
-def word_count_history(per_line: DataFrame, splits: list[float]) -> DataFrame:
+def word_count_history(per_line: DataFrame) -> DataFrame:
     """``word, log_offset, n``: a word's running count after each line that holds it, from
     :func:`words_per_line`. The two-level running sum keeps a frequent word from landing in one
     task."""
-    return running_sum(per_line, ["word"], "log_offset", "c", "n", splits).select("word", "log_offset", "n")
+    return running_sum(per_line, ["word"], "log_offset", "c", "n").select("word", "log_offset", "n")
 
 
 def frequent_words(
@@ -131,17 +131,11 @@ def line_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_occurrences(read_table(spark, data_dir, "text_lines"))
 
 
-def word_count_history_job(
-    spark: SparkSession, data_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
-) -> DataFrame:
-    """Word count history. When the log spans several buckets the per-line counts are written
-    once and read by both levels of the running sum."""
-    log = read_table(spark, data_dir, "text_lines")
-    splits = offset_splits(log, "log_offset", rows_per_bucket)
-    per_line = words_per_line(log)
-    if splits:
-        per_line = write_table(per_line, new_path(spark, "words_per_line"))
-    return word_count_history(per_line, splits)
+def word_count_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word count history. The shuffle that removes copies cuts the buckets; the per-line counts are
+    written once and read by both levels of the running sum."""
+    lines = one_per_offset(read_table(spark, data_dir, "text_lines").where(F.col("value").isNotNull()))
+    return word_count_history(store_buckets(words_per_line(lines, landed=True), new_path(spark, "words_per_line")))
 
 
 def word_count_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,21 +72,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """The text of a small marker file, or None when it does not exist."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that Spark has written completely, in no particular order."""
+    p, fs = _fs(spark, f"{pattern}/_SUCCESS")
+    return [str(s.getPath().getParent().toString()) for s in fs.globStatus(p) or []]

@@ -1,6 +1,5 @@
 """Reading keyed logs and writing tables, append logs and update logs."""
 
-from keyedflow.sources.generate import generate_deposits
 from keyedflow.sources.logs import (
     decode_kafka_records,
     kafka_source_options,
@@ -27,7 +26,6 @@ __all__ = [
     "append_new_records",
     "compact_update_log",
     "decode_kafka_records",
-    "generate_deposits",
     "kafka_source_options",
     "land_log",
     "publish_batch",

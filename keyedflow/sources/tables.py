@@ -47,8 +47,9 @@ def append_new_records(
     if path_exists(spark, path):
         lo, hi = records.agg(F.min(offset_col), F.max(offset_col)).first()
         if lo is None:
-            return spark.read.parquet(path)
-        stored = spark.read.parquet(path).select(offset_col).where(F.col(offset_col).between(lo, hi))
+            return spark.read.schema(records.schema).parquet(path)
+        # a load that failed may have left an empty folder, which has no schema of its own
+        stored = spark.read.schema(records.schema).parquet(path).select(offset_col).where(F.col(offset_col).between(lo, hi))
         fresh = fresh.join(stored, offset_col, "left_anti")
     fresh.sortWithinPartitions(offset_col).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(records.schema).parquet(path)

@@ -1,14 +1,13 @@
 """An update log: the changed rows of an aggregate, one folder per micro-batch.
 
 A streaming aggregate in update mode emits, per micro-batch, the rows whose value changed. Each
-micro-batch is written to ``<log>/batch_id=<N>`` with overwrite, so a batch that Spark replays
-after a crash (same id, same content) replaces its earlier copy instead of adding to it. Rows
-carry totals, never increments, so reading a row twice changes nothing. A reader takes, per key,
-the row of the greatest batch id, and skips folders without a ``_SUCCESS`` marker, which are
-still being written.
+micro-batch is written to ``<log>/batch_id=<N>/attempt=<T>``. A batch that Spark replays after a crash
+(same id, same content) is a new attempt next to the earlier one, which readers keep until the new
+one is complete: they take the newest attempt of each batch that has a ``_SUCCESS`` marker. Rows
+carry totals, never increments, and per key the row of the greatest batch id counts.
 
 A long-running stream leaves one folder per micro-batch. :func:`compact_update_log` writes a
-snapshot of the last row per key through some batch ``N`` to ``<log>/_snapshots/through=<N>``;
+snapshot of the last row per key through some batch ``N`` below ``<log>/_snapshots/through=<N>``;
 readers then read the newest complete snapshot plus the batches after ``N``. Compaction deletes
 nothing: once a snapshot exists, the batch folders up to ``N`` may be removed by whoever runs the
 log.
@@ -16,56 +15,56 @@ log.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from keyedflow.session import complete_folders
+
 BATCH_COL = "batch_id"
 
 
-def publish_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Writes one micro-batch of changed rows; safe to call again for the same batch id."""
-    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
+def _new_attempt(folder: str) -> str:
+    """A path that no other attempt has, and that sorts after all earlier ones."""
+    return f"{folder}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def committed_batches(spark: SparkSession, path: str) -> list[str]:
-    """Folders of fully written batches, in no particular order."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH_COL}=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    if found is None:
-        return []
-    return [str(s.getPath().getParent().toString()) for s in found]
+def _newest_attempts(spark: SparkSession, folders: str) -> dict[int, str]:
+    """The newest complete attempt for each number in folders named ``<what>=<number>``."""
+    attempts: dict[int, str] = {}
+    for folder in sorted(complete_folders(spark, f"{folders}/attempt=*")):
+        attempts[int(folder.rsplit("/", 2)[1].rsplit("=", 1)[1])] = folder
+    return attempts
+
+
+def publish_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Writes one micro-batch of changed rows; safe to call again for the same batch id."""
+    batch.write.parquet(_new_attempt(f"{path.rstrip('/')}/{BATCH_COL}={int(batch_id)}"))
 
 
-def _batch_id(folder: str) -> int:
-    return int(folder.rstrip("/").rsplit(f"{BATCH_COL}=", 1)[1])
+def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder to read for each fully written batch."""
+    return _newest_attempts(spark, f"{path.rstrip('/')}/{BATCH_COL}=*")
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> tuple[str | None, int]:
     """(folder, N) of the newest complete snapshot, or (None, -1)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_snapshots/through=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    best, best_n = None, -1
-    for status in found:
-        folder = str(status.getPath().getParent().toString())
-        n = int(folder.rsplit("through=", 1)[1])
-        if n > best_n:
-            best, best_n = folder, n
-    return best, best_n
+    snapshots = _newest_attempts(spark, f"{path.rstrip('/')}/_snapshots/through=*")
+    through = max(snapshots, default=-1)
+    return snapshots.get(through), through
 
 
 def _log_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """Rows of the newest snapshot and of the committed batches after it, with their batch id."""
     snapshot, through = latest_snapshot(spark, path)
-    folders = [f for f in committed_batches(spark, path) if _batch_id(f) > through]
+    folders = [f for n, f in committed_batches(spark, path).items() if n > through]
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType(), False)])
     parts = []
     if folders:
-        parts.append(spark.read.schema(full).option("basePath", path).parquet(*folders))
+        parts.append(spark.read.schema(full).option("basePath", path).parquet(*folders).select(full.fieldNames()))
     if snapshot is not None:
         parts.append(spark.read.schema(full).parquet(snapshot))
     if not parts:
@@ -105,15 +104,15 @@ def compact_update_log(spark: SparkSession, path: str, key_cols: list[str], sche
     batch that published it, so a later batch still wins. Returns the batch id the snapshot runs
     through, or None when there is nothing to compact.
     """
-    folders = committed_batches(spark, path)
-    if not folders:
+    batches = committed_batches(spark, path)
+    if not batches:
         return None
-    through = max(_batch_id(f) for f in folders) - 1
+    through = max(batches) - 1
     if through <= latest_snapshot(spark, path)[1]:
         return None
     rows = _log_rows(spark, path, schema).where(F.col(BATCH_COL) <= through)
     others = [c for c in schema.fieldNames() if c not in key_cols] + [BATCH_COL]
     last = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(BATCH_COL)).alias("_last")
     snapshot = rows.groupBy(*key_cols).agg(last).select(*key_cols, *[F.col(f"_last.{c}").alias(c) for c in others])
-    snapshot.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_snapshots/through={through}")
+    snapshot.write.parquet(_new_attempt(f"{path.rstrip('/')}/_snapshots/through={through}"))
     return through

@@ -1,36 +1,36 @@
-"""A table that later batch runs merge into, one version folder per merge.
+"""A table that later batch runs merge into, one folder per merge.
 
-The table lives in ``<dir>/version=<V>``; ``<dir>/_merged_through`` holds ``V,N``: the current
-version and the greatest log offset merged so far. A merge writes version ``V+1`` completely and
-only then moves the marker, so a crash in between leaves version ``V`` in force and a re-run
-writes ``V+1`` again. A merge that finds nothing newer than ``N`` changes nothing.
+A merge writes ``<dir>/version=<V>,through=<N>,<id>``, where ``N`` is the greatest log offset merged so
+far and the id is new for every attempt. The table is the folder with the greatest version that was
+written completely. A merge that stops part-way therefore changes nothing, and nothing is ever
+overwritten. A merge that finds nothing newer than ``N`` writes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
 
-from keyedflow.session import read_text_file, write_text_file
+from pyspark.sql import DataFrame, SparkSession
 
+from keyedflow.session import complete_folders
 
-def _marker(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/_merged_through"
+_NAME = re.compile(r"version=(\d+),through=(-?\d+),\w+$")
 
 
 def read_versioned(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int | None, int]:
     """(table, greatest merged offset, version), or (None, None, 0) before the first merge."""
-    state = read_text_file(spark, _marker(table_dir))
-    if not state:
+    found = [(int(m[1]), int(m[2]), f) for f in complete_folders(spark, f"{table_dir.rstrip('/')}/version=*") if (m := _NAME.search(f))]
+    if not found:
         return None, None, 0
-    version, merged_through = (int(x) for x in state.strip().split(","))
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={version}"), merged_through, version
+    version, merged_through, folder = max(found)
+    return spark.read.parquet(folder), merged_through, version
 
 
 def commit_version(
     spark: SparkSession, table_dir: str, table: DataFrame, version: int, merged_through: int
 ) -> DataFrame:
-    """Writes ``table`` as ``version`` and then records it with its merged offset."""
-    target = f"{table_dir.rstrip('/')}/version={version}"
-    table.write.mode("overwrite").parquet(target)
-    write_text_file(spark, _marker(table_dir), f"{version},{merged_through}")
+    """Writes ``table`` as ``version``, with its merged offset in the folder's name."""
+    target = f"{table_dir.rstrip('/')}/version={version},through={merged_through},{uuid.uuid4().hex[:12]}"
+    table.write.parquet(target)
     return spark.read.parquet(target)

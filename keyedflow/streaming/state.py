@@ -38,14 +38,16 @@ STATE_SCHEMA = StructType([StructField("value", StringType(), True), StructField
 
 def newest_per_key_value(batches):
     """``mapInPandas`` function: the greatest ``seq`` per (key, value) of one input partition."""
-    newest = None
+    newest, reduced_to = None, 0
     for pdf in batches:
         if pdf.empty:
             continue
         part = pdf.groupby(["key", "value"], dropna=False, sort=False)["seq"].max().reset_index()
         newest = part if newest is None else pd.concat([newest, part], ignore_index=True)
-        if len(newest) > 4 * len(part):
+        # only once the rows have doubled, so that all regrouping together stays linear
+        if len(newest) > 2 * reduced_to:
             newest = newest.groupby(["key", "value"], dropna=False, sort=False)["seq"].max().reset_index()
+            reduced_to = len(newest)
     if newest is not None:
         newest = newest.groupby(["key", "value"], dropna=False, sort=False)["seq"].max().reset_index()
         out = pd.DataFrame({"seq": newest["seq"].astype("int64")})

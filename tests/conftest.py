@@ -6,6 +6,9 @@ import tempfile
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from keyedflow.operators.running import BUCKET
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ["text_lines", "color_votes", "color_upserts", "deposit_records", "deposit_json"]
@@ -82,3 +85,9 @@ def make_log(spark, rows, value_type="string"):
     base = dt.datetime(2026, 2, 2)
     data = [(o, base + dt.timedelta(seconds=i), k, v) for i, (o, k, v) in enumerate(rows)]
     return spark.createDataFrame(data, f"log_offset long, ts timestamp, key string, value {value_type}")
+
+
+def in_buckets(df, order_col, buckets):
+    """``df`` cut into offset ranges, as the history operators take it."""
+    ranged = df.repartitionByRange(buckets, order_col)
+    return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint()

@@ -1,13 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keyedflow.operators.running import offset_splits
 from keyedflow.plans import balances
 from keyedflow.session import new_path
 from keyedflow.sources.logs import read_table
 from keyedflow.sources.tables import append_new_records
 
-from .conftest import assert_same, data_dir, make_log, spark_rows
+from .conftest import assert_same, data_dir, in_buckets, make_log, spark_rows
 
 DEPOSIT = "struct<id:int, customer_name:string, deposited_at:string, amount_deposited:int>"
 
@@ -45,9 +44,7 @@ def test_balances_fixture(spark):
 
 def test_history_fixture(spark):
     log = f4(spark)
-    splits = offset_splits(log, "log_offset", rows_per_bucket=2)
-    assert len(splits) >= 3
-    hist = spark_rows(balances.balance_history(balances.counted_deposits(log), splits), ["log_offset", "balance"])
+    hist = spark_rows(balances.balance_history(in_buckets(balances.counted_deposits(log), "log_offset", 5)), ["log_offset", "balance"])
     assert hist == [(0, 100), (1, 2147483647), (2, 200), (3, 170), (4, 2147483648), (7, 0)]
 
 
@@ -63,8 +60,7 @@ def test_balance_queries_match_oracles(spark, duck, folder):
     con = duck(folder)
     assert_same(balances.balances(balances.counted_deposits(log)), con, balances.BANK_BALANCE_SQL)
     assert_same(balances.log_metrics(log), con, balances.DEPOSIT_LOG_METRICS_SQL)
-    splits = offset_splits(log, "log_offset", rows_per_bucket=333)
-    assert_same(balances.balance_history(balances.counted_deposits(log), splits), con, balances.BALANCE_HISTORY_SQL)
+    assert_same(balances.balance_history(in_buckets(balances.counted_deposits(log), "log_offset", 5)), con, balances.BALANCE_HISTORY_SQL)
 
 
 @pytest.mark.parametrize("cut_fraction", [0.0, 0.37, 1.0])
@@ -90,3 +86,8 @@ def test_landing_is_idempotent(spark, duck):
     append_new_records(spark, flat, path)
     table = append_new_records(spark, flat, path)
     assert_same(table, duck("odd"), balances.LAND_DEPOSIT_LOG_SQL)
+
+
+def test_metrics_of_an_empty_log_are_zero(spark):
+    value = "struct<id:int,customer_name:string,deposited_at:string,amount_deposited:int>"
+    assert tuple(balances.log_metrics(make_log(spark, [], value)).first()) == (0, 0, 0, 0, 0)

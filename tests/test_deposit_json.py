@@ -67,6 +67,16 @@ F5 = [
 ]
 
 
+def test_numbers_keep_their_text_and_only_standard_json_counts(spark):
+    # Made-up names for this test: each is written as given into an otherwise valid text.
+    long_number = "1" * 45
+    names = ["7.50", "1e2", long_number, "-0", "007", "NaN", "-Infinity", "'Ana'"]
+    texts = [(i, None, '{"id":0,"customerName": %s ,"depositedAtTime":"t","amountDeposited":5}' % n) for i, n in enumerate(names)]
+    texts.append((8, None, "{'id':0,'customerName':'A','depositedAtTime':'t','amountDeposited':5}"))
+    decoded = dj.decode_json_log(make_log(spark, texts)).where("accepted")
+    assert spark_rows(decoded, ["log_offset", "customer_name"]) == [(0, "7.50"), (1, "1e2"), (2, long_number), (3, "-0")]
+
+
 def test_decode_fixture(spark):
     log = make_log(spark, F5)
     decoded = dj.decode_json_log(log)

@@ -3,10 +3,9 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyedflow.operators.running import offset_splits
 from keyedflow.plans import balances, votes
 
-from .conftest import make_log, spark_rows
+from .conftest import in_buckets, make_log, spark_rows
 
 USERS = ["ann", "ANN", "bo", "", "İz"]
 COLOURS = ["red", "Blue", "GREEN", "pink", " red", ""]
@@ -50,9 +49,8 @@ def test_colour_counts_equal_sequential_fold(spark, records, parts):
     got = dict(spark_rows(votes.favourite_color_counts(log)))
     assert got == want_counts
     assert all(n >= 0 for n in got.values())
-    splits = offset_splits(log, "log_offset", rows_per_bucket=7)
-    deltas = votes.color_changes(votes.valid_votes(log), splits)
-    history = spark_rows(votes.color_count_history(deltas, splits), ["log_offset", "color", "n"])
+    deltas = votes.color_changes(in_buckets(votes.valid_votes(log), "log_offset", 5))
+    history = spark_rows(votes.color_count_history(deltas), ["log_offset", "color", "n"])
     assert history == sorted(want_history, key=repr)
 
 

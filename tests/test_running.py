@@ -3,9 +3,9 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyedflow.operators.running import offset_splits, previous_value, running_sum
+from keyedflow.operators.running import BUCKET, previous_value, running_sum
 
-from .conftest import spark_rows
+from .conftest import in_buckets, spark_rows
 
 
 def brute_running(rows):
@@ -31,12 +31,11 @@ def brute_previous(rows):
         max_size=60,
         unique_by=lambda r: (r[0], r[1]),
     ),
-    rows_per_bucket=st.integers(1, 30),
+    buckets=st.integers(1, 30),
 )
-def test_running_sum_equals_brute_force(spark, rows, rows_per_bucket):
+def test_running_sum_equals_brute_force(spark, rows, buckets):
     df = spark.createDataFrame(rows, "k string, o long, v long")
-    splits = offset_splits(df, "o", rows_per_bucket)
-    got = spark_rows(running_sum(df, ["k"], "o", "v", "s", splits), ["k", "o", "s"])
+    got = spark_rows(running_sum(in_buckets(df, "o", buckets), ["k"], "o", "v", "s"), ["k", "o", "s"])
     assert got == brute_running(rows)
 
 
@@ -48,12 +47,11 @@ def test_running_sum_equals_brute_force(spark, rows, rows_per_bucket):
         max_size=50,
         unique_by=lambda r: (r[0], r[1]),
     ),
-    rows_per_bucket=st.integers(1, 20),
+    buckets=st.integers(1, 20),
 )
-def test_previous_value_equals_brute_force(spark, rows, rows_per_bucket):
+def test_previous_value_equals_brute_force(spark, rows, buckets):
     df = spark.createDataFrame(rows, "k string, o long, v string")
-    splits = offset_splits(df, "o", rows_per_bucket)
-    got = spark_rows(previous_value(df, ["k"], "o", "v", "p", splits), ["k", "o", "p"])
+    got = spark_rows(previous_value(in_buckets(df, "o", buckets), ["k"], "o", "v", "p"), ["k", "o", "p"])
     assert got == brute_previous(rows)
 
 
@@ -64,18 +62,7 @@ def test_hot_key_and_dense_offsets_are_spread_over_buckets(spark):
     offsets = list(range(1000)) + [10**9 + i for i in range(2000)]
     rows = [("hot" if rnd.random() < 0.7 else f"k{rnd.randrange(20)}", o, rnd.randrange(10)) for o in offsets]
     df = spark.createDataFrame(rows, "k string, o long, v long")
-    splits = offset_splits(df, "o", rows_per_bucket=250)
-    assert 10 <= len(splits) <= 11
-    from keyedflow.operators.running import _with_bucket
-
-    sizes = [r[1] for r in _with_bucket(df, "o", splits).groupBy("_bucket").count().collect()]
-    assert max(sizes) <= 2 * 250
-    out = running_sum(df, ["k"], "o", "v", "s", splits)
-    assert spark_rows(out, ["k", "o", "s"]) == brute_running(rows)
-
-
-def test_no_split_points_for_small_logs(spark):
-    df = spark.createDataFrame([(i,) for i in range(100)], "o long")
-    assert offset_splits(df, "o", 1000) == []
-    assert offset_splits(df.where("o < 0"), "o", 10) == []
-    assert len(offset_splits(df, "o", 10)) == 9
+    cut = in_buckets(df, "o", 12)
+    sizes = [r[1] for r in cut.groupBy(BUCKET).count().collect()]
+    assert len(sizes) >= 10 and max(sizes) <= 2 * 250
+    assert spark_rows(running_sum(cut, ["k"], "o", "v", "s"), ["k", "o", "s"]) == brute_running(rows)

@@ -1,16 +1,19 @@
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from keyedflow.__main__ import main as cli_main
 from keyedflow.operators.records import observe_records, record_metrics
+from keyedflow.plans.words import merge_lines
 from keyedflow.session import new_path
 from keyedflow.sources.logs import decode_kafka_records, encode_kafka_count, kafka_source_options
+from keyedflow.sources.tables import land_log
 from keyedflow.sources.update_log import publish_batch, read_update_log
 from keyedflow.streaming import WORD_COUNT_SCHEMA
 
-from .conftest import data_dir, spark_rows
+from .conftest import data_dir, make_log, spark_rows
 
 
 def test_kafka_records_map_to_log_columns(spark):
@@ -42,13 +45,45 @@ def test_observe_records_passes_rows_through(spark):
     assert obs.get == {"n_rows": 3, "n_null_key": 1, "n_null_value": 1, "amount_total": 12}
 
 
+def unfinish(folder):
+    """Makes the newest table below ``folder`` look as if its write had stopped."""
+    markers = glob.glob(f"{folder.replace('file:', '')}/**/_SUCCESS", recursive=True)
+    os.remove(max(markers))
+
+
+def test_readers_keep_a_batch_while_its_replay_is_unfinished(spark):
+    path = new_path(spark, "updates")
+    publish_batch(spark.createDataFrame([("a", 5)], WORD_COUNT_SCHEMA), 0, path)
+    publish_batch(spark.createDataFrame([("a", 1)], WORD_COUNT_SCHEMA), 0, path)
+    unfinish(f"{path}/batch_id=0")
+    assert spark_rows(read_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA)) == [("a", 5)]
+
+
+def test_merges_resume_after_one_that_stopped(spark):
+    lines = make_log(spark, [(1, None, "a b"), (2, None, "a")])
+    more = make_log(spark, [(3, None, "b c")])
+    table = new_path(spark, "words")
+    merge_lines(spark, lines, table)
+    merge_lines(spark, more, table)
+    unfinish(table)
+    assert spark_rows(merge_lines(spark, more, table)) == [("a", 2), ("b", 2), ("c", 1)]
+    assert spark_rows(merge_lines(spark, more, table)) == [("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_landing_retries_into_the_empty_folder_of_a_failed_load(spark):
+    path = new_path(spark, "landed")
+    os.makedirs(path.replace("file:", ""))
+    log = make_log(spark, [(1, None, "a"), (1, None, "a"), (2, None, "b")]).drop("ts")
+    assert land_log(spark, log, path).count() == 2
+
+
 def test_update_log_reader_skips_unfinished_batches(spark):
     path = new_path(spark, "updates")
     publish_batch(spark.createDataFrame([("a", 1), ("b", 1)], WORD_COUNT_SCHEMA), 0, path)
     publish_batch(spark.createDataFrame([("a", 3)], WORD_COUNT_SCHEMA), 1, path)
     publish_batch(spark.createDataFrame([("a", 2)], WORD_COUNT_SCHEMA), 1, path)  # a replay replaces batch 1
     publish_batch(spark.createDataFrame([("b", 9)], WORD_COUNT_SCHEMA), 2, path)
-    os.remove(os.path.join(path.replace("file:", ""), "batch_id=2", "_SUCCESS"))  # batch 2 still being written
+    unfinish(f"{path}/batch_id=2")
     assert spark_rows(read_update_log(spark, path, ["word"], WORD_COUNT_SCHEMA)) == [("a", 2), ("b", 1)]
 
 

@@ -1,10 +1,9 @@
 import pytest
 
-from keyedflow.operators.running import offset_splits
 from keyedflow.plans import upserts, votes
 from keyedflow.sources.logs import read_table
 
-from .conftest import assert_same, data_dir, make_log, spark_rows
+from .conftest import assert_same, data_dir, in_buckets, make_log, spark_rows
 
 # Votes covering case, a changed vote, invalid and padded votes, a third field, a repeated vote,
 # an empty user, trailing-comma and bare-comma votes, a redelivered record and a null value.
@@ -59,9 +58,8 @@ def test_current_votes_fixture(spark):
 
 def test_color_history_fixture(spark):
     log = make_log(spark, F2)
-    splits = offset_splits(log, "log_offset", rows_per_bucket=3)
-    deltas = votes.color_changes(votes.valid_votes(log), splits)
-    got = spark_rows(votes.color_count_history(deltas, splits), ["log_offset", "color", "n"])
+    deltas = votes.color_changes(in_buckets(votes.valid_votes(log), "log_offset", 5))
+    got = spark_rows(votes.color_count_history(deltas), ["log_offset", "color", "n"])
     assert got == sorted(
         [(0, "RED", 1), (1, "BLUE", 1), (2, "GREEN", 1), (2, "RED", 0), (6, "BLUE", 2), (8, "GREEN", 2)], key=repr
     )
@@ -86,8 +84,7 @@ def test_vote_queries_match_oracles(spark, duck, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_color_history_matches_oracle_across_buckets(spark, duck, folder):
     log = read_table(spark, data_dir(folder), "color_votes")
-    splits = offset_splits(log, "log_offset", rows_per_bucket=211)
-    hist = votes.color_count_history(votes.color_changes(votes.valid_votes(log), splits), splits)
+    hist = votes.color_count_history(votes.color_changes(in_buckets(votes.valid_votes(log), "log_offset", 5)))
     assert_same(hist, duck(folder), votes.COLOR_COUNT_HISTORY_SQL)
 
 

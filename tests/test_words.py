@@ -4,11 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import line_words
-from keyedflow.operators.running import offset_splits
 from keyedflow.plans import words
 from keyedflow.sources.logs import read_table
 
-from .conftest import assert_same, data_dir, make_log, spark_rows
+from .conftest import assert_same, data_dir, in_buckets, make_log, spark_rows
 
 # Fixture lines covering case, leading/trailing white space, empty and blank lines, punctuation,
 # copies of a redelivered record (offset 5 twice) and a null line.
@@ -56,8 +55,7 @@ def test_word_occurrences_fixture(spark):
 
 def test_history_fixture(spark):
     log = make_log(spark, F1)
-    splits = offset_splits(log, "log_offset", rows_per_bucket=2)
-    hist = spark_rows(words.word_count_history(words.words_per_line(log), splits), ["word", "log_offset", "n"])
+    hist = spark_rows(words.word_count_history(in_buckets(words.words_per_line(log), "log_offset", 5)), ["word", "log_offset", "n"])
     assert ("hello", 0, 2) in hist and ("hello", 1, 3) in hist and ("world", 5, 3) in hist
     assert ("", 3, 2) in hist
 
@@ -77,8 +75,7 @@ def test_line_tokens_match_oracle(spark, duck, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_history_matches_oracle_across_buckets(spark, duck, folder):
     log = read_table(spark, data_dir(folder), "text_lines")
-    splits = offset_splits(log, "log_offset", rows_per_bucket=97)
-    assert_same(words.word_count_history(words.words_per_line(log), splits), duck(folder), words.WORD_COUNT_HISTORY_SQL)
+    assert_same(words.word_count_history(in_buckets(words.words_per_line(log), "log_offset", 5)), duck(folder), words.WORD_COUNT_HISTORY_SQL)
 
 
 def test_word_count_job_writes_table(spark, duck):
@@ -133,3 +130,8 @@ def test_incremental_word_count_equals_full_recount(spark, duck, fraction):
     words.merge_lines(spark, log.where(F.col("log_offset") <= cutoff), table_dir)
     assert_same(words.merge_lines(spark, log, table_dir), duck("odd"), words.WORD_COUNT_SQL)
     assert_same(words.merge_lines(spark, log, table_dir), duck("odd"), words.WORD_COUNT_SQL)
+
+
+def test_distinct_words_count_the_empty_word(spark):
+    log = make_log(spark, [(1, None, ""), (2, None, "a")])
+    assert round(words.distinct_word_estimate(log).first()[0]) == 2
