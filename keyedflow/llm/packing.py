@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyedflow.llm.tokenizing import TextEncoder, tokenizer_path
+from keyedflow.llm.tokenizing import shared_encoder, tokenizer_path
 from keyedflow.session import new_path
 
 SEQUENCE_TOKENS = 2048
@@ -34,13 +34,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = S
     document's ids before it, and its ids as little-endian 32-bit numbers. A null or empty text
     gives one piece with the end id alone; a repeated row gives its pieces again.
     """
+    encoder = shared_encoder(docs.sparkSession, tokenizer)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = TextEncoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], encode.encode(batch["text"]), strict=True):
+            for doc_id, ids in zip(batch["doc_id"], encoder.value.encode(batch["text"]), strict=True):
                 ids, start = ids + end, 0
                 for piece, length in enumerate(cut_lengths(len(ids) // 4, capacity)):
                     rows.append((doc_id, piece, start, length, ids[4 * start : 4 * (start + length)]))

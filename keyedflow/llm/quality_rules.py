@@ -9,7 +9,6 @@ read in place and only counts are shuffled.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,16 +31,16 @@ SKETCH_ENTRIES = 10_000
 MIN_LANGUAGE_SHARE = 0.001
 
 _SPACE = r"[\x20\x09-\x0D]+"
-_SPACE_CHARS = " \t\n\x0b\x0c\r"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOLS = "#*$%&|<>"
 # Counted apart from symbols and white space; all characters in none of these classes are one more.
-_CLASSES = (string.ascii_uppercase, string.digits, ".,;:!?'\"()-")
+_CLASSES = ("A-Z", "0-9", ".,;:!?'\"()-")
 _CLASS_COUNT = len(_CLASSES) + 3
 
 
 def _count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+    """Column: how many characters of a text are in a class, written as in a regular expression."""
+    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
 def _words(text: Column) -> Column:
@@ -77,25 +76,27 @@ def _measured(texts: DataFrame, common: DataFrame) -> DataFrame:
     classes = [F.col("n_chars") - F.col("word_chars"), F.col("n_symbols"), *(F.col(f"class_{i}") for i in range(len(_CLASSES)))]
     classes.append(F.col("n_chars") - sum(classes[1:], classes[0]))
     # numbers of common words: taking one number out shortens the list by its count
-    counts = F.transform(F.sequence(F.lit(1), F.size("common")), lambda i: F.size("known") - F.size(F.array_remove("known", i.cast("long"))))
+    numbers = F.sequence(F.lit(1).cast("long"), F.size("common").cast("long"))
+    counts = F.transform(numbers, lambda i: F.size("known") - F.size(F.array_remove("known", i)))
+    common_hashes = F.transform("common", lambda w: F.xxhash64(w))
     return (
         texts.join(F.broadcast(common), "lang", "left")
-        .withColumns({"words": _words(text), "lines": lines})
+        .withColumns({"words": _words(text), "lines": lines, "common_hashes": common_hashes})
         .withColumns(
             {
                 "n_words": F.size("words").cast("long"),
                 "n_chars": F.length("text"),
-                "word_chars": F.length(F.translate("text", _SPACE_CHARS, "")).cast("long"),
+                "word_chars": F.length(F.regexp_replace("text", _SPACE, "")).cast("long"),
                 "n_symbols": _count_of(text, _SYMBOLS).cast("long"),
                 "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
                 "hashes": F.transform(F.coalesce(starts, no_numbers), lambda i: F.xxhash64(F.slice("words", i, REPEAT_WINDOW))),
-                "known": F.when(F.col("common").isNotNull(), F.transform("words", lambda w: F.array_position("common", w))),
+                "known": F.array_remove(F.transform("words", lambda w: F.array_position("common_hashes", F.xxhash64(w))), F.lit(0).cast("long")),
                 **{f"class_{i}": _count_of(text, c) for i, c in enumerate(_CLASSES)},
             }
         )
         .drop("text", "words", "lines")
         .withColumn("placed", F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), placed))
-        .withColumn("counts", F.concat(counts, F.array(F.size("known") - F.size(F.array_remove("known", F.lit(0).cast("long"))))))
+        .withColumn("counts", F.concat(counts, F.array((F.col("n_words") - F.size("known")).cast("int"))))
         .withColumn("repeats", F.when(F.col("placed").isNotNull(), F.size(F.array_distinct(F.flatten(places)))))
         .select(
             "doc",

@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm.tokenizing import TextEncoder, tokenizer_path
+from keyedflow.llm.tokenizing import TextEncoder, shared_encoder, tokenizer_path
 
 # Characters per chunk of a huge text, and those that neighbouring chunks share at first.
 CHUNK_CHARS = 16_384
@@ -98,14 +99,13 @@ def count_each(encode: TextEncoder, texts: list[str], chunk: int = CHUNK_CHARS)
     return [count_tokens(encode.tokenizer, t, chunk) if h else next(whole) for t, h in zip(texts, huge, strict=True)]
 
 
-def token_count(text, tokenizer: str, chunk: int = CHUNK_CHARS):
+def token_count(text: Column, encoder: Broadcast[TextEncoder], chunk: int = CHUNK_CHARS) -> Column:
     """Column: the number of tokens of each whole text; 0 for a null or empty text."""
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = TextEncoder(tokenizer)
         for batch in batches:
-            yield pd.Series(count_each(encode, batch.fillna("").tolist(), chunk), dtype="int64")
+            yield pd.Series(count_each(encoder.value, batch.fillna("").tolist(), chunk), dtype="int64")
 
     return count(text)
 
@@ -115,9 +115,10 @@ def with_token_counts(docs: DataFrame, tokenizer: str, limit: int, text: str = "
 
     A null text counts as an empty one. Columns of the same names are replaced. No shuffle.
     """
+    encoder = shared_encoder(docs.sparkSession, tokenizer)
     whole = F.coalesce(F.col(text), F.lit(""))
     return docs.withColumns(
-        {"n_bytes": F.octet_length(whole).cast("long"), "n_tokens": token_count(whole, tokenizer)}
+        {"n_bytes": F.octet_length(whole).cast("long"), "n_tokens": token_count(whole, encoder)}
     ).withColumn("over_limit", F.col("n_tokens") > limit)
 
 

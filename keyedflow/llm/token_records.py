@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyedflow.llm.tokenizing import TextEncoder, tokenizer_path
+from keyedflow.llm.tokenizing import shared_encoder, tokenizer_path
 from keyedflow.session import new_path
 
 # Text per shard in bytes. A shard is read as a whole, so it has to fit into a task's memory.
@@ -72,13 +72,13 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, path: str, shard
     ``docs`` has an integer ``doc_id`` and a ``text``; a null text counts as empty and a repeated
     row is written again. Returns the bytes per token id, which readers need.
     """
-    width = 2 if max(TextEncoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+    encoder = shared_encoder(docs.sparkSession, tokenizer)
+    width = 2 if max(encoder.value.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(tokenizer)
         for batch in batches:
             frames = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"]), strict=True):
+            for doc_id, ids in zip(batch["doc_id"], encoder.value.encode(batch["text"]), strict=True):
                 numbers = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
                 frames.append(frame(doc_id, numbers.astype(f"<u{width}"))[:-1])
             yield pd.DataFrame({"value": frames})

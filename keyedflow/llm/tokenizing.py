@@ -14,13 +14,12 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# Executors already run one task per core.
-os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-# Pieces kept per task, about 120 MB; the store starts anew when it is full.
-MAX_PIECES = 600_000
+# Pieces kept per Python worker, about 200 MB; the store starts anew when it is full.
+MAX_PIECES = 1_000_000
 
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
@@ -58,6 +57,9 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
+        # executors already run one task per core
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.path = path
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -72,6 +74,10 @@ class TextEncoder:
             self._split = None
         self._ids: dict[str, bytes] = {}
 
+    def __reduce__(self):
+        """Only the path travels; the file is read anew on the other side."""
+        return type(self), (self.path,)
+
     @staticmethod
     def _split_before_space(text: str) -> list[str]:
         """Words that take their space; keys are the words, and the text's start keeps a space as mark."""
@@ -127,6 +133,11 @@ def _groups(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[lis
         yield group
 
 
+def shared_encoder(spark: SparkSession, path: str) -> Broadcast[TextEncoder]:
+    """A broadcast encoder. Each Python worker has one of it, which keeps its pieces from task to task."""
+    return spark.sparkContext.broadcast(TextEncoder(path))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, or in the folder ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
