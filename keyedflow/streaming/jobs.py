@@ -234,7 +234,7 @@ def start_deposit_json_ingest(
 
 def read_append_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows of an append log written per micro-batch, skipping unfinished batches."""
-    folders = committed_batches(spark, path)
+    folders = list(committed_batches(spark, path).values())
     if not folders:
         return spark.createDataFrame([], schema)
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType(), False)])
