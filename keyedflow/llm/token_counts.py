@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from keyedflow.llm.tokenizing import TextEncoder, shared_encoder, tokenizer_path
 
 # Characters per chunk of a huge text, and those that neighbouring chunks share at first.
-CHUNK_CHARS = 16_384
+CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 256
 # Tokens in a row that must agree. A byte-pair token depends only on its own word, so a run that
 # spans several words proves that both encodings cut the text alike from there on.

@@ -1,27 +1,31 @@
 """Exact token ids of whole texts, at a fraction of the cost of encoding each text afresh.
 
 Byte-pair tokenizers first cut a text into pieces that are encoded independently. A word that was
-encoded once therefore has the same ids wherever it stands, and :class:`TextEncoder` keeps the ids
-of the pieces it has seen. It does so only for the two families whose cuts at a space are known to
-be exact; a tokenizer of any other kind encodes whole texts.
+encoded once therefore has the same ids wherever it stands. :class:`TextEncoder` cuts many texts at
+their spaces at once, encodes each distinct word once and keeps its ids. It does so only for the two
+families of tokenizers whose cuts at a space are known to be exact, and leaves out the few texts
+whose white space could make a difference; all others are encoded whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# Pieces kept per Python worker, about 200 MB; the store starts anew when it is full.
-MAX_PIECES = 1_000_000
+# Words kept per Python worker, about 200 MB; the store starts anew when it is full. Longer words are not kept.
+MAX_WORDS = 1_000_000
+MAX_WORD_CHARS = 100
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+# A space between other white space can belong to a longer run, which is one piece.
+_INNER_SPACE = r"[\s\x0b\x1c-\x1f\x85\pZ] (?:[\s\x0b\x1c-\x1f\x85\pZ]|$)"
 
 
 def _joins_space_to_word(config: dict) -> bool:
@@ -65,62 +69,77 @@ class TextEncoder:
         self.tokenizer.no_padding()
         with open(path, encoding="utf-8") as f:
             config = json.load(f)
+        self.special = [t["content"] for t in config["added_tokens"]]
         plain = not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in config["added_tokens"])
-        if plain and _joins_space_to_word(config):
-            self._split = self._split_before_space
-        elif plain and _drops_spaces(config):
-            self._split = self._split_at_space
-        else:
-            self._split = None
+        self.keeps_space = plain and _joins_space_to_word(config)
+        self.by_word = self.keeps_space or (plain and _drops_spaces(config))
         self._ids: dict[str, bytes] = {}
 
     def __reduce__(self):
         """Only the path travels; the file is read anew on the other side."""
         return type(self), (self.path,)
 
-    @staticmethod
-    def _split_before_space(text: str) -> list[str]:
-        """Words that take their space; keys are the words, and the text's start keeps a space as mark."""
-        pieces = _SPACE_BEFORE_WORD.split(text)
-        pieces[0] = " " + pieces[0]
-        return pieces
-
-    @staticmethod
-    def _split_at_space(text: str) -> list[str]:
-        return text.split(" ")
-
-    def _text_of(self, piece: str) -> str:
-        if self._split is self._split_at_space:
-            return piece
-        return piece[1:] if piece.startswith(" ") else " " + piece
-
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encodes the pieces that are not known yet."""
-        new = [p for p in pieces if p not in self._ids]
-        if len(self._ids) + len(new) > MAX_PIECES:
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, with the space before it if the tokenizer keeps that."""
+        found = list(map(self._ids.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if len(self._ids) + len(new) > MAX_WORDS:
             self._ids.clear()
-            new = list(pieces)
+        space = " " if self.keeps_space else ""
         for start in range(0, len(new), 4096):
             part = new[start : start + 4096]
-            self._ids.update(zip(part, self._encode_whole([self._text_of(p) for p in part]), strict=True))
+            for i, ids in zip(part, self._encode_whole([space + words[i] for i in part]), strict=True):
+                found[i] = ids
+                if len(words[i]) <= MAX_WORD_CHARS:
+                    self._ids[words[i]] = ids
+        return found
+
+    def _encode_words(self, texts: pa.Array) -> list[bytes]:
+        """The ids of texts, joined from those of the words between their spaces."""
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary.to_pylist())
+        # each word's ids lie in a row in ``pool``; ``place`` says where every id of the texts is found
+        pool = np.frombuffer(b"".join(ids), "<u4")
+        length = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        first = np.cumsum(length) - length
+        word = words.indices.to_numpy(zero_copy_only=False)
+        count = length[word]
+        end = np.concatenate([[0], np.cumsum(count)])
+        place = np.repeat(first[word] - end[:-1], count) + np.arange(end[-1])
+        joined = pool[place].tobytes()
+        border = 4 * end[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [joined[a:b] for a, b in zip(border[:-1].tolist(), border[1:].tolist(), strict=True)]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each whole text, in order; a null text has none."""
         for group in _groups(texts):
-            if self._split is None:
+            if not self.by_word:
                 yield from self._encode_whole(group)
-                continue
-            split = [self._split(t) for t in group]
-            self._learn(set().union(*split))
-            for pieces in split:
-                yield b"".join(map(self._ids.__getitem__, pieces))
-
-
-def _groups(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[list[str]]:
+            elif not self.keeps_space:
+                yield from self._encode_words(pa.array(group, pa.large_string()))
+            else:
+                yield from self._encode_spaced(group)
+
+    def _encode_spaced(self, texts: list[str]) -> list[bytes]:
+        """The first word of a text has no space before it and is encoded apart from the rest."""
+        column = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(column, _INNER_SPACE)
+        for special in self.special:
+            whole = pc.or_(whole, pc.match_substring(column, special))
+        parts = [(text, "", "") if w else text.partition(" ") for text, w in zip(texts, whole.to_pylist(), strict=True)]
+        heads = self._encode_whole([head for head, _, _ in parts])
+        spaced = [i for i, (_, space, _) in enumerate(parts) if space]
+        for i, ids in zip(spaced, self._encode_words(pa.array([parts[i][2] for i in spaced], pa.large_string())), strict=True):
+            heads[i] += ids
+        return heads
+
+
+def _groups(texts: Iterable[str | None], chars: int = 4_000_000) -> Iterator[list[str]]:
     """Texts in lists of about ``chars`` characters, so that few are in work at once."""
     group, size = [], 0
     for text in texts:
