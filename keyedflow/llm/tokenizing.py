@@ -20,7 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# Words kept per Python worker, about 200 MB; the store starts anew when it is full. Longer words are not kept.
+# Words kept per Python worker, about 200 MB. Frequent words come early, so a full store stays as it is.
+# Longer words are not kept.
 MAX_WORDS = 1_000_000
 MAX_WORD_CHARS = 100
 
@@ -87,14 +88,12 @@ class TextEncoder:
         """The ids of each word, with the space before it if the tokenizer keeps that."""
         found = list(map(self._ids.get, words))
         new = [i for i, ids in enumerate(found) if ids is None]
-        if len(self._ids) + len(new) > MAX_WORDS:
-            self._ids.clear()
         space = " " if self.keeps_space else ""
         for start in range(0, len(new), 4096):
             part = new[start : start + 4096]
             for i, ids in zip(part, self._encode_whole([space + words[i] for i in part]), strict=True):
                 found[i] = ids
-                if len(words[i]) <= MAX_WORD_CHARS:
+                if len(words[i]) <= MAX_WORD_CHARS and len(self._ids) < MAX_WORDS:
                     self._ids[words[i]] = ids
         return found
 
