@@ -21,6 +21,7 @@ JOBS = {
     "word_count_history": words.word_count_history_job,
     "word_count_incremental": words.word_count_incremental_job,
     "landed_word_count": words.landed_word_count_job,
+    "trending_words": words.trending_words_job,
     "frequent_words": words.frequent_words_job,
     "distinct_words": words.distinct_words_job,
     "valid_votes": votes.valid_votes_log_job,
@@ -28,10 +29,13 @@ JOBS = {
     "current_votes": votes.current_votes_job,
     "favourite_color_count": votes.favourite_color_count_job,
     "color_count_history": votes.color_count_history_job,
+    "color_switches": votes.color_switches_job,
     "latest_user_colors": upserts.latest_user_colors_job,
     "color_counts_from_upserts": upserts.color_counts_from_upserts_job,
     "bank_balance": balances.bank_balance_job,
     "balance_history": balances.balance_history_job,
+    "account_statements": balances.account_statements_job,
+    "double_posted_deposits": balances.double_posted_deposits_job,
     "deposit_log_metrics": balances.deposit_log_metrics_job,
     "land_deposit_log": balances.land_deposit_log_job,
     "bank_balance_incremental": balances.bank_balance_incremental_job,

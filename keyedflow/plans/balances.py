@@ -10,9 +10,10 @@ with a null key, value or amount are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyedflow.functions.days import utc_day
 from keyedflow.operators.records import distinct_records
 from keyedflow.operators.running import one_per_offset, running_sum, store_buckets
 from keyedflow.operators.tables import sum_with_latest
@@ -79,6 +80,50 @@ def log_metrics(deposit_records: DataFrame) -> DataFrame:
     )
 
 
+def account_statements(deposit_records: DataFrame) -> DataFrame:
+    """``key, day, opening, n_records, paid_in, reversed, closing`` for each day a key has deposits.
+
+    A record belongs to the UTC day of its ``ts``. Deposits are first added up per key and day, so
+    the running total of a customer is a window over one small row per day.
+    """
+    amount = F.col("value.amount_deposited").cast("long").alias("amount")
+    counted = distinct_records(
+        deposit_records.where("key IS NOT NULL AND value.amount_deposited IS NOT NULL").select(
+            "log_offset", "key", utc_day(F.col("ts")).alias("day"), amount
+        )
+    )
+    days = counted.groupBy("key", "day").agg(
+        F.count("*").alias("n_records"),
+        F.sum(F.greatest("amount", F.lit(0))).alias("paid_in"),
+        F.sum(F.least("amount", F.lit(0))).alias("reversed"),
+    )
+    until = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum(F.col("paid_in") + F.col("reversed")).over(until)
+    return days.withColumn("closing", closing).select(
+        "key", "day", (F.col("closing") - F.col("paid_in") - F.col("reversed")).alias("opening"),
+        "n_records", "paid_in", "reversed", "closing",
+    )
+
+
+def double_posted_deposits(deposit_records: DataFrame) -> DataFrame:
+    """``log_offset, original_offset, key, amount_deposited`` of deposits sent again at a later offset.
+
+    Two records are the same posting when key, id, names, producer time and amount are equal, nulls
+    included. A redelivered copy has its original's offset, so it never makes a posting double.
+    """
+    posting = ["key", *VALUE_FIELDS]
+    rows = flatten_deposits(deposit_records).where(
+        "key IS NOT NULL AND deposited_at IS NOT NULL AND amount_deposited IS NOT NULL"
+    ).select("log_offset", *posting)
+    repeated = rows.groupBy(*posting).agg(
+        F.min("log_offset").alias("original_offset"), F.max("log_offset").alias("last_offset")
+    ).where("original_offset < last_offset")
+    r, o = rows.alias("r"), repeated.alias("o")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in posting]
+    again = r.join(o, same).where("r.log_offset > o.original_offset")
+    return distinct_records(again.select("r.log_offset", "o.original_offset", "r.key", "r.amount_deposited"))
+
+
 # ---- incremental balance table ----------------------------------------------------------------
 
 
@@ -131,6 +176,16 @@ def deposit_log_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_metrics(read_table(spark, data_dir, "deposit_records"))
 
 
+def account_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily statements of every customer in ``deposit_records``."""
+    return account_statements(read_table(spark, data_dir, "deposit_records"))
+
+
+def double_posted_deposits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits in ``deposit_records`` that repeat an earlier one."""
+    return double_posted_deposits(read_table(spark, data_dir, "deposit_records"))
+
+
 def land_deposit_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands the raw dump as an append-only log table with one row per record."""
     flat = flatten_deposits(read_table(spark, data_dir, "deposit_records"))
@@ -198,3 +253,27 @@ SELECT DISTINCT ON (log_offset) log_offset, timezone('UTC', ts) AS ts, key,
        struct_extract(value, 'amount_deposited') AS amount_deposited
 FROM deposit_records
 """
+
+ACCOUNT_STATEMENTS_SQL = """
+WITH records AS (
+    SELECT DISTINCT ON (log_offset) key, CAST(timezone('UTC', ts) AS DATE) AS day, struct_extract(value, 'amount_deposited') AS amount
+    FROM deposit_records WHERE key IS NOT NULL AND struct_extract(value, 'amount_deposited') IS NOT NULL
+),
+days AS (
+    SELECT key, day, count(*) AS n_records, coalesce(sum(amount) FILTER (WHERE amount > 0), 0)::BIGINT AS paid_in,
+           coalesce(sum(amount) FILTER (WHERE amount < 0), 0)::BIGINT AS reversed
+    FROM records GROUP BY key, day
+)
+SELECT *, (closing - paid_in - reversed)::BIGINT AS opening
+FROM (SELECT *, sum(paid_in + reversed) OVER (PARTITION BY key ORDER BY day)::BIGINT AS closing FROM days)
+"""
+
+DOUBLE_POSTED_DEPOSITS_SQL = f"""
+WITH {_COUNTED_SQL},
+firsts AS (
+    SELECT log_offset, key, amount,
+           min(log_offset) OVER (PARTITION BY key, id, customer_name, deposited_at, amount) AS original_offset
+    FROM counted WHERE deposited_at IS NOT NULL
+)
+SELECT log_offset, original_offset, key, amount AS amount_deposited FROM firsts WHERE log_offset > original_offset
+"""

@@ -94,6 +94,19 @@ def color_count_history(deltas: DataFrame) -> DataFrame:
     return running_sum(deltas, ["color"], "log_offset", "delta", "n").select("log_offset", "color", "n")
 
 
+def color_switches(votes: DataFrame) -> DataFrame:
+    """``from_color, to_color, n_votes, n_users``: votes that moved a user from one colour to another.
+
+    A user's first vote comes from the empty colour. ``votes`` are valid votes in buckets; they are
+    counted per user before they are counted per pair of colours.
+    """
+    moved = previous_value(votes, ["user"], "log_offset", "color", "prev").where("prev IS NULL OR prev != color")
+    per_user = moved.groupBy("user", F.coalesce("prev", F.lit("")).alias("from_color"), F.col("color").alias("to_color"))
+    return per_user.agg(F.count("*").alias("n")).groupBy("from_color", "to_color").agg(
+        F.sum("n").alias("n_votes"), F.count("*").alias("n_users")
+    )
+
+
 # ---- jobs ---------------------------------------------------------------------------------
 
 
@@ -127,6 +140,12 @@ def color_count_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return color_count_history(write_table(color_changes(votes), new_path(spark, "color_changes")))
 
 
+def color_switches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many votes and users moved between each two colours in ``color_votes``."""
+    votes = valid_votes(one_per_offset(read_table(spark, data_dir, "color_votes")))
+    return color_switches(store_buckets(votes, new_path(spark, "valid_vote_rows")))
+
+
 # ---- the same results in DuckDB SQL ( over a view named color_votes) ---------------------------------
 
 # DuckDB's lower() maps capital dotted I to a plain i; the full mapping gives i + U+0307.
@@ -172,3 +191,10 @@ deltas AS (
 )
 SELECT log_offset, color, sum(delta) OVER (PARTITION BY color ORDER BY log_offset)::BIGINT AS n FROM deltas
 """
+
+COLOR_SWITCHES_SQL = f"""
+WITH {_VALID_SQL},
+ordered AS (SELECT user, color, lag(color, 1, '') OVER (PARTITION BY user ORDER BY log_offset) AS prev FROM valid)
+SELECT prev AS from_color, color AS to_color, count(*) AS n_votes, count(DISTINCT user) AS n_users
+FROM ordered WHERE prev <> color GROUP BY prev, color
+"""

@@ -8,9 +8,10 @@ distinct words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyedflow.functions.days import utc_day
 from keyedflow.functions.text import line_words
 from keyedflow.operators.records import distinct_records, flat_map_words, records_by_offset
 from keyedflow.operators.running import one_per_offset, running_sum, store_buckets
@@ -24,6 +25,7 @@ from keyedflow.sources.versioned import commit_version, read_versioned
 
 FREQUENT_SUPPORT = 0.001
 FREQUENT_ERROR = 0.0001
+TRENDING_PER_DAY = 20
 
 
 def line_records(text_lines: DataFrame, landed: bool = False) -> DataFrame:
@@ -69,6 +71,28 @@ def word_count_history(per_line: DataFrame) -> DataFrame:
     return running_sum(per_line, ["word"], "log_offset", "c", "n").select("word", "log_offset", "n")
 
 
+def trending_words(text_lines: DataFrame, per_day: int = TRENDING_PER_DAY) -> DataFrame:
+    """``day, rank, word, n, n_before``: the words whose count rose most since the day before.
+
+    A line belongs to the UTC day of its ``ts``; equal rises are in the order of the words. Each count
+    also stands as the count before of the next day, so one grouping compares the two days, and Spark
+    cuts every task's words to the leading ones before it brings a day together.
+    """
+    lines = distinct_records(
+        text_lines.where("value IS NOT NULL").select("log_offset", utc_day(F.col("ts")).alias("day"), "value")
+    )
+    words = lines.select("day", F.explode(line_words(F.col("value"))).alias("word"))
+    counts = words.groupBy("day", "word").agg(F.count("*").alias("n"))
+    none = F.lit(0).cast("long")
+    today = F.struct("day", F.col("n").alias("n"), none.alias("n_before"))
+    tomorrow = F.struct(F.date_add("day", 1).alias("day"), none.alias("n"), F.col("n").alias("n_before"))
+    both = counts.select("word", F.inline(F.array(today, tomorrow)))
+    rising = both.groupBy("day", "word").agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before")).where("n > n_before")
+    order = Window.partitionBy("day").orderBy((F.col("n_before") - F.col("n")), "word")
+    ranked = rising.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_day)
+    return ranked.select("day", "rank", "word", "n", "n_before")
+
+
 def frequent_words(
     text_lines: DataFrame, support: float = FREQUENT_SUPPORT, error: float = FREQUENT_ERROR, landed: bool = False
 ) -> DataFrame:
@@ -150,6 +174,11 @@ def word_count_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_lines(spark, log, table_dir)
 
 
+def trending_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 words of each day in ``text_lines`` that gained most on the day before."""
+    return trending_words(read_table(spark, data_dir, "text_lines"))
+
+
 def frequent_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words making up at least 0.1% of all words of ``text_lines``, counts within 0.01% of the total."""
     return frequent_words(read_table(spark, data_dir, "text_lines"))

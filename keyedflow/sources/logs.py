@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyedflow.functions.deposits import deposit_json
 from keyedflow.sources.schemas import SCHEMAS
 
 
@@ -79,6 +80,14 @@ def decode_kafka_records(df: DataFrame, value: Column | None = None) -> DataFram
     )
 
 
+def encode_balances(balances: DataFrame) -> DataFrame:
+    """Balance rows as topic records ``key, value``; the value is JSON in the shape of a deposit.
+
+    The member ``amountDeposited`` holds the balance.
+    """
+    return balances.select("key", deposit_json(*(F.col(c) for c in ("id", "customer_name", "deposited_at", "balance"))).alias("value"))
+
+
 def encode_kafka_count(key: Column, n: Column) -> list[Column]:
     """Key and value columns for writing a count to Kafka: UTF-8 key, 8-byte big-endian count."""
     return [

@@ -69,6 +69,8 @@ BALANCES = StructType(
     ]
 )
 
+TOPIC_RECORDS = StructType([StructField("key", StringType()), StructField("value", StringType())])
+
 SCHEMAS = {
     "text_lines": TEXT_LINES,
     "color_votes": COLOR_VOTES,
