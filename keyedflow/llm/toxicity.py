@@ -103,9 +103,8 @@ def train_ftrl(
             n[features] = ni + error**2
             bias_n += error**2
             bias -= alpha / np.sqrt(bias_n) * error
-    final = weights(z, n)
-    index = np.flatnonzero(final)
-    return SparseWeights(index, final[index].astype(np.float32), bias, bits)
+    index = np.flatnonzero(np.abs(z) > l1)
+    return SparseWeights(index, weights(z[index], n[index]).astype(np.float32), bias, bits)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> SparseWeights:
