@@ -23,7 +23,14 @@ MAX_REPEATED_PERCENT = 20
 # Texts of fewer words are not compared with their language.
 MIN_COMPARED_WORDS = 50
 MAX_CLASS_DISTANCE = 0.25
+# Highest word distance in any case, which only a single word that is far too frequent reaches.
 MAX_WORD_DISTANCE = 0.45
+# A text without a common word has a distance that depends on the language. Long texts may reach this share
+# of it; short ones are more ragged and may reach more, by this slack over the root of the common words expected.
+WORD_DISTANCE_SHARE = 0.5
+WORD_DISTANCE_SLACK = 2.0
+# Where fewer common words are expected, as in scripts without spaces, their absence says nothing.
+MIN_EXPECTED_WORDS = 10
 # Common words compared per language, and entries of the sketch that finds them.
 COMMON_WORDS = 20
 SKETCH_ENTRIES = 10_000
@@ -136,21 +143,37 @@ def common_words(docs: DataFrame) -> DataFrame:
 
 
 def _usual(measured: DataFrame) -> DataFrame:
-    """``lang, usual_classes, usual_shares``: average histograms of the texts long enough to compare."""
+    """``lang, usual_classes, usual_shares``: average histograms of the texts long enough to compare.
+
+    ``distance_without_common`` is the word distance of a text that has none of the common words.
+    """
     compared = measured.filter(F.col("shares").isNotNull() & (F.col("n_words") >= MIN_COMPARED_WORDS))
 
     def average(name: str, size: int) -> Column:
         return F.filter(F.array(*(F.avg(F.get(name, F.lit(i))) for i in range(size))), lambda x: x.isNotNull())
 
-    return compared.groupBy("lang").agg(
+    usual = compared.groupBy("lang").agg(
         average("classes", _CLASS_COUNT).alias("usual_classes"), average("shares", COMMON_WORDS + 1).alias("usual_shares")
     )
+    without_common = F.transform("usual_shares", lambda share, i: F.when(i == F.size("usual_shares") - 1, 1.0).otherwise(0.0))
+    return usual.withColumn("distance_without_common", jensen_shannon(without_common, F.col("usual_shares")))
+
+
+def _word_limit() -> Column:
+    """Column: the word distance from which a text is unlike its language.
+
+    Texts without a language may be in any, so no common word has to be in them.
+    """
+    expected = F.col("n_words") * (1 - F.element_at("usual_shares", -1))
+    part = F.least(F.lit(1.0), WORD_DISTANCE_SHARE + WORD_DISTANCE_SLACK / F.sqrt(expected))
+    limit = F.when((F.col("lang") != "") & (expected >= MIN_EXPECTED_WORDS), part * F.col("distance_without_common"))
+    return F.least(F.lit(MAX_WORD_DISTANCE), limit)
 
 
 def _judged(measured: DataFrame, usual: DataFrame) -> DataFrame:
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     compared = F.col("n_words") >= MIN_COMPARED_WORDS
-    unusual = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
+    unusual = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") >= _word_limit())
     return (
         measured.join(F.broadcast(usual), "lang", "left")
         .withColumns(

@@ -197,6 +197,28 @@ def test_rule_counts_equal_plain_counts(spark, docs, empty):
     assert quality_rules.keep_usual(spark, empty).count() == 0
 
 
+# Made-up languages: eight words that make up about 20% of a text, and many rarer ones.
+LANGUAGES = {
+    "en": ("the of and to in is that it".split(), [f"stone{i}" for i in range(900)]),
+    "de": ("der die und das ist nicht ein zu".split(), [f"stein{i}" for i in range(900)]),
+}
+
+
+def text_in(lang, seed, n):
+    common, others = LANGUAGES[lang]
+    draw = random.Random(seed)
+    return " ".join(draw.choice(common if draw.random() < 0.2 else others) for _ in range(n))
+
+
+def test_texts_in_another_language_are_unusual(spark):
+    rows = [(i, text_in(lang, i, 60 + 5 * i), lang) for lang in LANGUAGES for i in range(60)]
+    wrong = [(1000 + n, text_in("de", n, n), "en") for n in (60, 150, 600)]
+    salad = [(2000, " ".join(random.Random(7).choices(LANGUAGES["en"][1], k=300)), "en")]
+    docs = spark.createDataFrame(rows + wrong + salad, "doc_id long, text string, lang string")
+    verdicts = quality_rules.quality_verdicts(spark, docs, ["doc_id"]).filter("NOT kept AND NOT base_failed")
+    assert sorted(r["doc"]["doc_id"] for r in verdicts.collect()) == [1060, 1150, 1600, 2000]
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("block", "net", "/"), ("allow", "a.net", "/x/"), ("block", "a.net", "/x/y")], "verdict string, host string, path string")
     urls = ["http://b.NET/q?z", "http://w.a.net/x/1", "http://a.net/x/y#", "http://network/", "http://net", None, "a.net/x/", "http://a.net/x/1"]
