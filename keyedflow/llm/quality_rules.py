@@ -23,7 +23,7 @@ MAX_REPEATED_PERCENT = 20
 # Texts of fewer words are not compared with their language.
 MIN_COMPARED_WORDS = 50
 MAX_CLASS_DISTANCE = 0.25
-# Highest word distance in any case, which only a single word that is far too frequent reaches.
+# Highest word distance of a text with more common words than usual: one of them is then far too frequent.
 MAX_WORD_DISTANCE = 0.45
 # A text without a common word has a distance that depends on the language. Long texts may reach this share
 # of it; short ones are more ragged and may reach more, by this slack over the root of the common words expected.
@@ -34,8 +34,11 @@ MIN_EXPECTED_WORDS = 10
 # Common words compared per language, and entries of the sketch that finds them.
 COMMON_WORDS = 20
 SKETCH_ENTRIES = 10_000
-# A language needs this share of all documents for a reference of its own, so there are at most 1,000.
-MIN_LANGUAGE_SHARE = 0.001
+# So many of the most frequent languages have references of their own, if they have enough documents.
+MAX_LANGUAGES = 1_000
+MIN_LANGUAGE_DOCUMENTS = 20
+# Stands for all other languages together, and for documents without one.
+_MIXED = ""
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -67,7 +70,7 @@ def _measured(texts: DataFrame, common: DataFrame) -> DataFrame:
     Words in repeated windows are found by sorting the hashes of all windows together with their
     places; equal ones then stand side by side. Only texts that have any are sorted. ``classes`` has
     the share of each character class, ``shares`` that of each common word and of all other words;
-    ``shares`` is null for a language without common words.
+    ``shares`` is null where no text of the language has a word.
     """
     text, no_numbers = F.col("text"), F.array().cast("array<int>")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
@@ -126,26 +129,31 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def common_words(docs: DataFrame) -> DataFrame:
-    """``lang, common``: the most frequent words of each language with enough documents.
+def _with_reference(texts: DataFrame) -> DataFrame:
+    """``texts`` with the language whose reference they are compared with, which may be the mixed one."""
+    counts = texts.filter(F.col("lang") != _MIXED).groupBy("lang").agg(F.count("*").alias("n"))
+    frequent = counts.filter(F.col("n") >= MIN_LANGUAGE_DOCUMENTS).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
+    own = [r["lang"] for r in frequent.collect()]
+    return texts.withColumn("lang", F.when(F.col("lang").isin(own), F.col("lang")).otherwise(_MIXED))
 
-    They come from a mergeable sketch over every word of every document. Documents without a
-    language form one of their own. At most 1,000 rows.
+
+def common_words(texts: DataFrame) -> DataFrame:
+    """``lang, common``: the most frequent words of each ``lang`` of ``texts``.
+
+    They come from a mergeable sketch over every word of every text.
     """
-    texts = _texts(docs).select("text", "lang")
-    counts = texts.groupBy("lang").agg(F.count("*").alias("n"))
-    least = (counts.agg(F.sum("n")).first()[0] or 0) * MIN_LANGUAGE_SHARE
-    languages = F.broadcast(counts.filter(F.col("n") >= least).select("lang"))
-    words = texts.join(languages, "lang").select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
     top = words.groupBy("lang").agg(F.expr(f"approx_top_k(word, {COMMON_WORDS}, {SKETCH_ENTRIES})").alias("top"))
     rows = [(r["lang"], sorted(w["item"] for w in r["top"])) for r in top.collect()]
-    return docs.sparkSession.createDataFrame(rows, "lang string, common array<string>")
+    return texts.sparkSession.createDataFrame(rows, "lang string, common array<string>")
 
 
 def _usual(measured: DataFrame) -> DataFrame:
     """``lang, usual_classes, usual_shares``: average histograms of the texts long enough to compare.
 
-    ``distance_without_common`` is the word distance of a text that has none of the common words.
+    ``distance_without_common`` is the word distance of a text that has none of the common words. Texts
+    of the mixed languages are compared with the characters of all texts, since few or odd ones would
+    make a poor average.
     """
     compared = measured.filter(F.col("shares").isNotNull() & (F.col("n_words") >= MIN_COMPARED_WORDS))
 
@@ -156,24 +164,32 @@ def _usual(measured: DataFrame) -> DataFrame:
         average("classes", _CLASS_COUNT).alias("usual_classes"), average("shares", COMMON_WORDS + 1).alias("usual_shares")
     )
     without_common = F.transform("usual_shares", lambda share, i: F.when(i == F.size("usual_shares") - 1, 1.0).otherwise(0.0))
-    return usual.withColumn("distance_without_common", jensen_shannon(without_common, F.col("usual_shares")))
+    overall = compared.agg(average("classes", _CLASS_COUNT).alias("overall_classes"))
+    return (
+        usual.crossJoin(F.broadcast(overall))
+        .withColumn("usual_classes", F.when(F.col("lang") == _MIXED, F.col("overall_classes")).otherwise(F.col("usual_classes")))
+        .withColumn("distance_without_common", jensen_shannon(without_common, F.col("usual_shares")))
+        .drop("overall_classes")
+    )
 
 
-def _word_limit() -> Column:
-    """Column: the word distance from which a text is unlike its language.
+def _unusual_words() -> Column:
+    """Column: whether a text has far too much of a common word, or too few common words for its language.
 
-    Texts without a language may be in any, so no common word has to be in them.
+    Texts of the mixed languages may be in any, so no common word has to be in them.
     """
-    expected = F.col("n_words") * (1 - F.element_at("usual_shares", -1))
+    others, usual_others = F.element_at("shares", -1), F.element_at("usual_shares", -1)
+    too_frequent = (F.col("word_distance") > MAX_WORD_DISTANCE) & (others < usual_others)
+    expected = F.col("n_words") * (1 - usual_others)
     part = F.least(F.lit(1.0), WORD_DISTANCE_SHARE + WORD_DISTANCE_SLACK / F.sqrt(expected))
-    limit = F.when((F.col("lang") != "") & (expected >= MIN_EXPECTED_WORDS), part * F.col("distance_without_common"))
-    return F.least(F.lit(MAX_WORD_DISTANCE), limit)
+    too_few = (F.col("lang") != _MIXED) & (expected >= MIN_EXPECTED_WORDS) & (F.col("word_distance") >= part * F.col("distance_without_common"))
+    return too_frequent | too_few
 
 
 def _judged(measured: DataFrame, usual: DataFrame) -> DataFrame:
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     compared = F.col("n_words") >= MIN_COMPARED_WORDS
-    unusual = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") >= _word_limit())
+    unusual = (F.col("class_distance") > MAX_CLASS_DISTANCE) | _unusual_words()
     return (
         measured.join(F.broadcast(usual), "lang", "left")
         .withColumns(
@@ -193,11 +209,12 @@ def quality_verdicts(spark: SparkSession, docs: DataFrame, carried: Sequence[str
 
     Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
     class_distance, word_distance``. A null text has no words and fails. The distances are null for
-    texts under ``MIN_COMPARED_WORDS`` words and for languages with too few documents, which only the
-    base rules judge. The measured rows are written once, since the references come from all of them.
+    texts under ``MIN_COMPARED_WORDS`` words, which only the base rules judge. The measured rows are
+    written once, since the references come from all of them.
     """
     path = new_path(spark, "measured-texts")
-    _measured(_texts(docs, carried), common_words(docs)).write.parquet(path)
+    texts = _with_reference(_texts(docs, carried))
+    _measured(texts, common_words(texts)).write.parquet(path)
     measured = spark.read.parquet(path)
     return _judged(measured, _usual(measured))
 

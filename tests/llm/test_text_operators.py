@@ -219,6 +219,18 @@ def test_texts_in_another_language_are_unusual(spark):
     assert sorted(r["doc"]["doc_id"] for r in verdicts.collect()) == [1060, 1150, 1600, 2000]
 
 
+def test_texts_of_rare_or_unknown_languages_are_compared_too(spark):
+    usual = spark.range(30_000).selectExpr("id AS doc_id", "'short text' AS text", "'en' AS lang")
+    rows = [(100_000 + i, text_in("en", i, 200), "en") for i in range(60)]
+    rows += [(200_000 + i, text_in("de", i, 200), lang) for i, lang in enumerate(["xx", "yy", None])]
+    table = [" ".join(f"| {i * j} |" for j in range(100)) for i in range(2, 5)]  # made-up table rows
+    rows += [(300_000 + i, text, lang) for i, (text, lang) in enumerate(zip(table, ["xx", "zz", None], strict=True))]
+    rows += [(400_000 + i, text_in("de", i, 200), "de") for i in range(25)] + [(500_000, text_in("en", 1, 200), "de")]
+    docs = usual.union(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    verdicts = quality_rules.quality_verdicts(spark, docs, ["doc_id"]).filter("NOT kept AND NOT base_failed")
+    assert sorted(r["doc"]["doc_id"] for r in verdicts.collect()) == [300_000, 300_001, 300_002, 500_000]
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("block", "net", "/"), ("allow", "a.net", "/x/"), ("block", "a.net", "/x/y")], "verdict string, host string, path string")
     urls = ["http://b.NET/q?z", "http://w.a.net/x/1", "http://a.net/x/y#", "http://network/", "http://net", None, "a.net/x/", "http://a.net/x/1"]
