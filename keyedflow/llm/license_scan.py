@@ -24,6 +24,11 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    (
+        "GPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+        " as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -31,18 +36,45 @@ TEMPLATES = (
 
 _LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 _NOTICE = r"(?i)licen[cs]|copyright|permission is hereby granted|spdx"
+# Lines before and after a notice line that are compared together with it.
+_SPANS = ((0, 0), (0, 1), (1, 0), (1, 1), (1, 2), (2, 2))
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
+_SPDX_NAME = r"\(*\w[\w.:-]*\+?\)*"
+_SPDX = rf"(?i:SPDX-License-Identifier):[ \t]*({_SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_NAME})*)"
 
 
 def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _notices(text: Column) -> Column:
+    """Column: the parts of a text that may be licence notices.
+
+    These are the lines that mention a licence, runs of their neighbours, as notices are often wrapped,
+    and their whole paragraphs. Lines without a letter or digit part paragraphs.
+    """
+
+    def runs(lines: Column) -> Column:
+        def around(i: Column) -> Column:
+            starts = [(F.greatest(i - before, F.lit(0)), i + after) for before, after in _SPANS]
+            return F.array(*(F.array_join(F.slice(lines, start + 1, end - start + 1), "\n") for start, end in starts))
+
+        places = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(_NOTICE), i)), lambda i: i.isNotNull())
+        return F.array_append(F.flatten(F.transform(places, around)), F.array_join(lines, "\n"))
+
+    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), lambda p: p.rlike(_NOTICE))
+    return F.when(text.rlike(_NOTICE), F.array_distinct(F.flatten(F.transform(F.transform(paragraphs, lambda p: F.split(p, "\n")), runs))))
+
+
 def notice_licences(notices: DataFrame, templates: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
     """``notice, licence, likeness`` for each distinct notice that is like a template.
 
     ``templates`` has ``licence, text``. Terms are weighted by how few templates have them; a term that
-    none has weighs most. Of equally like templates the first by name counts.
+    none has weighs most. Of equally like templates the first by name counts. An SPDX line names its
+    licence itself, which is taken as written.
     """
+    notices = notices.select("notice").distinct().withColumn("spdx", F.regexp_extract("notice", _SPDX, 1))
+    named = notices.filter("spdx != ''").select("notice", F.col("spdx").alias("licence"), F.lit(1.0).alias("likeness"))
     numbered = templates.distinct().select("licence", F.xxhash64("licence", "text").alias("template"), F.explode(_terms(F.col("text"))).alias("term"))
     counted = numbered.groupBy("licence", "template", "term").agg(F.count("*").alias("n"))
     total = templates.distinct().count()
@@ -51,14 +83,14 @@ def notice_licences(notices: DataFrame, templates: DataFrame, least: float = LEA
     lengths = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     vectors = weighted.join(lengths, "template").select("licence", "template", "term", (F.col("weight") / F.col("length")).alias("part"))
 
-    terms = notices.select("notice").distinct().select("notice", F.explode(_terms(F.col("notice"))).alias("term"))
+    terms = notices.filter("spdx = ''").select("notice", F.explode(_terms(F.col("notice"))).alias("term"))
     terms = terms.groupBy("notice", "term").agg(F.count("*").alias("n")).join(rarity, "term", "left")
     terms = terms.withColumn("weight", F.col("n") * F.coalesce("idf", F.log(F.lit(1.0 + total)) + 1))
     sizes = terms.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"))
     products = terms.join(vectors, "term").groupBy("notice", "licence", "template").agg(F.sum(F.col("weight") * F.col("part")).alias("product"))
     likeness = products.join(sizes, "notice").select("notice", "licence", F.round(F.col("product") / F.col("size"), 6).alias("likeness"))
     best = likeness.filter(F.col("likeness") >= least).groupBy("notice").agg(F.min(F.struct((-F.col("likeness")).alias("minus"), "licence")).alias("best"))
-    return best.select("notice", "best.licence", (-F.col("best.minus")).alias("likeness"))
+    return best.select("notice", "best.licence", (-F.col("best.minus")).alias("likeness")).union(named)
 
 
 def _is_licence_file() -> Column:
@@ -69,12 +101,12 @@ def scan_licences(spark: SparkSession, files: DataFrame, templates: DataFrame, l
     """``path, licence, likeness, found_in`` for every row of ``files`` (path, text).
 
     ``found_in`` is ``notice`` for a licence named in the file itself, the folder whose licence file
-    decides otherwise, and null where neither is found. Every line that mentions a licence is a notice;
-    a licence file is one as a whole, and its lines as well. A null path is in no folder, so only its own
+    decides otherwise, and null where neither is found. Every line that mentions a licence is a notice,
+    alone and with the lines around it; a licence file is one as a whole as well. A null path is in no folder, so only its own
     notices count. Rows with the same path share what is found in any of them.
     """
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_NOTICE))
-    notices = F.explode(F.when(_is_licence_file(), F.array_append(lines, F.col("text"))).otherwise(lines))
+    parts = _notices(F.col("text"))
+    notices = F.explode(F.when(_is_licence_file(), F.array_append(F.coalesce(parts, F.array().cast("array<string>")), F.col("text"))).otherwise(parts))
     # notices and paths are used several times below; their tables are small next to the texts
     stored = new_path(spark, "licence-notices")
     files.select("path", notices.alias("notice")).write.parquet(f"{stored}/notices")

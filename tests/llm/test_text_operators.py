@@ -263,3 +263,30 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
         ],
         key=repr,
     )
+
+
+def test_wrapped_notices_count_before_the_folder(spark):
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    gpl = """# Copyright (C) 2020 Someone
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    code = "\n".join(f"value_{i} = compute(item_{i}, {i})" for i in range(200))  # made-up source code
+    files = [
+        ("LICENSE", "Released under the MIT License."),
+        ("a.c", f"{mpl}\n{code}"),
+        ("b.py", f"{gpl}\n\n{code}"),
+        ("c.py", f"# SPDX-License-Identifier: Apache-2.0\n{code}"),
+        ("d.c", f"/* SPDX-License-Identifier: (GPL-2.0-only OR Zlib) */\n{code}"),
+        ("e.py", f"{code}\n# Licensed under the Apache\n# License, Version 2.0.\n{code}"),
+        ("f.py", code),
+    ]
+    found = scan_licences(spark, spark.createDataFrame(files, "path string, text string"), template_table(spark))
+    assert {r["path"]: (r["licence"], r["found_in"]) for r in found.collect()} == {
+        "LICENSE": ("MIT", "notice"), "a.c": ("MPL-2.0", "notice"), "b.py": ("GPL-3.0", "notice"), "c.py": ("Apache-2.0", "notice"),
+        "d.c": ("(GPL-2.0-only OR Zlib)", "notice"), "e.py": ("Apache-2.0", "notice"), "f.py": ("MIT", ""),
+    }
