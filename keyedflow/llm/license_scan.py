@@ -8,6 +8,8 @@ once, however many files carry it.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,26 +18,81 @@ from keyedflow.session import new_path
 # Cosine from which a notice counts as the template's licence.
 LEAST_LIKENESS = 0.6
 
-# Notices by which public licences are usually applied: licence, text.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+# Every name is put into every wording, so that only the name decides between close variants.
+_WORDINGS = ("{}", "Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
+_NAMES = (
+    ("Apache-1.1", "the Apache License, Version 1.1"),
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-2-Clause", "the Simplified BSD License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("BSD-3-Clause", "the New BSD License"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0"),
+    ("CC0-1.0", "the Creative Commons CC0 1.0 Universal Public Domain Dedication"),
+    ("CC0-1.0", "CC0 1.0"),
+    ("EPL-1.0", "the Eclipse Public License, Version 1.0"),
+    ("EPL-2.0", "the Eclipse Public License, Version 2.0"),
+    ("ISC", "the ISC License"),
+    ("MIT", "the MIT License"),
+    ("MPL-1.1", "the Mozilla Public License, v. 1.1"),
+    ("MPL-2.0", "the Mozilla Public License, v. 2.0"),
+)
+# Licence, name, version and date of the GNU licences; without a version the name stands for the family.
+_GNU = (
+    ("AGPL", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GPL", "GNU General Public License", "1", "February 1989"),
+    ("GPL", "GNU General Public License", "2", "June 1991"),
+    ("GPL", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL", "GNU Lesser General Public License", "3", "29 June 2007"),
+)
+_CC_VERSIONS = (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+_CC_TERMS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+# Notices with a wording of their own.
+_HEADERS = (
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
-        " as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
-    ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by"
+    " the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+
+
+def notice_templates() -> list[tuple[str, str]]:
+    """``licence, text`` of the notices by which public licences are usually applied."""
+    names, headers = list(_NAMES), list(_HEADERS)
+    for family, name, version, date in _GNU:
+        licence = f"{family}-{version}" if "." in version else f"{family}-{version}.0"
+        names += [(licence, f"the {name}, version {version}"), (licence, f"the {family}v{version}"), (licence, f"the {family} {version}")]
+        names.append((family, f"the {name}"))
+        headers += [(licence, f"{name} Version {version}, {date}"), (licence, _GNU_HEADER.format(name, version))]
+    for version, port in _CC_VERSIONS:
+        for short, terms in _CC_TERMS:
+            licence = f"CC-{short}-{version}"
+            names += [(licence, f"a Creative Commons {terms} {version} {port} License"), (licence, f"CC {short} {version}")]
+            headers += [(licence, f"{terms} {version} {port}"), (licence, f"Creative Commons {terms} {version} {port} Public License")]
+    return headers + [(licence, wording.format(name)) for licence, name in names for wording in _WORDINGS]
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """``licence, text`` of whole licence files, which the folder ``licences`` holds by name."""
+    files = (f for f in resources.files(__package__).joinpath("licences").iterdir() if f.name.endswith(".txt"))
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files)
+
 
 _LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
-_NOTICE = r"(?i)licen[cs]|copyright|permission is hereby granted|spdx"
+_NOTICE = r"(?i)licen[cs]|copyright|permission is hereby granted|spdx|\battribution(-\w+)* [1-4]\.[05]"
 # Lines before and after a notice line that are compared together with it.
 _SPANS = ((0, 0), (0, 1), (1, 0), (1, 1), (1, 2), (2, 2))
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
@@ -141,5 +198,5 @@ def scan_licences(spark: SparkSession, files: DataFrame, templates: DataFrame, l
 
 
 def template_table(spark: SparkSession) -> DataFrame:
-    """The usual notices of public licences as ``licence, text``."""
-    return spark.createDataFrame(TEMPLATES, "licence string, text string")
+    """The usual notices and the whole texts of public licences as ``licence, text``."""
+    return spark.createDataFrame(notice_templates() + licence_texts(), "licence string, text string")

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from keyedflow.llm import decontamination, near_duplicates, packing, quality_rules, token_counts, token_records, url_filters
-from keyedflow.llm.license_scan import scan_licences, template_table
+from keyedflow.llm.license_scan import licence_texts, scan_licences, template_table
 from keyedflow.llm.tokenizing import TextEncoder, tokenizer_path
 from keyedflow.session import new_path
 
@@ -290,3 +290,24 @@ def test_wrapped_notices_count_before_the_folder(spark):
         "LICENSE": ("MIT", "notice"), "a.c": ("MPL-2.0", "notice"), "b.py": ("GPL-3.0", "notice"), "c.py": ("Apache-2.0", "notice"),
         "d.c": ("(GPL-2.0-only OR Zlib)", "notice"), "e.py": ("Apache-2.0", "notice"), "f.py": ("MIT", ""),
     }
+
+
+def test_close_licences_are_told_apart(spark):
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This file is licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 3.0 Unported License.": "CC-BY-ND-3.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Released under the ISC License.": "ISC",
+        "Released under the BSD 2-Clause License.": "BSD-2-Clause",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": "AGPL-3.0",
+    }
+    files = [(f"notice{i}/a.txt", text, licence) for i, (text, licence) in enumerate(notices.items())]
+    files += [(f"{name}/LICENSE", f"Copyright (c) 2020 Some People\n\n{text}", name) for name, text in licence_texts()]
+    found = scan_licences(spark, spark.createDataFrame(files, "path string, text string, want string"), template_table(spark))
+    assert {r["path"]: r["licence"] for r in found.collect()} == {path: licence for path, _, licence in files}
