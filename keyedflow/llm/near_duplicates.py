@@ -205,6 +205,13 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, blo
     return dealt.groupBy("half", "leaf", "i", "j").applyInPandas(link, "a long, b long").distinct()
 
 
+def _with_roots(spark: SparkSession, distinct: DataFrame, distance: int) -> DataFrame:
+    """``distinct``, a row per fingerprint, with the ``root`` that all fingerprints of a group share."""
+    group = components(spark, fingerprint_links(distinct.select("fingerprint"), distance))
+    linked = distinct.join(group.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return linked.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(
     spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -218,25 +225,26 @@ def near_duplicate_groups(
     docs.select("doc_id", simhash_column(F.col("text"), words).alias("fingerprint")).write.parquet(path)
     stored = spark.read.parquet(path)
     distinct = stored.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    group = components(spark, fingerprint_links(distinct.select("fingerprint"), distance))
-    linked = distinct.join(group.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    linked = linked.withColumn("root", F.coalesce("root", "fingerprint"))
+    linked = _with_roots(spark, distinct, distance)
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = linked.join(smallest, "root").select("fingerprint", "component_id")
     return stored.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
 
-    Of repeated rows with that id one stays. Rows without an id cannot be told apart and all stay.
+    Rows are told apart by a number written with them, so ids may be repeated or missing; a row without
+    an id is only kept if its whole group has none.
     """
-    groups = near_duplicate_groups(spark, docs)
-    chosen = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.filter(F.col("doc_id").isNotNull())
-    return named.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(
-        docs.filter(F.col("doc_id").isNull())
-    )
+    path = new_path(spark, "fingerprinted-documents")
+    numbered = docs.select(F.struct("*").alias("doc"), simhash_column(F.col("text")).alias("fingerprint"))
+    numbered.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    distinct = stored.groupBy("fingerprint").agg(F.min(place).alias("first"))
+    chosen = _with_roots(spark, distinct, MAX_DISTANCE).groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return stored.join(chosen, "row", "left_semi").select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,6 +142,13 @@ def test_fingerprints_and_groups(spark, docs, empty):
     assert near_duplicates.near_duplicate_groups(spark, empty).count() == 0
 
 
+def test_repeated_and_missing_ids_lose_no_text(spark):
+    a, b, c = (prose(seed, 100) for seed in (11, 12, 13))
+    rows = [(7, a), (7, b), (8, a), (None, b), (None, c), (None, c)]
+    kept = near_duplicates.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert spark_rows(kept) == sorted([(7, a), (7, b), (None, c)], key=repr)
+
+
 def test_vantage_point_trees_lose_no_link(spark):
     draw = random.Random(5)
     prints = {draw.getrandbits(64) for _ in range(300)}
