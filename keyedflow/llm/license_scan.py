@@ -124,14 +124,14 @@ def _notices(text: Column) -> Column:
 
 
 def notice_licences(notices: DataFrame, templates: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
-    """``notice, licence, likeness`` for each distinct notice that is like a template.
+    """``notice_id, licence, likeness`` for each distinct notice (notice_id, notice) that is like a template.
 
     ``templates`` has ``licence, text``. Terms are weighted by how few templates have them; a term that
     none has weighs most. Of equally like templates the first by name counts. An SPDX line names its
     licence itself, which is taken as written.
     """
-    notices = notices.select("notice").distinct().withColumn("spdx", F.regexp_extract("notice", _SPDX, 1))
-    named = notices.filter("spdx != ''").select("notice", F.col("spdx").alias("licence"), F.lit(1.0).alias("likeness"))
+    notices = notices.select("notice_id", "notice").dropDuplicates(["notice_id"]).withColumn("spdx", F.regexp_extract("notice", _SPDX, 1))
+    named = notices.filter("spdx != ''").select("notice_id", F.col("spdx").alias("licence"), F.lit(1.0).alias("likeness"))
     numbered = templates.distinct().select("licence", F.xxhash64("licence", "text").alias("template"), F.explode(_terms(F.col("text"))).alias("term"))
     counted = numbered.groupBy("licence", "template", "term").agg(F.count("*").alias("n"))
     total = templates.distinct().count()
@@ -140,14 +140,18 @@ def notice_licences(notices: DataFrame, templates: DataFrame, least: float = LEA
     lengths = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     vectors = weighted.join(lengths, "template").select("licence", "template", "term", (F.col("weight") / F.col("length")).alias("part"))
 
-    terms = notices.filter("spdx = ''").select("notice", F.explode(_terms(F.col("notice"))).alias("term"))
-    terms = terms.groupBy("notice", "term").agg(F.count("*").alias("n")).join(rarity, "term", "left")
+    terms = notices.filter("spdx = ''").select("notice_id", F.explode(_terms(F.col("notice"))).alias("term"))
+    terms = terms.groupBy("notice_id", "term").agg(F.count("*").alias("n")).join(F.broadcast(rarity), "term", "left")
     terms = terms.withColumn("weight", F.col("n") * F.coalesce("idf", F.log(F.lit(1.0 + total)) + 1))
-    sizes = terms.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"))
-    products = terms.join(vectors, "term").groupBy("notice", "licence", "template").agg(F.sum(F.col("weight") * F.col("part")).alias("product"))
-    likeness = products.join(sizes, "notice").select("notice", "licence", F.round(F.col("product") / F.col("size"), 6).alias("likeness"))
-    best = likeness.filter(F.col("likeness") >= least).groupBy("notice").agg(F.min(F.struct((-F.col("likeness")).alias("minus"), "licence")).alias("best"))
-    return best.select("notice", "best.licence", (-F.col("best.minus")).alias("likeness")).union(named)
+    # no cosine is above the length of the part whose terms are in templates, over the whole length
+    known = F.sum(F.when(F.col("idf").isNotNull(), F.col("weight") ** 2))
+    sizes = terms.groupBy("notice_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"), F.sqrt(known).alias("known"))
+    sizes = sizes.filter(F.col("known") >= (least - 1e-6) * F.col("size"))
+    terms = terms.join(sizes.select("notice_id"), "notice_id", "left_semi")
+    products = terms.join(F.broadcast(vectors), "term").groupBy("notice_id", "licence", "template").agg(F.sum(F.col("weight") * F.col("part")).alias("product"))
+    likeness = products.join(sizes, "notice_id").select("notice_id", "licence", F.round(F.col("product") / F.col("size"), 6).alias("likeness"))
+    best = likeness.filter(F.col("likeness") >= least).groupBy("notice_id").agg(F.min(F.struct((-F.col("likeness")).alias("minus"), "licence")).alias("best"))
+    return best.select("notice_id", "best.licence", (-F.col("best.minus")).alias("likeness")).union(named)
 
 
 def _is_licence_file() -> Column:
@@ -166,11 +170,11 @@ def scan_licences(spark: SparkSession, files: DataFrame, templates: DataFrame, l
     notices = F.explode(F.when(_is_licence_file(), F.array_append(F.coalesce(parts, F.array().cast("array<string>")), F.col("text"))).otherwise(parts))
     # notices and paths are used several times below; their tables are small next to the texts
     stored = new_path(spark, "licence-notices")
-    files.select("path", notices.alias("notice")).write.parquet(f"{stored}/notices")
+    files.select("path", notices.alias("notice")).withColumn("notice_id", F.unhex(F.sha2("notice", 256))).write.parquet(f"{stored}/notices")
     files.select("path").write.parquet(f"{stored}/paths")
     folder = F.regexp_replace("path", r"/?[^/]*$", "").alias("folder")
     named = spark.read.parquet(f"{stored}/notices")
-    named.join(notice_licences(named, templates, least), "notice").select(
+    named.select("path", "notice_id").join(notice_licences(named, templates, least), "notice_id").select(
         "path", folder, _is_licence_file().alias("is_licence"), "licence", "likeness"
     ).write.parquet(f"{stored}/found")
     found = spark.read.parquet(f"{stored}/found")
