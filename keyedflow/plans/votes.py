@@ -22,26 +22,30 @@ from keyedflow.operators.records import (
 from keyedflow.operators.running import BUCKET, one_per_offset, previous_value, running_sum, store_buckets
 from keyedflow.operators.tables import count_current_values, latest_per_key
 from keyedflow.session import new_path
-from keyedflow.sources.logs import read_table
+from keyedflow.sources.logs import order_column, read_table
 from keyedflow.sources.tables import write_table
 
 
-def valid_votes(color_votes: DataFrame) -> DataFrame:
+def valid_votes(color_votes: DataFrame, *keep: str) -> DataFrame:
     """``log_offset, user, color`` of every valid vote row, copies of a redelivery included.
 
+    The columns ``keep`` come along, and so does the order of a log that has one of its own (see
+    :func:`keyedflow.sources.decode_kafka_records`).
+
     The steps are those of the vote pipeline: keep texts with a comma, re-key by the lower-case
     user, map the value to the upper-case colour, keep allowed colours. Catalyst folds them into
     one filter and one projection, and pushes the null check into the scan. Copies do not change
     who holds which colour, so the table-like results below use this directly and skip the
     de-duplication.
     """
+    others = [*keep, *({order_column(color_votes)} - {"log_offset"})]
     return (
-        color_votes.select("log_offset", "value")
+        color_votes.select("log_offset", "value", *others)
         .transform(filter_contains, ",")
         .transform(select_key, vote_user(F.col("value")), "user")
         .transform(map_values, vote_color)
         .transform(filter_allowed_values, ALLOWED_COLORS)
-        .select("log_offset", "user", F.col("value").alias("color"))
+        .select("log_offset", "user", F.col("value").alias("color"), *others)
     )
 
 
@@ -61,12 +65,12 @@ def invalid_vote_log(color_votes: DataFrame, landed: bool = False) -> DataFrame:
 
 def current_votes(color_votes: DataFrame) -> DataFrame:
     """``user, color, log_offset``: each voter's current colour and the vote that set it."""
-    return latest_per_key(valid_votes(color_votes), "user", "log_offset", ["color"])
+    return latest_per_key(valid_votes(color_votes), "user", order_column(color_votes), ["color"])
 
 
 def favourite_color_counts(color_votes: DataFrame) -> DataFrame:
     """``color, n``: users whose current colour it is, for every colour of some valid vote."""
-    return count_current_values(valid_votes(color_votes), "user", "color", "log_offset", "color")
+    return count_current_values(valid_votes(color_votes), "user", "color", order_column(color_votes), "color")
 
 
 def color_changes(votes: DataFrame) -> DataFrame:

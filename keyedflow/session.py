@@ -72,6 +72,11 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` that Spark has written completely, in no particular order."""
     p, fs = _fs(spark, f"{pattern}/_SUCCESS")

@@ -57,6 +57,15 @@ def kafka_source_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     }
 
 
+# Column that orders records where their offsets do not.
+LOG_ORDER = "log_order"
+
+
+def order_column(log: DataFrame) -> str:
+    """The column that tells which of two records of ``log`` is later."""
+    return LOG_ORDER if LOG_ORDER in log.columns else "log_offset"
+
+
 # Bits of log_offset that hold the Kafka offset; the partition number goes above them.
 KAFKA_OFFSET_BITS = 48
 
@@ -66,8 +75,9 @@ def decode_kafka_records(df: DataFrame, value: Column | None = None) -> DataFram
 
     ``value`` decodes the raw bytes (default: UTF-8 text). A Kafka offset is unique and ordered
     only within one partition, so ``log_offset`` puts the partition number above the offset's
-    48 bits: record identity holds across partitions, and log order holds within a partition,
-    which holds every record of a key as long as producers key by it.
+    48 bits: it tells records apart across partitions, but orders them only within one. That is
+    enough for logs whose records are keyed, since a partition holds all records of a key. Votes are
+    not; for them ``log_order`` holds time, partition and offset, and the later vote counts.
     """
     decoded = value if value is not None else F.col("value").cast("string")
     log_offset = F.shiftleft(F.col("partition").cast("long"), KAFKA_OFFSET_BITS).bitwiseOR(F.col("offset"))
@@ -77,6 +87,7 @@ def decode_kafka_records(df: DataFrame, value: Column | None = None) -> DataFram
         F.col("key").cast("string").alias("key"),
         decoded.alias("value"),
         F.col("partition").alias("log_partition"),
+        F.struct("timestamp", "partition", "offset").alias(LOG_ORDER),
     )
 
 

@@ -21,7 +21,9 @@ from keyedflow.streaming.jobs import (
     start_color_counts_from_upserts,
     start_deposit_json_ingest,
     start_favourite_color_counts,
+    start_topic_color_counts,
     start_valid_vote_staging,
+    start_vote_topic,
     start_word_count,
 )
 
@@ -36,6 +38,8 @@ __all__ = [
     "start_color_counts_from_upserts",
     "start_deposit_json_ingest",
     "start_favourite_color_counts",
+    "start_topic_color_counts",
     "start_valid_vote_staging",
+    "start_vote_topic",
     "start_word_count",
 ]

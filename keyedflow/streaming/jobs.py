@@ -17,7 +17,7 @@ from keyedflow.plans.balances import VALUE_FIELDS, balances
 from keyedflow.plans.deposit_json import ACCEPTED_COLUMNS, REJECTED_COLUMNS, decode_json_log
 from keyedflow.plans.votes import valid_votes
 from keyedflow.plans.words import word_counts
-from keyedflow.sources.logs import read_log_stream
+from keyedflow.sources.logs import LOG_ORDER, order_column, read_log_stream
 from keyedflow.sources.schemas import (
     ACCEPTED_DEPOSITS,
     BALANCES,
@@ -30,6 +30,7 @@ from keyedflow.sources.schemas import (
     TEXT_LINES,
     WORD_COUNTS,
 )
+from keyedflow.sources.topic import append_to_topic, read_topic_stream
 from keyedflow.sources.update_log import BATCH_COL, committed_batches, publish_batch
 from keyedflow.streaming.metrics import MetricsRecorder
 from keyedflow.streaming.state import DELTA_SCHEMA, KEYED_SCHEMA, STATE_SCHEMA, newest_per_key_value, value_deltas
@@ -46,6 +47,9 @@ REJECTED_SCHEMA = REJECTED_RECORDS
 
 DEPOSIT_METRICS = "deposit_batch_metrics"
 
+# Partitions of a topic that a job stages for its next step.
+TOPIC_PARTITIONS = 16
+
 
 def _log_stream(spark: SparkSession, source: str | DataFrame, schema: StructType, max_files: int | None) -> DataFrame:
     """The input log: a folder of Parquet segments read with its declared schema, or a streaming
@@ -54,7 +58,8 @@ def _log_stream(spark: SparkSession, source: str | DataFrame, schema: StructType
     if isinstance(source, DataFrame):
         if not source.isStreaming:
             raise ValueError("source must be a streaming DataFrame or a folder path")
-        return source.select(*[source[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        order = [LOG_ORDER] if LOG_ORDER in source.columns else []
+        return source.select(*[source[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], *order)
     return read_log_stream(spark, source, schema, max_files)
 
 
@@ -204,6 +209,55 @@ def start_favourite_color_counts(
     return _start(_count_from_deltas(keyed), _publisher(sink), checkpoint_dir, available_now)
 
 
+def start_vote_topic(
+    spark: SparkSession,
+    source: str | DataFrame,
+    topic_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    landed: bool = False,
+    partitions: int = TOPIC_PARTITIONS,
+) -> StreamingQuery:
+    """First step of the favourite colour job between topics: stages valid votes as records of user and colour.
+
+    A user's votes lie in one partition of the staged topic, in the order of the log they came from. That
+    log has to arrive in its order; a copy that comes later is dropped, unless ``landed`` says there are none.
+    """
+    votes = _log_stream(spark, source, COLOR_VOTES, max_files_per_trigger)
+    order = order_column(votes)
+    valid = valid_votes(votes if landed else distinct_records(votes), "ts")
+    records = valid.select(F.col("user").alias("key"), F.col("color").alias("value"), F.col("ts").alias("timestamp"), order)
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        # numbering reads the batch twice, its de-duplication should run once
+        batch.persist()
+        try:
+            append_to_topic(batch, batch_id, topic_dir, partitions, order)
+        finally:
+            batch.unpersist()
+
+    return _start(records, stage, checkpoint_dir, available_now, output_mode="append")
+
+
+def start_topic_color_counts(
+    spark: SparkSession,
+    topic: str | DataFrame,
+    sink: str | Callable[[DataFrame, int], None],
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Second step: counts users per current colour from staged votes alone.
+
+    ``topic`` is the folder of a staged topic or a stream with the columns of a Kafka source, keyed by user. The
+    offset orders a user's votes, so a record that is delivered again changes nothing.
+    """
+    records = read_topic_stream(spark, topic, max_files_per_trigger) if isinstance(topic, str) else topic
+    keyed = records.select(F.col("key").cast("string").alias("key"), F.col("offset").alias("seq"), F.col("value").cast("string").alias("value"))
+    return _start(_count_from_deltas(keyed), _publisher(sink), checkpoint_dir, available_now)
+
+
 def start_deposit_json_ingest(
     spark: SparkSession,
     source: str | DataFrame,
