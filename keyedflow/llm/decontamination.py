@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from keyedflow.session import new_path
 
 WINDOW_WORDS = 10
-# Up to so many distinct windows, of about 200 bytes each, are broadcast; more are joined by shuffle.
+# Up to so many distinct windows, of about 200 bytes each, are broadcast. With more, only the hashes of
+# document windows are shuffled to find hits, which then go back to their documents to be compared.
 MAX_BROADCAST_WINDOWS = 1_000_000
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -52,46 +53,74 @@ def benchmark_windows(benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFr
     return items.select("item_id", F.explode(grams).alias("gram")).distinct()
 
 
-def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
-    """Which words of each document lie in a window of a benchmark item, and of which items.
-
-    Returns ``doc_id, text_hash, copies, n_words, hit_words, item_ids``, a row for each distinct pair
-    of id and text, which occurs ``copies`` times in ``docs``. ``hit_words`` holds the places of the
-    words hit, from 1; ``item_ids`` the items, sorted as strings. An item without an id marks
-    words but is not listed. A null text has no words. An empty benchmark hits nothing.
-    """
-    windows = benchmark_windows(benchmark, words)
-    grams = windows.select("gram").distinct()
-    sizes = [r[0] for r in grams.groupBy(F.size("gram")).count().collect()]
-    known = F.broadcast if grams.count() <= MAX_BROADCAST_WINDOWS else lambda table: table
-
+def _broadcast_hits(rows: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFrame:
+    """``doc_id, text_hash, copies, n_words, hit_words, grams`` of ``rows`` (doc_id, text_hash, w), by a broadcast join."""
     # one entry of size 0 leads every document, so that those without a hit come through too
-    no_gram = spark.range(1).select(F.lit(None).cast("array<string>").alias("gram"), F.lit(0).cast("long").alias("gram_hash"))
+    no_gram = rows.sparkSession.range(1).select(F.lit(None).cast("array<string>").alias("gram"), F.lit(0).cast("long").alias("gram_hash"))
     entries = F.array(F.struct(F.lit(0).alias("size"), F.lit(0).alias("at"), F.lit(0).cast("long").alias("gram_hash")))
     entries = F.concat(entries, *(_windows(F.lit(size)) for size in sizes))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normalized_words(F.col("text")).alias("w"))
     # The entries are a column first, so that the generator hands on the words without copying them. They are
     # never empty; the outer form keeps Spark from filtering empty ones, for which it would build them again.
     looked_up = rows.withColumn("entries", entries).select("doc_id", "text_hash", "w", F.inline_outer("entries")).join(
-        known(grams.withColumn("gram_hash", F.xxhash64("gram")).unionByName(no_gram)), "gram_hash"
+        F.broadcast(grams.withColumn("gram_hash", F.xxhash64("gram")).unionByName(no_gram)), "gram_hash"
     )
     leads = F.col("size") == 0
     verified = looked_up.filter((leads & F.col("gram").isNull()) | (F.slice("w", F.col("at"), F.col("size")) == F.col("gram")))
     places = F.sequence(F.col("at"), F.col("at") + F.col("size") - 1)
-    path = new_path(spark, "benchmark-hits")
-    verified.select(
+    return verified.select(
         "doc_id", "text_hash", "gram", leads.alias("leads"), F.when(leads, F.size("w")).alias("n"), F.when(~leads, places).alias("places")
     ).groupBy("doc_id", "text_hash").agg(
         F.count_if("leads").alias("copies"),
         F.max("n").cast("long").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("hit_words"),
         F.collect_set("gram").alias("grams"),
-    ).write.parquet(path)
+    )
+
+
+def _shuffled_hits(rows: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFrame:
+    """The same for any number of windows. Words never leave their document; windows of the benchmark come to it."""
+    no_entry = F.array().cast("array<struct<size: int, at: int, gram_hash: bigint>>")
+    entries = F.concat(no_entry, *(_windows(F.lit(size)) for size in sizes))
+    # the outer form keeps Spark from filtering empty entries, for which it would build them again for each word
+    hashes = rows.withColumn("entries", entries).select("doc_id", "text_hash", F.inline_outer("entries"))
+    likely = hashes.join(grams.withColumn("gram_hash", F.xxhash64("gram")), "gram_hash").groupBy(
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")
+    ).agg(F.collect_set(F.struct("at", "size", "gram")).alias("likely"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    found = F.filter("likely", lambda x: F.slice("w", x["at"], x["size"]) == x["gram"])
+    places = F.flatten(F.transform("found", lambda x: F.sequence(x["at"], x["at"] + x["size"] - 1)))
+    verified = rows.join(likely, same, "left").withColumn("found", F.coalesce(found, F.array()))
+    return verified.select(
+        "doc_id", "text_hash", F.size("w").cast("long").alias("n_words"),
+        F.array_sort(F.array_distinct(places)).alias("hit_words"), F.array_distinct("found.gram").alias("grams"),
+    ).groupBy("doc_id", "text_hash").agg(
+        F.count("*").alias("copies"), *(F.any_value(c).alias(c) for c in ("n_words", "hit_words", "grams"))
+    )
+
+
+def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
+    """Which words of each document lie in a window of a benchmark item, and of which items.
+
+    Returns ``doc_id, text_hash, copies, n_words, hit_words, item_ids``, a row for each distinct pair
+    of id and text, which occurs ``copies`` times in ``docs``. ``hit_words`` holds the places of the
+    words hit, from 1; ``item_ids`` the items, sorted as strings. An item without an id marks
+    words but is not listed. A null text has no words. An empty benchmark hits nothing.
+    """
+    stored = new_path(spark, "benchmark-windows")
+    benchmark_windows(benchmark, words).write.parquet(stored)
+    windows = spark.read.parquet(stored)
+    grams = windows.select("gram").distinct()
+    sizes = sorted(r[0] for r in grams.groupBy(F.size("gram")).count().collect())
+    # an item's window may be of several items, so the rows are what has to fit
+    few = windows.count() <= MAX_BROADCAST_WINDOWS
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normalized_words(F.col("text")).alias("w"))
+    path = new_path(spark, "benchmark-hits")
+    (_broadcast_hits if few else _shuffled_hits)(rows, grams, sizes).write.parquet(path)
     hits = spark.read.parquet(path)
 
     items = (
         hits.select("doc_id", "text_hash", F.explode("grams").alias("gram"))
-        .join(known(windows), "gram")
+        .join(F.broadcast(windows) if few else windows, "gram")
         .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
         .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.session import new_path
+from keyedflow.sources.tables import write_table
 
 MIN_WORDS = 10
 # Share of a text's words that may lie in windows of so many words that the text repeats.
@@ -34,8 +35,7 @@ MIN_EXPECTED_WORDS = 10
 # Common words compared per language, and entries of the sketch that finds them.
 COMMON_WORDS = 20
 SKETCH_ENTRIES = 10_000
-# So many of the most frequent languages have references of their own, if they have enough documents.
-MAX_LANGUAGES = 1_000
+# Languages with so many documents have references of their own; fewer would make a poor average.
 MIN_LANGUAGE_DOCUMENTS = 20
 # Stands for all other languages together, and for documents without one.
 _MIXED = ""
@@ -90,7 +90,7 @@ def _measured(texts: DataFrame, common: DataFrame) -> DataFrame:
     counts = F.transform(numbers, lambda i: F.size("known") - F.size(F.array_remove("known", i)))
     common_hashes = F.transform("common", lambda w: F.xxhash64(w))
     return (
-        texts.join(F.broadcast(common), "lang", "left")
+        texts.join(common, "lang", "left")
         .withColumns({"words": _words(text), "lines": lines, "common_hashes": common_hashes})
         .withColumns(
             {
@@ -130,11 +130,15 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 
 def _with_reference(texts: DataFrame) -> DataFrame:
-    """``texts`` with the language whose reference they are compared with, which may be the mixed one."""
+    """``texts`` with the language whose reference they are compared with, which may be the mixed one.
+
+    The languages are written first, here and in :func:`common_words`, so that Spark knows their size and
+    broadcasts them only if they are few.
+    """
     counts = texts.filter(F.col("lang") != _MIXED).groupBy("lang").agg(F.count("*").alias("n"))
-    frequent = counts.filter(F.col("n") >= MIN_LANGUAGE_DOCUMENTS).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
-    own = [r["lang"] for r in frequent.collect()]
-    return texts.withColumn("lang", F.when(F.col("lang").isin(own), F.col("lang")).otherwise(_MIXED))
+    own = counts.filter(F.col("n") >= MIN_LANGUAGE_DOCUMENTS).select(F.col("lang").alias("own"))
+    own = write_table(own.coalesce(1), new_path(texts.sparkSession, "languages"))
+    return texts.join(own, F.col("lang") == F.col("own"), "left").withColumn("lang", F.coalesce("own", F.lit(_MIXED))).drop("own")
 
 
 def common_words(texts: DataFrame) -> DataFrame:
@@ -144,8 +148,8 @@ def common_words(texts: DataFrame) -> DataFrame:
     """
     words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
     top = words.groupBy("lang").agg(F.expr(f"approx_top_k(word, {COMMON_WORDS}, {SKETCH_ENTRIES})").alias("top"))
-    rows = [(r["lang"], sorted(w["item"] for w in r["top"])) for r in top.collect()]
-    return texts.sparkSession.createDataFrame(rows, "lang string, common array<string>")
+    common = top.select("lang", F.array_sort(F.col("top.item")).alias("common"))
+    return write_table(common.coalesce(1), new_path(texts.sparkSession, "common-words"))
 
 
 def _usual(measured: DataFrame) -> DataFrame:
@@ -191,7 +195,7 @@ def _judged(measured: DataFrame, usual: DataFrame) -> DataFrame:
     compared = F.col("n_words") >= MIN_COMPARED_WORDS
     unusual = (F.col("class_distance") > MAX_CLASS_DISTANCE) | _unusual_words()
     return (
-        measured.join(F.broadcast(usual), "lang", "left")
+        measured.join(usual, "lang", "left")
         .withColumns(
             {
                 "base_failed": base_failed,
@@ -216,7 +220,7 @@ def quality_verdicts(spark: SparkSession, docs: DataFrame, carried: Sequence[str
     texts = _with_reference(_texts(docs, carried))
     _measured(texts, common_words(texts)).write.parquet(path)
     measured = spark.read.parquet(path)
-    return _judged(measured, _usual(measured))
+    return _judged(measured, write_table(_usual(measured), new_path(spark, "usual-texts")))
 
 
 def keep_usual(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ tokenizer never holds more than one chunk of it. Neighbouring chunks are spliced
 resynchronisation: a cut inside a text disturbs the tokens next to it, but after a few words both
 encodings run in step again. The splice goes where the two agree on a run of tokens, each with the
 same id at the same place in the text. An overlap without such a run is widened, up to the whole
-rest of the text.
+chunk before. If there is none at all, both chunks become one, and the next one is twice as long.
 """
 
 from __future__ import annotations
@@ -36,8 +36,14 @@ def _encode_chunk(tokenizer, text: str, start: int, end: int) -> np.ndarray:
 
 
 def _begins_word(text: str, at: int) -> bool:
-    """Whether a word begins at ``at``, with or without the one space before it."""
+    """Whether a piece that is encoded by itself begins at ``at``, whatever stands around it.
+
+    That is so for a word, with or without the one space before it, and for the first sign after a
+    letter or digit.
+    """
     before, here, after = text[max(at - 1, 0)], text[at], text[at + 1 : at + 2]
+    if before.isalnum() and not here.isalnum() and not here.isspace():
+        return True
     return (here == " " and bool(after) and not after.isspace()) or (before == " " and not here.isspace())
 
 
@@ -69,21 +75,21 @@ def _stable_splice(left: np.ndarray, right: np.ndarray, text: str) -> tuple[int,
 
 def count_tokens(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
     """The number of tokens of ``text``, encoded about ``chunk`` characters at a time."""
-    begin, end, total = 0, min(len(text), chunk), 0
+    begin, end, total, size = 0, min(len(text), chunk), 0, chunk
     left = _encode_chunk(tokenizer, text, begin, end)
     while end < len(text):
-        next_end, width, splice = min(len(text), end + chunk), overlap, None
+        next_end, width, splice = min(len(text), end + size), overlap, None
         while splice is None and width < end - begin:
             right = _encode_chunk(tokenizer, text, end - width, next_end)
             splice = _stable_splice(left, right, text)
             width *= 4
         if splice is None:
             # nothing to hold on to, as in one endless word: both chunks become one
-            left = _encode_chunk(tokenizer, text, begin, next_end)
+            left, size = _encode_chunk(tokenizer, text, begin, next_end), next_end - begin
         else:
             total += splice[0]
             left = right[splice[1] :]
-            begin = int(left[0, 0])
+            begin, size = int(left[0, 0]), chunk
         end = next_end
     return total + len(left)
 

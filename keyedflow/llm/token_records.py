@@ -70,7 +70,7 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, path: str, shard
     """Writes the token ids of every document, ``end_id`` after them, to shards under ``path``.
 
     ``docs`` has an integer ``doc_id`` and a ``text``; a null text counts as empty and a repeated
-    row is written again. Returns the bytes per token id, which readers need.
+    row is written again. Rows without an id come first, in any number of shards. Returns the bytes per token id, which readers need.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer)
     width = 2 if max(encoder.value.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
@@ -87,7 +87,9 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, path: str, shard
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ordered = texts.repartitionByRange(1 + size // shard_bytes, "doc_id").sortWithinPartitions("doc_id")
+    # rows without an id, or with the same one, are spread by their texts
+    place = ["doc_id", F.xxhash64("text")]
+    ordered = texts.repartitionByRange(1 + size // shard_bytes, *place).sortWithinPartitions("doc_id")
     # the text writer puts out the bytes as they are and ends each record with the line feed
     ordered.mapInPandas(encode, "value binary").select(F.col("value").cast("string")).write.text(path)
     return width
@@ -97,7 +99,7 @@ def read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Every record under ``path``: ``shard, offset, size, doc_id, n_before, ids``.
 
     ``n_before`` counts the token ids before it in its shard; ``ids`` are little-endian 32-bit
-    numbers. Shards sort by name in document order.
+    numbers. The number in a shard's name gives its place in document order.
     """
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,7 +141,9 @@ def write_index(spark: SparkSession, path: str, width: int, index_path: str) ->
 def token_stream(index: DataFrame) -> DataFrame:
     """The index with ``start``: the token ids of all documents before each one, over all shards."""
     totals = index.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    # names are only padded to five digits
+    number = F.regexp_extract("shard", r"^part-(\d+)", 1).cast("long")
+    earlier = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shard_start"))
     return index.join(starts, "shard").withColumn("start", F.col("shard_start") + F.col("n_before"))
 
