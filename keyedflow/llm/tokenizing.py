@@ -37,11 +37,12 @@ _INNER_SPACE = r"[\s\x0b\x1c-\x1f\x85\pZ] (?:[\s\x0b\x1c-\x1f\x85\pZ]|$)"
 
 # Latin letters that stay single letters in lower case and in composed form.
 _LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-_PLAIN_WORD = re.compile(f"[!-~{_LATIN}]*")
-# Both families cut these contractions, letters, digits and signs apart, one with the space before them.
+_PLAIN_WORD = re.compile(f"[!-~{_LATIN}\\t\\n\\r]*")
+# Both families cut these contractions, letters, digits and signs apart, one with the space before them. Tabs and
+# line ends inside a word are pieces of their own in that family, where the last one before a letter stands alone.
 _SHORT = "'s|'t|'re|'ve|'m|'ll|'d"
-_PIECES_WITH_SPACE = re.compile(f"{_SHORT}| ?[{_LATIN}]+| ?[0-9]+| ?[^ 0-9{_LATIN}]+")
-_PIECES_AND_SPACES = re.compile(f"{_SHORT}|[{_LATIN}]+|[0-9]|[^ 0-9{_LATIN}]+| ")
+_PIECES_WITH_SPACE = re.compile(f"{_SHORT}| ?[{_LATIN}]+| ?[0-9]+| ?[^\\s0-9{_LATIN}]+|[\\t\\n\\r]+(?!\\S)|[\\t\\n\\r]+")
+_PIECES_AND_SPACES = re.compile(f"{_SHORT}|[{_LATIN}]+|[0-9]|[^\\s0-9{_LATIN}]+| ")
 
 
 def _joins_space_to_word(config: dict) -> bool:
@@ -123,9 +124,9 @@ class TextEncoder:
     def _new_word_ids(self, words: list[str]) -> list[bytes]:
         """The same for words that are not kept, all encoded together."""
         special = self._special_text.search("\n".join(words)) is not None
-        least = int(self.keeps_space)
+        # where the space before a word counts, it is cut differently from white space that follows it
         plain = [
-            len(w) >= least and _PLAIN_WORD.fullmatch(w) is not None and not (special and self._special_text.search(w))
+            (w[:1] > " " or not self.keeps_space) and _PLAIN_WORD.fullmatch(w) is not None and not (special and self._special_text.search(w))
             for w in words
         ]
         known = iter(self._piece_ids(*self._plain_pieces([w for w, p in zip(words, plain, strict=True) if p])))
@@ -223,7 +224,7 @@ def _slices(ids: np.ndarray, border: np.ndarray) -> list[bytes]:
     return [joined[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
-def _groups(texts: Iterable[str | None], chars: int = 4_000_000) -> Iterator[list[str]]:
+def _groups(texts: Iterable[str | None], chars: int = 12_000_000) -> Iterator[list[str]]:
     """Texts in lists of about ``chars`` characters, so that few are in work at once."""
     group, size = [], 0
     for text in texts:
