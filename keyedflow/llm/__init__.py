@@ -9,6 +9,9 @@
     url_filters         allow and block rules for hosts and paths
     token_counts        exact token counts, also of huge texts
     token_records       token ids in checksummed binary records with an index
+    token_codec         texts to token ids and back
+    periodic_runs       stretches of words that repeat with a fixed period
+    prefix_trie         the beginnings that conversations share
     packing             documents packed into sequences of a fixed length
 """
 
