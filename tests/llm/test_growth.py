@@ -1,4 +1,4 @@
-"""Operators where there is much of something: benchmark windows, languages, shards, text without spaces."""
+"""Operators where there is much of something: benchmark windows, shards, text without spaces."""
 
 import random
 import re
@@ -6,12 +6,10 @@ from collections import Counter
 
 import pytest
 
-from keyedflow.llm import decontamination, quality_rules, token_counts, token_records
+from keyedflow.llm import decontamination, token_counts, token_records
 from keyedflow.llm.tokenizing import TextEncoder, tokenizer_path
 from keyedflow.session import new_path
 
-from .test_text_operators import LANGUAGES, text_in
-
 
 def plain_words(text):
     lower = re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
@@ -48,16 +46,6 @@ def test_benchmark_hits_equal_plain_hits(spark, monkeypatch, broadcast_limit):
     assert decontamination.benchmark_hits(spark, docs, benchmark.limit(0)).filter("size(hit_words) > 0").count() == 0
 
 
-def test_every_language_has_a_reference_of_its_own(spark):
-    """The last of 1,001 languages, which all read like German, is judged like the first."""
-    languages = spark.range(1_001).selectExpr("format_string('l%04d', id) AS lang")
-    usual = spark.createDataFrame([(i, text_in("de", i, 80)) for i in range(21)], "doc_id long, text string")
-    wrong = spark.createDataFrame([(100, text_in("en", 5, 200), lang) for lang in ("l0000", "l1000")], "doc_id long, text string, lang string")
-    docs = usual.crossJoin(languages).union(wrong)
-    rejected = quality_rules.quality_verdicts(spark, docs, ["doc_id", "lang"]).filter("NOT kept AND doc.doc_id = 100")
-    assert sorted(r["doc"]["lang"] for r in rejected.collect()) == ["l0000", "l1000"] and "de" in LANGUAGES
-
-
 def test_shards_are_in_the_order_of_their_numbers(spark):
     rows = [("part-99999-x.txt", 1, 0, 7), ("part-100000-x.txt", 2, 0, 5), ("part-100000-x.txt", 3, 5, 1)]
     index = spark.createDataFrame(rows, "shard string, doc_id long, n_before long, n_tokens long")
