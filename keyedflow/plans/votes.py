@@ -185,6 +185,11 @@ FROM (SELECT DISTINCT color FROM valid) c LEFT JOIN current cur ON cur.color = c
 GROUP BY c.color
 """
 
+# Counts in wire form: eight bytes, most significant first.
+COLOR_COUNT_RECORDS_SQL = f"""
+SELECT color AS key, unhex(printf('%016x', n)) AS value FROM ({FAVOURITE_COLOR_COUNT_SQL})
+"""
+
 COLOR_COUNT_HISTORY_SQL = f"""
 WITH {_VALID_SQL},
 ordered AS (SELECT log_offset, user, color, lag(color) OVER (PARTITION BY user ORDER BY log_offset) AS prev FROM valid),

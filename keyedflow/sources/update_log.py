@@ -50,17 +50,17 @@ def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
     return _newest_attempts(spark, f"{path.rstrip('/')}/{BATCH_COL}=*")
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> tuple[str | None, int]:
-    """(folder, N) of the newest complete snapshot, or (None, -1)."""
+def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> tuple[str | None, int]:
+    """(folder, N) of the newest complete snapshot, with N below ``before`` if that is given, or (None, -1)."""
     snapshots = _newest_attempts(spark, f"{path.rstrip('/')}/_snapshots/through=*")
-    through = max(snapshots, default=-1)
+    through = max((n for n in snapshots if before is None or n < before), default=-1)
     return snapshots.get(through), through
 
 
-def _log_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def _log_rows(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame | None:
     """Rows of the newest snapshot and of the committed batches after it, with their batch id."""
-    snapshot, through = latest_snapshot(spark, path)
-    folders = [f for n, f in committed_batches(spark, path).items() if n > through]
+    snapshot, through = latest_snapshot(spark, path, before)
+    folders = [f for n, f in committed_batches(spark, path).items() if n > through and (before is None or n < before)]
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType(), False)])
     parts = []
     if folders:
@@ -80,13 +80,14 @@ def read_update_log(
     path: str,
     key_cols: list[str],
     schema: StructType,
+    before: int | None = None,
 ) -> DataFrame:
     """The update log read as a table: the last published row per key.
 
     ``schema`` is the row schema without the batch id; it is used as is when nothing has been
-    published yet.
+    published yet. With ``before``, the table is as it was before the micro-batch of that id.
     """
-    rows = _log_rows(spark, path, schema)
+    rows = _log_rows(spark, path, schema, before)
     if rows is None:
         return spark.createDataFrame([], schema)
     value_cols = [c for c in schema.fieldNames() if c not in key_cols]

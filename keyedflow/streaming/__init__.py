@@ -10,6 +10,7 @@ where the last committed micro-batch ended; a micro-batch that was written but n
 replayed and overwrites its own output.
 """
 
+from keyedflow.streaming.ledger import BALANCE_LEDGER, COLOR_LEDGER, WORD_LEDGER, read_ledger
 from keyedflow.streaming.jobs import (
     ACCEPTED_SCHEMA,
     REJECTED_SCHEMA,
@@ -17,7 +18,9 @@ from keyedflow.streaming.jobs import (
     COLOR_COUNT_SCHEMA,
     WORD_COUNT_SCHEMA,
     read_append_log,
+    start_balance_history,
     start_bank_balance,
+    start_color_count_history,
     start_color_counts_from_upserts,
     start_deposit_json_ingest,
     start_favourite_color_counts,
@@ -25,16 +28,23 @@ from keyedflow.streaming.jobs import (
     start_valid_vote_staging,
     start_vote_topic,
     start_word_count,
+    start_word_count_history,
 )
 
 __all__ = [
+    "BALANCE_LEDGER",
+    "COLOR_LEDGER",
+    "WORD_LEDGER",
+    "read_ledger",
     "ACCEPTED_SCHEMA",
     "REJECTED_SCHEMA",
     "BALANCE_SCHEMA",
     "COLOR_COUNT_SCHEMA",
     "WORD_COUNT_SCHEMA",
     "read_append_log",
+    "start_balance_history",
     "start_bank_balance",
+    "start_color_count_history",
     "start_color_counts_from_upserts",
     "start_deposit_json_ingest",
     "start_favourite_color_counts",
@@ -42,4 +52,5 @@ __all__ = [
     "start_valid_vote_staging",
     "start_vote_topic",
     "start_word_count",
+    "start_word_count_history",
 ]

@@ -5,7 +5,8 @@
 The job reads the log segments in the source folder and those that arrive later, and publishes changed rows
 to the output folder as an update log. SIGTERM or SIGINT ends it after the batch in work. Started again
 with the same folders, it goes on where it ended. ``--available`` ends it once all that has landed is read.
-``--records`` publishes topic records, a key and its value in wire form, instead of typed rows.
+``--records`` publishes topic records, a key and its value in wire form, instead of typed rows. The histories
+have none: their output folder is a ledger, which grows by a row for each change.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ STREAMS = {
     "favourite_color": _favourite_color,
     "color_counts_from_upserts": jobs.start_color_counts_from_upserts,
     "bank_balance": jobs.start_bank_balance,
+    "word_count_history": jobs.start_word_count_history,
+    "color_count_history": jobs.start_color_count_history,
+    "balance_history": jobs.start_balance_history,
 }
 # How each job's rows look as topic records.
 RECORDS = {
@@ -80,6 +84,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--records", action="store_true", help="publish topic records instead of typed rows")
     parser.add_argument("--files", type=int, help="read at most so many segments in a batch")
     args = parser.parse_args(argv)
+    if args.records and args.job not in RECORDS:
+        parser.error(f"{args.job} has no topic records")
     spark = SparkSession.builder.appName(f"keyedflow-{args.job}-stream").getOrCreate()
 
     def publish_records(batch: DataFrame, batch_id: int) -> None:

@@ -13,10 +13,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keyedflow.operators.records import distinct_records, observe_records, record_metrics
-from keyedflow.plans.balances import VALUE_FIELDS, balances
+from keyedflow.plans.balances import VALUE_FIELDS, balances, counted_deposits
 from keyedflow.plans.deposit_json import ACCEPTED_COLUMNS, REJECTED_COLUMNS, decode_json_log
-from keyedflow.plans.votes import valid_votes
-from keyedflow.plans.words import word_counts
+from keyedflow.plans.votes import valid_vote_log, valid_votes
+from keyedflow.plans.words import line_records, word_counts, words_per_line
 from keyedflow.sources.logs import LOG_ORDER, order_column, read_log_stream
 from keyedflow.sources.schemas import (
     ACCEPTED_DEPOSITS,
@@ -32,6 +32,7 @@ from keyedflow.sources.schemas import (
 )
 from keyedflow.sources.topic import append_to_topic, read_topic_stream
 from keyedflow.sources.update_log import BATCH_COL, committed_batches, publish_batch
+from keyedflow.streaming.ledger import BALANCE_LEDGER, WORD_LEDGER, extend_color_ledger, extend_ledger
 from keyedflow.streaming.metrics import MetricsRecorder
 from keyedflow.streaming.state import DELTA_SCHEMA, KEYED_SCHEMA, STATE_SCHEMA, newest_per_key_value, value_deltas
 
@@ -258,6 +259,60 @@ def start_topic_color_counts(
     return _start(_count_from_deltas(keyed), _publisher(sink), checkpoint_dir, available_now)
 
 
+def start_balance_history(
+    spark: SparkSession,
+    source: str | DataFrame,
+    ledger_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    landed: bool = False,
+) -> StreamingQuery:
+    """Adds each deposit with its customer's new balance to a ledger (see :mod:`keyedflow.streaming.ledger`)."""
+    deposits = counted_deposits(_log_stream(spark, source, DEPOSIT_RECORDS, max_files_per_trigger), landed)
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        extend_ledger(batch.withColumnRenamed("amount_deposited", "amount"), batch_id, ledger_dir, BALANCE_LEDGER)
+
+    return _start(deposits, extend, checkpoint_dir, available_now, output_mode="append")
+
+
+def start_word_count_history(
+    spark: SparkSession,
+    source: str | DataFrame,
+    ledger_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    landed: bool = False,
+) -> StreamingQuery:
+    """Adds the new running count of each word of a line to a ledger."""
+    lines = line_records(_log_stream(spark, source, TEXT_LINES, max_files_per_trigger), landed)
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        extend_ledger(words_per_line(batch, landed=True).withColumnRenamed("c", "amount"), batch_id, ledger_dir, WORD_LEDGER)
+
+    return _start(lines, extend, checkpoint_dir, available_now, output_mode="append")
+
+
+def start_color_count_history(
+    spark: SparkSession,
+    source: str | DataFrame,
+    ledger_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    landed: bool = False,
+) -> StreamingQuery:
+    """Adds the new counts of the colours that a vote changes to a ledger."""
+    votes = valid_vote_log(_log_stream(spark, source, COLOR_VOTES, max_files_per_trigger), landed)
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        extend_color_ledger(batch, batch_id, ledger_dir)
+
+    return _start(votes, extend, checkpoint_dir, available_now, output_mode="append")
+
+
 def start_deposit_json_ingest(
     spark: SparkSession,
     source: str | DataFrame,
