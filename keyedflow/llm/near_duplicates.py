@@ -10,6 +10,9 @@ Distances of random 64-bit fingerprints crowd around 32, where a radius of 3 rea
 borders. Each tree therefore looks at one half of the bits: if two fingerprints differ in 3 bits,
 one of their halves differs in at most 1. With a tree for either half and a radius of 1, no pair is
 lost and few borders are crossed. Each pair found is checked on all 64 bits.
+
+The trees that deal out the fingerprints stay small however many there are. A leaf that holds more than can be
+compared at once is parted further inside its task, by a tree grown from the leaf's own fingerprints.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ MAX_DISTANCE = 3
 SAMPLE = 50_000
 # Fingerprints compared with each other in one go, at most about.
 BLOCK = 2_000
+# Fingerprints of a leaf that one task reads, at most about, on either side of the comparison.
+TASK_BLOCK = 200_000
 
 
 def simhash(text: str, words: int = SHINGLE_WORDS) -> int:
@@ -131,14 +136,9 @@ def grow_tree(sample: np.ndarray, leaf_size: int, seed: int = 0) -> VantagePoint
     return VantagePointTree(table[:, 0].astype(np.uint32), table[:, 1], table[:, 2], table[:, 3], leaves)
 
 
-def _linked(home: np.ndarray, others: np.ndarray, distance: int) -> pd.DataFrame:
-    """Links that join the home fingerprints to all others within ``distance``.
-
-    A group of n fingerprints that are linked here gives n - 1 rows, one from each to the smallest.
-    """
-    close = np.bitwise_count(home.view(np.uint64)[:, None] ^ others.view(np.uint64)[None, :]) <= distance
-    left, right = np.nonzero(close & (home[:, None] != others[None, :]))
-    nodes, place = np.unique(np.concatenate([home[left], others[right]]), return_inverse=True)
+def _stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that join what the links ``left, right`` join: from each value to its group's smallest."""
+    nodes, place = np.unique(np.concatenate([left, right]), return_inverse=True)
     a, b = place[: len(left)], place[len(left) :]
     label = np.arange(len(nodes))
     while len(a):
@@ -150,14 +150,67 @@ def _linked(home: np.ndarray, others: np.ndarray, distance: int) -> pd.DataFrame
             break
         label = smallest
     moved = label != np.arange(len(nodes))
-    return pd.DataFrame({"a": nodes[moved], "b": nodes[label[moved]]})
+    return nodes[moved], nodes[label[moved]]
 
 
-def fingerprint_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, block: int = BLOCK) -> DataFrame:
+def _parted(
+    home: np.ndarray, others: np.ndarray, half: int, radius: int, block: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of ``home`` and ``others`` that together hold every pair within ``radius`` on one half of the bits."""
+    draw = np.random.default_rng(half)
+    stack = [(home, others)]
+    while stack:
+        mine, theirs = stack.pop()
+        if len(mine) * len(theirs) > block * block:
+            points = _half(mine, half)
+            tried = points[draw.integers(len(points), size=8)]
+            spread = np.bitwise_count(tried[:, None] ^ points[None, :block]).std(axis=1)
+            vantage = tried[int(spread.argmax())]
+            away = np.bitwise_count(points ^ vantage).astype(np.int64)
+            border = int(np.median(away))
+            border -= bool((away <= border).all())
+            inside = away <= border
+            # a cluster that hardly parts is compared as it is
+            if len(mine) <= 16 * min(inside.sum(), (~inside).sum()):
+                reach = np.bitwise_count(_half(theirs, half) ^ vantage).astype(np.int64)
+                stack.append((mine[inside], theirs[reach - radius <= border]))
+                stack.append((mine[~inside], theirs[reach + radius > border]))
+                continue
+        for i in range(0, len(mine), block):
+            for j in range(0, len(theirs), block):
+                yield mine[i : i + block], theirs[j : j + block]
+
+
+def _linked(
+    home: np.ndarray, others: np.ndarray, distance: int, half: int = 0, block: int = BLOCK
+) -> pd.DataFrame:
+    """Links that join the home fingerprints to all others within ``distance`` that one half of the bits can show.
+
+    A group of n fingerprints that are linked here gives n - 1 rows, one from each to the smallest.
+    """
+    a = b = np.array([], dtype=np.int64)
+    found, waiting = [], 0
+    for mine, theirs in _parted(home, others, half, distance // 2, block):
+        close = np.bitwise_count(mine.view(np.uint64)[:, None] ^ theirs.view(np.uint64)[None, :]) <= distance
+        left, right = np.nonzero(close)
+        apart = mine[left] != theirs[right]
+        found.append(_stars(mine[left[apart]], theirs[right[apart]]))
+        waiting += len(found[-1][0])
+        # only once the links have doubled, so that all regrouping together stays linear
+        if waiting > len(a) + block:
+            a, b = _stars(*(np.concatenate(side) for side in zip((a, b), *found, strict=True)))
+            found, waiting = [], 0
+    a, b = _stars(*(np.concatenate(side) for side in zip((a, b), *found, strict=True)))
+    return pd.DataFrame({"a": a, "b": b})
+
+
+def fingerprint_links(
+    fingerprints: DataFrame, distance: int = MAX_DISTANCE, block: int = BLOCK, task_block: int = TASK_BLOCK
+) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints that connect all within ``distance`` bits.
 
-    ``fingerprints`` has one column of distinct numbers. Large leaves are dealt out in blocks, each
-    pair of blocks to a task of its own, so a dense cluster never meets in one task.
+    ``fingerprints`` has one column of distinct numbers. Leaves of more than ``task_block`` are dealt out in
+    blocks, each pair of blocks to a task of its own, so a dense cluster never meets in one task.
     """
     column = fingerprints.columns[0]
     total = fingerprints.count()
@@ -168,7 +221,7 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, blo
         points = _half(drawn, half)
         tree = grow_tree(points, max(16, block * len(drawn) // max(total, 1)), seed=half)
         _, leaf, home = tree.shards(points, radius)
-        share = total / max(len(drawn), 1) / block
+        share = total / max(len(drawn), 1) / task_block
         blocks = [
             np.maximum(1, np.ceil(np.bincount(leaf[kind], minlength=tree.leaves) * share)).astype(np.int64)
             for kind in (home, np.ones(len(home), dtype=bool))
@@ -199,7 +252,7 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, blo
     def link(cell: pd.DataFrame) -> pd.DataFrame:
         home = cell["home"].to_numpy()
         values = cell["fingerprint"].to_numpy(dtype=np.int64)
-        return _linked(values[home], values[~home], distance)
+        return _linked(values[home], values[~home], distance, int(cell["half"].iloc[0]), block)
 
     dealt = fingerprints.mapInPandas(deal, "half int, leaf long, i long, j long, home boolean, fingerprint long")
     return dealt.groupBy("half", "leaf", "i", "j").applyInPandas(link, "a long, b long").distinct()
