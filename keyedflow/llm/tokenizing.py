@@ -224,7 +224,7 @@ def _slices(ids: np.ndarray, border: np.ndarray) -> list[bytes]:
     return [joined[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
-def _groups(texts: Iterable[str | None], chars: int = 12_000_000) -> Iterator[list[str]]:
+def _groups(texts: Iterable[str | None], chars: int = 6_000_000) -> Iterator[list[str]]:
     """Texts in lists of about ``chars`` characters, so that few are in work at once."""
     group, size = [], 0
     for text in texts:
